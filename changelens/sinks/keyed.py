@@ -1,0 +1,181 @@
+"""Keyed Parquet tables updated by idempotent merges.
+
+Plain Parquet has no MERGE INTO, so a keyed table is kept as hash buckets of
+the key, each bucket stored under the version (batch id) that last rewrote it,
+plus a small manifest per committed batch that maps every bucket to its
+version. A merge rewrites only the buckets its changes touch, then publishes a
+new manifest; readers always see a complete version of every bucket.
+
+Merges are idempotent: a batch id that is already committed is skipped, and
+with an event order the newer row by that order wins, so re-applying old
+events changes nothing. Deletes can be kept as tombstones, which stop an
+older late event from bringing a deleted key back.
+"""
+
+from __future__ import annotations
+
+import json
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.errors import AnalysisException
+
+BUCKET = "__bucket"
+TOMBSTONE = "__tombstone"
+_MANIFEST = T.StructType(
+    [
+        T.StructField("bucket", T.IntegerType()),
+        T.StructField("version", T.LongType()),
+        T.StructField("schema", T.StringType()),
+    ]
+)
+
+
+class KeyedTable:
+    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], buckets: int = 16):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.key = list(key)
+        self.buckets = buckets
+
+    # -- manifest ---------------------------------------------------------
+    def _commits(self) -> DataFrame | None:
+        schema = T.StructType(_MANIFEST.fields + [T.StructField("batch", T.LongType())])
+        try:
+            return self.spark.read.schema(schema).json(f"{self.path}/_commits")
+        except AnalysisException:
+            return None
+
+    def committed_batches(self) -> set[int]:
+        commits = self._commits()
+        if commits is None:
+            return set()
+        return {r["batch"] for r in commits.select("batch").distinct().collect()}
+
+    def _manifest(self) -> tuple[int | None, dict[int, int], str | None]:
+        commits = self._commits()
+        if commits is None:
+            return None, {}, None
+        latest = commits.agg(F.max("batch")).first()[0]
+        if latest is None:
+            return None, {}, None
+        rows = commits.filter(F.col("batch") == latest).collect()
+        mapping = {r["bucket"]: r["version"] for r in rows if r["bucket"] is not None}
+        schema = next((r["schema"] for r in rows if r["schema"]), None)
+        return latest, mapping, schema
+
+    def _bucket_paths(self, mapping: dict[int, int], only: set[int] | None = None) -> list[str]:
+        return [
+            f"{self.path}/data/v={v}/{BUCKET}={b}"
+            for b, v in sorted(mapping.items())
+            if only is None or b in only
+        ]
+
+    def exists(self) -> bool:
+        return self._manifest()[0] is not None
+
+    # -- reads ------------------------------------------------------------
+    def read_all(self) -> DataFrame:
+        """Every stored row, tombstones included, with the bucket column."""
+        _, mapping, schema = self._manifest()
+        if schema is None:
+            raise FileNotFoundError(f"keyed table {self.path} has no committed version")
+        st = T.StructType.fromJson(json.loads(schema))
+        paths = self._bucket_paths(mapping)
+        if not paths:
+            return self.spark.createDataFrame([], st)
+        return self.spark.read.schema(st).parquet(*paths)
+
+    def read(self) -> DataFrame:
+        """Current rows: tombstones and bookkeeping columns removed."""
+        df = self.read_all()
+        if TOMBSTONE in df.columns:
+            df = df.filter(~F.col(TOMBSTONE))
+        return df.drop(TOMBSTONE)
+
+    # -- writes -----------------------------------------------------------
+    def merge(
+        self,
+        changes: DataFrame,
+        batch_id: int,
+        order: Sequence[str] | None = None,
+        delete: Column | None = None,
+        keep: str = "newest",
+        replace_keys: DataFrame | None = None,
+        drop: Sequence[str] = (),
+    ) -> bool:
+        """Merge a batch of keyed rows; returns False when the batch was already committed.
+
+        ``order``: event-order columns stored with the rows; the newest (or, with
+        ``keep='oldest'``, the oldest) row per key wins against stored rows.
+        Without it, incoming rows replace stored ones.
+        ``delete``: marks incoming rows that delete their key; with ``order`` they
+        are kept as tombstones, otherwise the key is removed.
+        ``replace_keys``: keys whose stored rows are dropped even when the batch
+        brings no row for them.
+        ``drop``: columns of ``changes`` used only by ``delete``, not stored.
+        """
+        latest, mapping, _ = self._manifest()
+        if latest is not None and batch_id <= latest and batch_id in self.committed_batches():
+            return False
+
+        bucket = F.pmod(F.xxhash64(*[F.col(k) for k in self.key]), F.lit(self.buckets)).cast("int")
+        incoming = changes.withColumn(TOMBSTONE, delete if delete is not None else F.lit(False))
+        incoming = incoming.withColumn(TOMBSTONE, F.coalesce(F.col(TOMBSTONE), F.lit(False))).drop(*drop)
+        incoming = incoming.withColumn(BUCKET, bucket).withColumn("__src", F.lit(1))
+
+        touched_df = incoming.select(BUCKET)
+        if replace_keys is not None:
+            touched_df = touched_df.unionByName(replace_keys.select(bucket.alias(BUCKET)))
+        touched = {r[0] for r in touched_df.distinct().collect()}
+        if not touched and latest is not None:
+            self._write_manifest(batch_id, mapping, self._schema_json(incoming))
+            return True
+
+        stored_paths = self._bucket_paths(mapping, touched)
+        data_cols = [c for c in incoming.columns if c != "__src"]
+        if stored_paths:
+            stored = self.spark.read.schema(incoming.select(*data_cols).schema).parquet(*stored_paths)
+            stored = stored.withColumn(BUCKET, bucket).withColumn("__src", F.lit(0))
+            if replace_keys is not None:
+                stored = stored.join(replace_keys.select(*self.key).distinct(), self.key, "left_anti")
+            candidates = stored.unionByName(incoming)
+        else:
+            candidates = incoming
+
+        if order:
+            direction = (lambda c: F.col(c).desc()) if keep == "newest" else (lambda c: F.col(c).asc())
+            ranking = [direction(c) for c in order] + [F.col("__src").desc()]
+        else:
+            ranking = [F.col("__src").desc()]
+        w = Window.partitionBy(*self.key).orderBy(*ranking)
+        merged = candidates.withColumn("__rn", F.row_number().over(w)).filter(F.col("__rn") == 1)
+        if not order:
+            merged = merged.filter(~F.col(TOMBSTONE))
+        merged = merged.select(*data_cols)
+
+        out = f"{self.path}/data/v={batch_id}"
+        merged.write.mode("overwrite").partitionBy(BUCKET).parquet(out)
+        new_mapping = dict(mapping)
+        try:
+            written = {r[0] for r in self.spark.read.parquet(out).select(BUCKET).distinct().collect()}
+        except AnalysisException:
+            written = set()
+        for b in touched:
+            if b in written:
+                new_mapping[b] = batch_id
+            else:
+                new_mapping.pop(b, None)
+        self._write_manifest(batch_id, new_mapping, self._schema_json(merged.drop(BUCKET)))
+        return True
+
+    @staticmethod
+    def _schema_json(df: DataFrame) -> str:
+        return df.drop(BUCKET, "__src").schema.json()
+
+    def _write_manifest(self, batch_id: int, mapping: dict[int, int], schema: str) -> None:
+        rows = [(b, v, schema) for b, v in sorted(mapping.items())] or [(None, None, schema)]
+        manifest = self.spark.createDataFrame(rows, _MANIFEST).coalesce(1)
+        manifest.write.mode("overwrite").json(f"{self.path}/_commits/batch={batch_id}")
