@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from changelens import schemas, workspace
 from changelens.operators import audits, changelog, history, ledger, monitoring
-from changelens.plans import customer360, enriched, revenue
+from changelens.plans import customer360, customer360_state, enriched, revenue
 from changelens.sinks import documents
 from changelens.sinks.keyed import KeyedTable
 from changelens.sources import dumps, tables, topics
@@ -375,3 +375,28 @@ def topic_route(spark: SparkSession, base_dir: str) -> DataFrame:
 def change_log_encode(spark: SparkSession, base_dir: str) -> DataFrame:
     (orders,) = _logs(spark, base_dir, "order_log")
     return topics.encode_change_log(orders)
+
+
+# -- customer 360 over time ---------------------------------------------------------------
+
+
+def customer_360_daily_as_of(spark: SparkSession, base_dir: str) -> DataFrame:
+    orders, customers = _logs(spark, base_dir, "order_log", "customer_log")
+    return customer360_state.customer_360_daily_as_of(orders, customers)
+
+
+def customer_360_incremental(
+    spark: SparkSession,
+    base_dir: str,
+    cutoff: datetime = datetime(2024, 3, 8, tzinfo=timezone.utc),
+) -> DataFrame:
+    """Build customer 360 from events before the cutoff, store it with its state,
+    then merge the events from the cutoff on, rewriting only touched customers."""
+    orders, customers = _logs(spark, base_dir, "order_log", "customer_log")
+    t = int(cutoff.timestamp() * 1000)
+    folder = f"{workspace.job_dir(spark, 'customer_360_incremental', base_dir)}/run={_run_id()}"
+    state = customer360_state.Customer360State(spark, folder)
+    before, after = F.col("__source_ts_ms") < F.lit(t), F.col("__source_ts_ms") >= F.lit(t)
+    state.apply(orders.filter(before), customers.filter(before), 0)
+    state.apply(orders.filter(after), customers.filter(after), 1)
+    return state.read()

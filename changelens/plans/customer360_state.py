@@ -1,0 +1,197 @@
+"""Incremental maintenance of the customer 360 view.
+
+State lives in three keyed tables under one folder:
+
+* ``bookings``: each order's booking (first qualifying event), oldest wins;
+* ``totals``: per-customer partial totals (spend, orders, amounts, last order
+  time, last channel with its event position) -- kept for customers without a
+  customer row too, so their totals appear as soon as the customer does;
+* ``customers``: each customer's last event (deletes kept as rows, because the
+  view uses the last known image).
+
+An increment (a batch of order and customer events) rewrites only the
+customers it touches. New bookings fold into the stored totals with an
+associative merge; a customer whose booking was replaced by an earlier event
+of the same order (late arrival) is recomputed from its bookings instead. The
+view itself is a fourth keyed table upserted for the touched customers.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from changelens.functions.columns import EVENT_ORDER, is_booking_event, utc_date_of_ms
+from changelens.operators.changelog import booked_orders, first_per_key, last_per_key
+from changelens.plans.customer360 import C360_COLUMNS, attach_customers
+from changelens.sinks.keyed import KeyedTable
+
+BOOKING_COLUMNS = ["id", "customer_id", "total_amount", "created_at", "channel", "__source_ts_ms", "__seq"]
+CUSTOMER_STATE_COLUMNS = ["id", "email", "first_name", "last_name", "city", "tier", "__source_ts_ms", "__seq"]
+
+
+def _totals(bookings: DataFrame) -> DataFrame:
+    """Partial totals per customer, with the event position of the last channel."""
+    chan = F.when(F.col("channel").isNotNull(), F.struct(*[F.col(c) for c in EVENT_ORDER]))
+    return (
+        bookings.filter(F.col("customer_id").isNotNull())
+        .groupBy("customer_id")
+        .agg(
+            F.sum("total_amount").cast("decimal(38,2)").alias("spend"),
+            F.count(F.lit(1)).alias("orders"),
+            F.count("total_amount").alias("amounts"),
+            F.max("created_at").alias("last_order_time"),
+            F.max_by(F.col("channel"), chan).alias("preferred_channel"),
+            F.max(chan).alias("channel_at"),
+        )
+    )
+
+
+def _combine(a: DataFrame, b: DataFrame) -> DataFrame:
+    """Associative merge of two partial-totals tables (full outer on customer)."""
+    x, y = a.alias("x"), b.alias("y")
+    j = x.join(y, F.col("x.customer_id") == F.col("y.customer_id"), "full_outer")
+
+    def add(c: str) -> Column:
+        return F.when(F.col(f"x.{c}").isNull(), F.col(f"y.{c}")).when(
+            F.col(f"y.{c}").isNull(), F.col(f"x.{c}")
+        ).otherwise(F.col(f"x.{c}") + F.col(f"y.{c}"))
+
+    take_y = F.col("x.channel_at").isNull() | (F.col("y.channel_at").isNotNull() & (F.col("y.channel_at") > F.col("x.channel_at")))
+    return j.select(
+        F.coalesce(F.col("x.customer_id"), F.col("y.customer_id")).alias("customer_id"),
+        add("spend").cast("decimal(38,2)").alias("spend"),
+        add("orders").alias("orders"),
+        add("amounts").alias("amounts"),
+        F.greatest(F.col("x.last_order_time"), F.col("y.last_order_time")).alias("last_order_time"),
+        F.when(take_y, F.col("y.preferred_channel")).otherwise(F.col("x.preferred_channel")).alias("preferred_channel"),
+        F.when(take_y, F.col("y.channel_at")).otherwise(F.col("x.channel_at")).alias("channel_at"),
+    )
+
+
+class Customer360State:
+    def __init__(self, spark: SparkSession, folder: str, buckets: int = 16):
+        self.spark = spark
+        self.bookings = KeyedTable(spark, f"{folder}/bookings", ["id"], buckets)
+        self.totals = KeyedTable(spark, f"{folder}/totals", ["customer_id"], buckets)
+        self.customers = KeyedTable(spark, f"{folder}/customers", ["id"], buckets)
+        self.view = KeyedTable(spark, f"{folder}/view", ["customer_id"], buckets)
+
+    def apply(self, orders: DataFrame, customers: DataFrame, batch_id: int, computed_at: Column | None = None) -> bool:
+        """Apply one increment of order and customer events; False if already applied.
+
+        State is always read as of the batches committed before this one, so
+        replaying a batch that failed half-way recomputes the same result.
+        """
+        if batch_id in self.view.committed_batches():
+            return False
+        b = batch_id
+        cand = first_per_key(orders.filter(is_booking_event()), ["id"]).select(*BOOKING_COLUMNS)
+        if self.bookings.exists(before=b):
+            stored = self.bookings.read(before=b).select(*BOOKING_COLUMNS)
+            j = cand.alias("c").join(stored.alias("s"), F.col("c.id") == F.col("s.id"), "left")
+            is_new = F.col("s.__seq").isNull()
+            older = F.struct(F.col("c.__source_ts_ms"), F.col("c.__seq")) < F.struct(
+                F.col("s.__source_ts_ms"), F.col("s.__seq")
+            )
+            new = j.filter(is_new).select("c.*")
+            replaced = j.filter(~is_new & older)
+            recompute = (
+                replaced.select(F.col("c.customer_id").alias("customer_id"))
+                .unionByName(replaced.select(F.col("s.customer_id").alias("customer_id")))
+                .filter(F.col("customer_id").isNotNull())
+                .distinct()
+            )
+        else:
+            new = cand
+            recompute = cand.select("customer_id").limit(0)
+        old_totals = self.totals.read(before=b) if self.totals.exists(before=b) else None
+
+        self.bookings.merge(cand, batch_id, order=list(EVENT_ORDER), keep="oldest")
+        cust_events = last_per_key(customers, ["id"]).select(*CUSTOMER_STATE_COLUMNS)
+        self.customers.merge(cust_events, batch_id, order=list(EVENT_ORDER), keep="newest")
+
+        delta = _totals(new).join(recompute, "customer_id", "left_anti")
+        if old_totals is not None:
+            folded = _combine(old_totals.join(delta.select("customer_id"), "customer_id", "left_semi"), delta)
+        else:
+            folded = delta
+        redone = _totals(self.bookings.read().join(recompute, "customer_id", "left_semi"))
+        self.totals.merge(folded.unionByName(redone), batch_id, replace_keys=recompute)
+
+        touched = (
+            delta.select("customer_id")
+            .unionByName(recompute)
+            .unionByName(cust_events.select(F.col("id").alias("customer_id")))
+            .filter(F.col("customer_id").isNotNull())
+            .distinct()
+        )
+        totals_now = self.totals.read().join(touched, "customer_id", "left_semi")
+        custs_now = self.customers.read().join(touched.withColumnRenamed("customer_id", "id"), "id", "left_semi")
+        rows = attach_customers(totals_now, custs_now, computed_at).select(*C360_COLUMNS)
+        self.view.merge(rows, batch_id, replace_keys=touched)
+        return True
+
+    def read(self) -> DataFrame:
+        return self.view.read().select(*C360_COLUMNS)
+
+
+def customer_360_daily_as_of(order_log: DataFrame, customer_log: DataFrame) -> DataFrame:
+    """Customer 360 as it stood at the end of each UTC day.
+
+    An order's booking as of day D is its overall booking if that happened by
+    the end of D, so per-day booking totals accumulate over days. Per-day
+    totals and each customer's last event per day are aggregated first (one
+    row per customer and day); a running window per customer over days then
+    gives the as-of values, and a day sequence fills days without changes.
+    Only the first and last day are brought to the driver (two scalars).
+    """
+    bounds = order_log.agg(
+        utc_date_of_ms(F.min("__source_ts_ms")).alias("lo"), utc_date_of_ms(F.max("__source_ts_ms")).alias("hi")
+    ).first()
+    lo, hi = bounds["lo"], bounds["hi"]
+    if lo is None:
+        return order_log.sparkSession.createDataFrame([], DAILY_SCHEMA)
+    first_day, last_day = F.lit(lo), F.lit(hi)
+
+    def day_of(ms: str) -> Column:
+        return F.greatest(utc_date_of_ms(ms), first_day)
+
+    b = booked_orders(order_log).filter(F.col("customer_id").isNotNull())
+    chan = F.when(F.col("channel").isNotNull(), F.struct(*[F.col(c) for c in EVENT_ORDER]))
+    per_day = b.groupBy("customer_id", day_of("__source_ts_ms").alias("day")).agg(
+        F.sum("total_amount").cast("decimal(38,2)").alias("__spend"),
+        F.count(F.lit(1)).alias("__orders"),
+        F.max("created_at").alias("__last"),
+        F.max_by(F.col("channel"), chan).alias("__chan"),
+    )
+    cust_day = (
+        customer_log.filter(utc_date_of_ms("__source_ts_ms") <= last_day)
+        .groupBy(F.col("id").alias("customer_id"), day_of("__source_ts_ms").alias("day"))
+        .agg(
+            F.max_by(F.col("tier"), F.struct(*[F.col(c) for c in EVENT_ORDER])).alias("__tier"),
+            F.count(F.lit(1)).alias("__events"),
+        )
+    )
+    changes = per_day.join(cust_day, ["customer_id", "day"], "full_outer")
+    starts = changes.groupBy("customer_id").agg(F.min("day").alias("__from"))
+    dense = starts.select("customer_id", F.explode(F.sequence(F.col("__from"), last_day)).alias("day"))
+    filled = dense.join(changes, ["customer_id", "day"], "left")
+    upto = Window.partitionBy("customer_id").orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    result = filled.select(
+        F.col("day").alias("as_of_date"),
+        "customer_id",
+        F.last("__tier", ignorenulls=True).over(upto).alias("tier"),
+        F.sum("__events").over(upto).alias("__known"),
+        F.sum("__spend").over(upto).cast("double").alias("total_spend"),
+        F.sum("__orders").over(upto).alias("order_count"),
+        F.max("__last").over(upto).alias("last_order_time"),
+        F.last("__chan", ignorenulls=True).over(upto).alias("preferred_channel"),
+    )
+    return result.filter((F.col("__known") > 0) & (F.col("order_count") > 0)).drop("__known")
+
+
+DAILY_SCHEMA = (
+    "as_of_date date, customer_id bigint, tier string, total_spend double, order_count bigint, "
+    "last_order_time timestamp, preferred_channel string"
+)

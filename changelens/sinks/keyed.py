@@ -3,13 +3,19 @@
 Plain Parquet has no MERGE INTO, so a keyed table is kept as hash buckets of
 the key, each bucket stored under the version (batch id) that last rewrote it,
 plus a small manifest per committed batch that maps every bucket to its
-version. A merge rewrites only the buckets its changes touch, then publishes a
-new manifest; readers always see a complete version of every bucket.
-
-Merges are idempotent: a batch id that is already committed is skipped, and
-with an event order the newer row by that order wins, so re-applying old
-events changes nothing. Deletes can be kept as tombstones, which stop an
-older late event from bringing a deleted key back.
+version. A merge
+
+1. stages the incoming batch once, partitioned by bucket (this cuts the
+   lineage of the batch, and the touched buckets are read off the folder
+   listing without scanning data);
+2. rewrites only the touched buckets into a new version folder;
+3. publishes a new manifest. Readers always see complete bucket versions.
+
+Merges are idempotent: a committed batch id is skipped, and with an event
+order the newer row by that order wins, so re-applying old events changes
+nothing. Deletes can be kept as tombstones, which stop an older late event
+from bringing a deleted key back. Version folders are never rewritten once
+committed, so frames read from an earlier version stay valid.
 """
 
 from __future__ import annotations
@@ -17,10 +23,10 @@ from __future__ import annotations
 import json
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.errors import AnalysisException
 
 BUCKET = "__bucket"
 TOMBSTONE = "__tombstone"
@@ -29,6 +35,7 @@ _MANIFEST = T.StructType(
         T.StructField("bucket", T.IntegerType()),
         T.StructField("version", T.LongType()),
         T.StructField("schema", T.StringType()),
+        T.StructField("batch", T.LongType()),
     ]
 )
 
@@ -39,47 +46,57 @@ class KeyedTable:
         self.path = path.rstrip("/")
         self.key = list(key)
         self.buckets = buckets
+        self._state: dict[int, tuple[dict[int, int], str | None]] | None = None
 
     # -- manifest ---------------------------------------------------------
-    def _commits(self) -> DataFrame | None:
-        schema = T.StructType(_MANIFEST.fields + [T.StructField("batch", T.LongType())])
-        try:
-            return self.spark.read.schema(schema).json(f"{self.path}/_commits")
-        except AnalysisException:
-            return None
+    def _versions(self) -> dict[int, tuple[dict[int, int], str | None]]:
+        """Every committed batch id -> (bucket -> version map, row schema)."""
+        if self._state is None:
+            try:
+                rows = self.spark.read.schema(_MANIFEST).json(f"{self.path}/_commits").collect()
+            except AnalysisException:
+                rows = []
+            versions: dict[int, tuple[dict[int, int], str | None]] = {}
+            for r in rows:
+                if r["batch"] is None:
+                    continue
+                mapping, schema = versions.setdefault(r["batch"], ({}, None))
+                if r["bucket"] is not None:
+                    mapping[r["bucket"]] = r["version"]
+                if r["schema"] and schema is None:
+                    versions[r["batch"]] = (mapping, r["schema"])
+            self._state = versions
+        return self._state
+
+    def _load(self, before: int | None = None) -> tuple[set[int], dict[int, int], str | None]:
+        """Committed batch ids, and the bucket map and schema of the latest
+        committed batch (or the latest one before ``before``)."""
+        versions = self._versions()
+        eligible = [b for b in versions if before is None or b < before]
+        if not eligible:
+            return set(versions), {}, None
+        mapping, schema = versions[max(eligible)]
+        return set(versions), mapping, schema
 
     def committed_batches(self) -> set[int]:
-        commits = self._commits()
-        if commits is None:
-            return set()
-        return {r["batch"] for r in commits.select("batch").distinct().collect()}
-
-    def _manifest(self) -> tuple[int | None, dict[int, int], str | None]:
-        commits = self._commits()
-        if commits is None:
-            return None, {}, None
-        latest = commits.agg(F.max("batch")).first()[0]
-        if latest is None:
-            return None, {}, None
-        rows = commits.filter(F.col("batch") == latest).collect()
-        mapping = {r["bucket"]: r["version"] for r in rows if r["bucket"] is not None}
-        schema = next((r["schema"] for r in rows if r["schema"]), None)
-        return latest, mapping, schema
+        return set(self._versions())
+
+    def exists(self, before: int | None = None) -> bool:
+        return self._load(before)[2] is not None
 
     def _bucket_paths(self, mapping: dict[int, int], only: set[int] | None = None) -> list[str]:
         return [
-            f"{self.path}/data/v={v}/{BUCKET}={b}"
-            for b, v in sorted(mapping.items())
-            if only is None or b in only
+            f"{self.path}/data/v={v}/{BUCKET}={b}" for b, v in sorted(mapping.items()) if only is None or b in only
         ]
 
-    def exists(self) -> bool:
-        return self._manifest()[0] is not None
+    def _bucket_of(self) -> Column:
+        return F.pmod(F.xxhash64(*[F.col(k) for k in self.key]), F.lit(self.buckets)).cast("int")
 
     # -- reads ------------------------------------------------------------
-    def read_all(self) -> DataFrame:
-        """Every stored row, tombstones included, with the bucket column."""
-        _, mapping, schema = self._manifest()
+    def read_all(self, before: int | None = None) -> DataFrame:
+        """Every stored row, tombstones included; with ``before``, as of the
+        latest batch committed before that batch id."""
+        _, mapping, schema = self._load(before)
         if schema is None:
             raise FileNotFoundError(f"keyed table {self.path} has no committed version")
         st = T.StructType.fromJson(json.loads(schema))
@@ -88,9 +105,9 @@ class KeyedTable:
             return self.spark.createDataFrame([], st)
         return self.spark.read.schema(st).parquet(*paths)
 
-    def read(self) -> DataFrame:
-        """Current rows: tombstones and bookkeeping columns removed."""
-        df = self.read_all()
+    def read(self, before: int | None = None) -> DataFrame:
+        """Current rows, without tombstones and bookkeeping columns."""
+        df = self.read_all(before)
         if TOMBSTONE in df.columns:
             df = df.filter(~F.col(TOMBSTONE))
         return df.drop(TOMBSTONE)
@@ -117,65 +134,62 @@ class KeyedTable:
         brings no row for them.
         ``drop``: columns of ``changes`` used only by ``delete``, not stored.
         """
-        latest, mapping, _ = self._manifest()
-        if latest is not None and batch_id <= latest and batch_id in self.committed_batches():
+        batches, mapping, _ = self._load(before=batch_id)
+        if batch_id in batches:
             return False
 
-        bucket = F.pmod(F.xxhash64(*[F.col(k) for k in self.key]), F.lit(self.buckets)).cast("int")
-        incoming = changes.withColumn(TOMBSTONE, delete if delete is not None else F.lit(False))
-        incoming = incoming.withColumn(TOMBSTONE, F.coalesce(F.col(TOMBSTONE), F.lit(False))).drop(*drop)
-        incoming = incoming.withColumn(BUCKET, bucket).withColumn("__src", F.lit(1))
+        bucket = self._bucket_of()
+        flag = delete if delete is not None else F.lit(False)
+        incoming = changes.withColumn(TOMBSTONE, F.coalesce(flag, F.lit(False)))
+        incoming = incoming.drop(*drop).withColumn(BUCKET, bucket)
+        row_schema = incoming.drop(BUCKET).schema
 
-        touched_df = incoming.select(BUCKET)
+        stage = f"{self.path}/staging/batch={batch_id}"
+        incoming.write.mode("overwrite").partitionBy(BUCKET).parquet(stage)
+        try:
+            staged = self.spark.read.schema(incoming.schema).parquet(stage)
+            touched = {r[0] for r in staged.select(BUCKET).distinct().collect()}
+        except AnalysisException:
+            staged, touched = None, set()
         if replace_keys is not None:
-            touched_df = touched_df.unionByName(replace_keys.select(bucket.alias(BUCKET)))
-        touched = {r[0] for r in touched_df.distinct().collect()}
-        if not touched and latest is not None:
-            self._write_manifest(batch_id, mapping, self._schema_json(incoming))
-            return True
+            touched |= {r[0] for r in replace_keys.select(bucket.alias(BUCKET)).distinct().collect()}
 
+        candidates = staged.withColumn("__src", F.lit(1)) if staged is not None else None
         stored_paths = self._bucket_paths(mapping, touched)
-        data_cols = [c for c in incoming.columns if c != "__src"]
         if stored_paths:
-            stored = self.spark.read.schema(incoming.select(*data_cols).schema).parquet(*stored_paths)
-            stored = stored.withColumn(BUCKET, bucket).withColumn("__src", F.lit(0))
+            stored = self.spark.read.schema(row_schema).parquet(*stored_paths)
             if replace_keys is not None:
                 stored = stored.join(replace_keys.select(*self.key).distinct(), self.key, "left_anti")
-            candidates = stored.unionByName(incoming)
-        else:
-            candidates = incoming
-
-        if order:
-            direction = (lambda c: F.col(c).desc()) if keep == "newest" else (lambda c: F.col(c).asc())
-            ranking = [direction(c) for c in order] + [F.col("__src").desc()]
-        else:
-            ranking = [F.col("__src").desc()]
-        w = Window.partitionBy(*self.key).orderBy(*ranking)
-        merged = candidates.withColumn("__rn", F.row_number().over(w)).filter(F.col("__rn") == 1)
-        if not order:
-            merged = merged.filter(~F.col(TOMBSTONE))
-        merged = merged.select(*data_cols)
-
-        out = f"{self.path}/data/v={batch_id}"
-        merged.write.mode("overwrite").partitionBy(BUCKET).parquet(out)
+            stored = stored.withColumn(BUCKET, bucket).withColumn("__src", F.lit(0))
+            candidates = stored if candidates is None else stored.unionByName(candidates)
+
         new_mapping = dict(mapping)
-        try:
-            written = {r[0] for r in self.spark.read.parquet(out).select(BUCKET).distinct().collect()}
-        except AnalysisException:
-            written = set()
-        for b in touched:
-            if b in written:
-                new_mapping[b] = batch_id
+        if candidates is not None:
+            if order:
+                direction = (lambda c: F.col(c).desc()) if keep == "newest" else (lambda c: F.col(c).asc())
+                ranking = [direction(c) for c in order] + [F.col("__src").desc()]
             else:
-                new_mapping.pop(b, None)
-        self._write_manifest(batch_id, new_mapping, self._schema_json(merged.drop(BUCKET)))
+                ranking = [F.col("__src").desc()]
+            w = Window.partitionBy(*self.key).orderBy(*ranking)
+            merged = candidates.withColumn("__rn", F.row_number().over(w)).filter(F.col("__rn") == 1)
+            if not order:
+                merged = merged.filter(~F.col(TOMBSTONE))
+            out = f"{self.path}/data/v={batch_id}"
+            merged.select(*row_schema.fieldNames(), BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(out)
+            try:
+                written = {r[0] for r in self.spark.read.parquet(out).select(BUCKET).distinct().collect()}
+            except AnalysisException:
+                written = set()
+            for b in touched:
+                if b in written:
+                    new_mapping[b] = batch_id
+                else:
+                    new_mapping.pop(b, None)
+        self._commit(batch_id, new_mapping, row_schema.json())
         return True
 
-    @staticmethod
-    def _schema_json(df: DataFrame) -> str:
-        return df.drop(BUCKET, "__src").schema.json()
-
-    def _write_manifest(self, batch_id: int, mapping: dict[int, int], schema: str) -> None:
-        rows = [(b, v, schema) for b, v in sorted(mapping.items())] or [(None, None, schema)]
-        manifest = self.spark.createDataFrame(rows, _MANIFEST).coalesce(1)
+    def _commit(self, batch_id: int, mapping: dict[int, int], schema: str) -> None:
+        rows = [(b, v, schema, batch_id) for b, v in sorted(mapping.items())] or [(None, None, schema, batch_id)]
+        manifest = self.spark.createDataFrame(rows, _MANIFEST).drop("batch").coalesce(1)
         manifest.write.mode("overwrite").json(f"{self.path}/_commits/batch={batch_id}")
+        self._versions()[batch_id] = (dict(mapping), schema)

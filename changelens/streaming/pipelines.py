@@ -1,0 +1,242 @@
+"""Continuous versions of the keyed views, as Structured Streaming queries.
+
+Each function starts a query over change streams and returns it; the keyed
+tables it maintains live under ``folder``. Every micro-batch is handled with
+the same batch operators as the backfill jobs, and its writes are keyed by
+the batch id, so a restart from the checkpoint (which may replay the last
+uncommitted batch) neither loses nor duplicates rows.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from changelens import schemas
+from changelens.functions.columns import EVENT_ORDER, is_booking_event, not_delete
+from changelens.operators.changelog import first_per_key, last_per_key
+from changelens.plans.customer360_state import Customer360State
+from changelens.plans.enriched import ENRICHED_COLUMNS, _document_columns, _with_customer
+from changelens.plans.revenue import UNKNOWN
+from changelens.operators.asof import asof_lookup
+from changelens.sinks.keyed import KeyedTable
+from changelens.sources import topics
+from changelens.streaming.runner import run_batches, tagged_union
+
+ORDER = list(EVENT_ORDER)
+
+
+def _side(batch: DataFrame, side: str, columns: list[str]) -> DataFrame:
+    return batch.filter(F.col("__side") == side).select(*columns)
+
+
+# -- current table ------------------------------------------------------------------
+
+
+def current_table_query(
+    spark: SparkSession, log: DataFrame, folder: str, columns: list[str], key: str = "id", trigger: dict | None = None
+) -> StreamingQuery:
+    """Keep a table current from its change log: each batch's last event per key
+    is merged newest-wins by (commit time, offset); deletes stay as tombstones so
+    a late older event cannot bring a deleted key back."""
+    table = KeyedTable(spark, f"{folder}/table", [key])
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        latest = last_per_key(batch, [key]).select(*columns, "__op", *ORDER)
+        table.merge(
+            latest, batch_id, order=ORDER, delete=F.coalesce(F.col("__op") == "d", F.lit(False)), drop=["__op"]
+        )
+
+    return run_batches(log, handle, f"{folder}/checkpoint", trigger)
+
+
+def read_current_table(spark: SparkSession, folder: str, columns: list[str], key: str = "id") -> DataFrame:
+    return KeyedTable(spark, f"{folder}/table", [key]).read().select(*columns)
+
+
+# -- enriched orders --------------------------------------------------------------------
+
+_CUSTOMER_HISTORY = ["id", "email", "first_name", "last_name", "city", "country", "tier", "__op", *ORDER]
+
+
+def enriched_orders_query(
+    spark: SparkSession, orders: DataFrame, customers: DataFrame, folder: str, trigger: dict | None = None
+) -> StreamingQuery:
+    """Keep the enriched orders view current from the order and customer streams.
+
+    Each batch first adds its customer events to a keyed customer history
+    (key: id and offset, so redelivery is a no-op), then enriches the batch's
+    last non-delete event per order with the as-of customer state from that
+    history, and upserts the documents newest-wins by order event position.
+    """
+    history = KeyedTable(spark, f"{folder}/customer_history", ["id", "__seq"])
+    view = KeyedTable(spark, f"{folder}/view", ["order_id"])
+    stream = tagged_union({"o": orders, "c": customers})
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        if batch_id in view.committed_batches():
+            return
+        history.merge(_side(batch, "c", _CUSTOMER_HISTORY), batch_id)
+        order_rows = _side(batch, "o", [f.name for f in schemas.ORDER_LOG.fields])
+        last = last_per_key(order_rows.filter(not_delete("__op")), ["id"])
+        looked = _with_customer(last, history.read(), bucket_ms=3_600_000, dedupe=False)
+        docs = looked.select(*_document_columns(looked), *ORDER)
+        view.merge(docs, batch_id, order=ORDER, keep="newest")
+
+    return run_batches(stream, handle, f"{folder}/checkpoint", trigger)
+
+
+def read_enriched_orders(spark: SparkSession, folder: str) -> DataFrame:
+    return KeyedTable(spark, f"{folder}/view", ["order_id"]).read().select(*ENRICHED_COLUMNS)
+
+
+# -- customer 360 ---------------------------------------------------------------------------
+
+
+def customer_360_query(
+    spark: SparkSession, orders: DataFrame, customers: DataFrame, folder: str, trigger: dict | None = None
+) -> StreamingQuery:
+    """Keep customer 360 current: per-order bookings and per-customer totals are
+    checkpointed keyed state, and each batch rewrites the customers it touches
+    through either side."""
+    state = Customer360State(spark, f"{folder}/state")
+    stream = tagged_union({"o": orders, "c": customers})
+    order_cols = [f.name for f in schemas.ORDER_LOG.fields]
+    customer_cols = [f.name for f in schemas.CUSTOMER_LOG.fields]
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        state.apply(_side(batch, "o", order_cols), _side(batch, "c", customer_cols), batch_id)
+
+    return run_batches(stream, handle, f"{folder}/checkpoint", trigger)
+
+
+def read_customer_360(spark: SparkSession, folder: str) -> DataFrame:
+    return Customer360State(spark, f"{folder}/state").read()
+
+
+# -- windowed revenue ---------------------------------------------------------------------------
+
+_PRODUCT_HISTORY = ["id", "category", "__op", *ORDER]
+
+
+def booked_category_query(
+    spark: SparkSession, orders: DataFrame, products: DataFrame, folder: str, trigger: dict | None = None
+) -> StreamingQuery:
+    """First stage of streaming revenue: append each newly booked order with the
+    category its product had at booking time.
+
+    An order books at its first qualifying event seen; a keyed bookings table
+    makes later events of the order (and redeliveries) no-ops. Product events
+    are kept in a keyed history, read whole by each batch's as-of lookup.
+    """
+    history = KeyedTable(spark, f"{folder}/product_history", ["id", "__seq"])
+    bookings = KeyedTable(spark, f"{folder}/bookings", ["id"])
+    stream = tagged_union({"o": orders, "p": products})
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        if batch_id in bookings.committed_batches():
+            return
+        history.merge(_side(batch, "p", _PRODUCT_HISTORY), batch_id)
+        order_rows = _side(batch, "o", [f.name for f in schemas.ORDER_LOG.fields])
+        cand = first_per_key(order_rows.filter(is_booking_event()), ["id"])
+        if bookings.exists(before=batch_id):
+            cand = cand.join(bookings.read(before=batch_id).select("id"), "id", "left_anti")
+        looked = asof_lookup(
+            cand,
+            history.read(),
+            fact_key="product_id",
+            fact_time_ms="__source_ts_ms",
+            dim_columns=["category", "__op"],
+            out="prod",
+        )
+        known = F.col("prod").isNotNull() & not_delete("prod.__op")
+        booked = looked.select(
+            "id",
+            "created_at",
+            "total_amount",
+            F.when(known, F.coalesce(F.col("prod.category"), F.lit(UNKNOWN))).otherwise(F.lit(UNKNOWN)).alias("category"),
+            *ORDER,
+        )
+        booked.write.mode("overwrite").parquet(f"{folder}/booked/batch={batch_id}")
+        bookings.merge(spark.read.parquet(f"{folder}/booked/batch={batch_id}").drop("batch"), batch_id)
+
+    return run_batches(stream, handle, f"{folder}/checkpoint_bookings", trigger)
+
+
+BOOKED_SCHEMA = (
+    "id bigint, created_at timestamp, total_amount decimal(12,2), category string, "
+    "__source_ts_ms bigint, __seq bigint"
+)
+
+
+def window_revenue_query(
+    spark: SparkSession, folder: str, watermark: str = "5 seconds", size: str = "5 minutes", trigger: dict | None = None
+) -> StreamingQuery:
+    """Second stage: tumbling event-time windows over the booked stream with a
+    watermark, each window emitted once when the watermark passes its end."""
+    booked = spark.readStream.schema(BOOKED_SCHEMA).parquet(f"{folder}/booked")
+    totals = (
+        booked.withWatermark("created_at", watermark)
+        .groupBy(F.window("created_at", size), "category")
+        .agg(
+            F.count(F.lit(1)).alias("order_count"),
+            F.sum("total_amount").alias("__sum"),
+            F.count("total_amount").alias("__nn"),
+        )
+        .select(
+            F.col("window.start").alias("window_start"),
+            F.col("window.end").alias("window_end"),
+            "category",
+            "order_count",
+            F.col("__sum").cast("double").alias("total_revenue"),
+            F.when(F.col("__nn") > 0, F.col("__sum").cast("double") / F.col("__nn")).alias("avg_order_value"),
+        )
+    )
+    writer = (
+        totals.writeStream.outputMode("append")
+        .format("parquet")
+        .option("path", f"{folder}/windows")
+        .option("checkpointLocation", f"{folder}/checkpoint_windows")
+        .trigger(**(trigger or {"availableNow": True}))
+    )
+    return writer.start()
+
+
+# -- raw topic landing ------------------------------------------------------------------------------
+
+
+def landing_queries(
+    spark: SparkSession, records: DataFrame, folder: str, trigger: dict | None = None
+) -> tuple[StreamingQuery, StreamingQuery]:
+    """Land raw topic records as a typed change log partitioned by source table
+    and UTC day, and rejected records in a dead-letter folder.
+
+    Both use the built-in Parquet file sink, whose commit log makes each
+    micro-batch land exactly once across restarts; tombstones and heartbeat
+    records land nowhere.
+    """
+    decoded = topics.with_source_date(topics.decode_change_records(records))
+    typed = (
+        decoded.writeStream.format("parquet")
+        .partitionBy("source_table", "source_date")
+        .option("path", f"{folder}/log")
+        .option("checkpointLocation", f"{folder}/checkpoint_log")
+        .trigger(**(trigger or {"availableNow": True}))
+        .start()
+    )
+    rejected = (
+        topics.dead_letters(records)
+        .writeStream.format("parquet")
+        .option("path", f"{folder}/dead_letter")
+        .option("checkpointLocation", f"{folder}/checkpoint_dead_letter")
+        .trigger(**(trigger or {"availableNow": True}))
+        .start()
+    )
+    return typed, rejected
+
+
+WINDOW_SCHEMA = (
+    "window_start timestamp, window_end timestamp, category string, order_count bigint, "
+    "total_revenue double, avg_order_value double"
+)
