@@ -1,0 +1,106 @@
+"""Keyed Parquet sink semantics, and the as-of join against a brute-force lookup."""
+
+import random
+
+from pyspark.sql import functions as F
+
+from changelens.operators.asof import asof_lookup
+from changelens.operators.ledger import apply_stock_moves
+from changelens.sinks.keyed import KeyedTable
+
+
+def _rows(table):
+    return sorted(tuple(r) for r in table.read().collect())
+
+
+def test_merge_is_idempotent_and_newest_wins(spark, scratch_dir):
+    t = KeyedTable(spark, f"{scratch_dir}/t", ["id"], buckets=4)
+    schema = "id bigint, v string, ts bigint, seq bigint, op string"
+    b0 = spark.createDataFrame([(1, "a", 10, 1, "c"), (2, "b", 10, 2, "c"), (3, "c", 10, 3, "c")], schema)
+    delete = F.col("op") == "d"
+    assert t.merge(b0, 0, order=["ts", "seq"], delete=delete, drop=["op"])
+    assert not t.merge(b0, 0, order=["ts", "seq"], delete=delete, drop=["op"])
+    # a newer update, a late older update that must lose, and a delete
+    b1 = spark.createDataFrame([(1, "a2", 20, 4, "u"), (2, "old", 5, 0, "u"), (3, "c", 30, 5, "d")], schema)
+    t.merge(b1, 1, order=["ts", "seq"], delete=delete, drop=["op"])
+    assert _rows(t) == [(1, "a2", 20, 4), (2, "b", 10, 2)]
+    # a late event older than the delete cannot bring the key back
+    b2 = spark.createDataFrame([(3, "zombie", 25, 6, "u")], schema)
+    t.merge(b2, 2, order=["ts", "seq"], delete=delete, drop=["op"])
+    assert _rows(t) == [(1, "a2", 20, 4), (2, "b", 10, 2)]
+    # as-of reads see earlier versions
+    assert sorted(tuple(r) for r in t.read(before=1).collect()) == [(1, "a", 10, 1), (2, "b", 10, 2), (3, "c", 10, 3)]
+    # a fresh handle on the same folder sees the same state
+    assert _rows(KeyedTable(spark, f"{scratch_dir}/t", ["id"], buckets=4)) == _rows(t)
+
+
+def test_replace_keys_removes_rows(spark, scratch_dir):
+    t = KeyedTable(spark, f"{scratch_dir}/r", ["k"], buckets=2)
+    t.merge(spark.createDataFrame([(1, 1), (2, 2)], "k bigint, v bigint"), 0)
+    t.merge(spark.createDataFrame([], "k bigint, v bigint"), 1, replace_keys=spark.createDataFrame([(2,)], "k bigint"))
+    assert _rows(t) == [(1, 1)]
+
+
+def test_asof_lookup_matches_brute_force(spark):
+    rng = random.Random(7)
+    dims = []
+    for seq in range(300):
+        dims.append((rng.choice([1, 2, 3, None]) or 1, rng.randint(0, 5000), seq, rng.choice(["c", "u", "d"]), f"v{seq}"))
+    dims += dims[:20]  # redelivered copies
+    facts = [(i, rng.choice([1, 2, 3, 4, None]), rng.randint(0, 5000)) for i in range(400)]
+    dim_df = spark.createDataFrame(dims, "id bigint, __source_ts_ms bigint, __seq bigint, __op string, val string")
+    fact_df = spark.createDataFrame(facts, "fid bigint, key bigint, t bigint")
+    for bucket in (50, 700, 10_000):
+        got = {
+            r.fid: (r.d.val if r.d is not None else None)
+            for r in asof_lookup(
+                fact_df, dim_df, fact_key="key", fact_time_ms="t", dim_columns=["val", "__op"], out="d", bucket_ms=bucket
+            ).collect()
+        }
+        for fid, key, t in facts:
+            cands = [d for d in dims if d[0] == key and d[1] <= t]
+            want = max(cands, key=lambda d: (d[1], d[2]))[4] if cands else None
+            assert got[fid] == want, (bucket, fid)
+
+
+def _floored(opening, deltas):
+    stock, last = opening, None
+    for i, d in enumerate(deltas):
+        new = max(0, stock + d)
+        if new != stock:
+            last = i
+        stock = new
+    return stock, last
+
+
+def test_stock_floor_after_every_move(spark):
+    import datetime as dt
+    base = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+    products = spark.createDataFrame(
+        [(1, 4, 10, 1, base), (2, None, 10, 2, base), (3, 0, 10, 3, base)],
+        "id bigint, stock int, __source_ts_ms bigint, __seq bigint, updated_at timestamp",
+    )
+    rng = random.Random(3)
+    moves, per_product = [], {1: [], 2: [], 3: []}
+    # product 1: the documented example; others random, spread over several days
+    for i, d in enumerate([-3, -3, 10, -2]):
+        moves.append((i, 1, d, base + dt.timedelta(hours=30 * i)))
+        per_product[1].append((base + dt.timedelta(hours=30 * i), i, d))
+    for i in range(4, 300):
+        pid = rng.choice([2, 3])
+        t = base + dt.timedelta(minutes=rng.randint(0, 20000))
+        d = rng.choice([-1, -2, -3, 10, 20, -80, None])
+        moves.append((i, pid, d, t))
+        if d is not None:
+            per_product[pid].append((t, i, d))
+    moves += moves[:5] + [(999, 42, 5, base)]
+    move_df = spark.createDataFrame(moves, "move_id bigint, product_id bigint, delta int, moved_at timestamp")
+    got = {r.id: r for r in apply_stock_moves(products, move_df, bucket_ms=3_600_000 * 6).collect()}
+    assert got[1].stock == 8 and got[1].opening_stock == 4
+    for pid, opening in [(1, 4), (2, 100), (3, 0)]:
+        ordered = sorted(per_product[pid])
+        stock, last = _floored(opening, [d for _, _, d in ordered])
+        assert got[pid].stock == stock
+        assert got[pid].moves == len(ordered)
+        want_updated = ordered[last][0].replace(tzinfo=None) if last is not None else base.replace(tzinfo=None)
+        assert got[pid].updated_at == want_updated
