@@ -29,11 +29,12 @@ def col(c: str | Column) -> Column:
 
 def is_delete(op: str | Column = "__op") -> Column:
     """True for a delete event; a null op is not a delete."""
-    return F.coalesce(col(op) == F.lit("d"), F.lit(False))
+    return col(op).isNotNull() & (col(op) == F.lit("d"))
 
 
 def not_delete(op: str | Column = "__op") -> Column:
-    return ~is_delete(op)
+    """Any event but a delete, a null op included; written so the Parquet scan can take it."""
+    return col(op).isNull() | (col(op) != F.lit("d"))
 
 
 def is_booking_event(op: str | Column = "__op", status: str | Column = "status") -> Column:

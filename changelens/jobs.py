@@ -33,7 +33,7 @@ def _run_id() -> int:
 def upsert_view(spark: SparkSession, view: DataFrame, job: str, base_dir: str, key: list[str]) -> DataFrame:
     """Upsert a freshly computed view into its keyed table and return the table."""
     table = KeyedTable(spark, workspace.job_dir(spark, job, base_dir), key)
-    table.merge(view, _run_id())
+    table.merge(view, _run_id(), whole=True)
     return table.read().select(*view.columns)
 
 
@@ -49,6 +49,7 @@ def _current(spark: SparkSession, base_dir: str, log_name: str, columns: list[st
         _run_id(),
         order=["__source_ts_ms", "__seq"],
         delete=F.coalesce(F.col("__op") == "d", F.lit(False)),
+        whole=True,
     )
     return table.read().select(*columns)
 

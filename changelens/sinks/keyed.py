@@ -122,6 +122,7 @@ class KeyedTable:
         keep: str = "newest",
         replace_keys: DataFrame | None = None,
         drop: Sequence[str] = (),
+        whole: bool = False,
     ) -> bool:
         """Merge a batch of keyed rows; returns False when the batch was already committed.
 
@@ -133,6 +134,8 @@ class KeyedTable:
         ``replace_keys``: keys whose stored rows are dropped even when the batch
         brings no row for them.
         ``drop``: columns of ``changes`` used only by ``delete``, not stored.
+        ``whole``: the batch is a full recomputation touching every bucket, so it
+        is merged without staging; a first merge is always handled this way.
         """
         batches, mapping, _ = self._load(before=batch_id)
         if batch_id in batches:
@@ -144,15 +147,19 @@ class KeyedTable:
         incoming = incoming.drop(*drop).withColumn(BUCKET, bucket)
         row_schema = incoming.drop(BUCKET).schema
 
-        stage = f"{self.path}/staging/batch={batch_id}"
-        incoming.write.mode("overwrite").partitionBy(BUCKET).parquet(stage)
-        try:
-            staged = self.spark.read.schema(incoming.schema).parquet(stage)
-            touched = {r[0] for r in staged.select(BUCKET).distinct().collect()}
-        except AnalysisException:
-            staged, touched = None, set()
-        if replace_keys is not None:
-            touched |= {r[0] for r in replace_keys.select(bucket.alias(BUCKET)).distinct().collect()}
+        if whole or not mapping:
+            staged = incoming
+            touched = set(range(self.buckets))
+        else:
+            stage = f"{self.path}/staging/batch={batch_id}"
+            incoming.repartition(BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(stage)
+            try:
+                staged = self.spark.read.schema(incoming.schema).parquet(stage)
+                touched = {r[0] for r in staged.select(BUCKET).distinct().collect()}
+            except AnalysisException:
+                staged, touched = None, set()
+            if replace_keys is not None:
+                touched |= {r[0] for r in replace_keys.select(bucket.alias(BUCKET)).distinct().collect()}
 
         candidates = staged.withColumn("__src", F.lit(1)) if staged is not None else None
         stored_paths = self._bucket_paths(mapping, touched)
@@ -170,8 +177,13 @@ class KeyedTable:
                 ranking = [direction(c) for c in order] + [F.col("__src").desc()]
             else:
                 ranking = [F.col("__src").desc()]
-            w = Window.partitionBy(*self.key).orderBy(*ranking)
-            merged = candidates.withColumn("__rn", F.row_number().over(w)).filter(F.col("__rn") == 1)
+            # one task per bucket, so each bucket version is written as one file
+            w = Window.partitionBy(BUCKET, *self.key).orderBy(*ranking)
+            merged = (
+                candidates.repartition(BUCKET)
+                .withColumn("__rn", F.row_number().over(w))
+                .filter(F.col("__rn") == 1)
+            )
             if not order:
                 merged = merged.filter(~F.col(TOMBSTONE))
             out = f"{self.path}/data/v={batch_id}"
