@@ -72,11 +72,22 @@ def _combine(a: DataFrame, b: DataFrame) -> DataFrame:
 class Customer360State:
     def __init__(self, spark: SparkSession, folder: str, buckets: int = 16):
         self.spark = spark
+        self.folder = folder.rstrip("/")
         self.bookings = KeyedTable(spark, f"{folder}/bookings", ["id"], buckets)
         self.totals = KeyedTable(spark, f"{folder}/totals", ["customer_id"], buckets)
         self.customers = KeyedTable(spark, f"{folder}/customers", ["id"], buckets)
         self.view = KeyedTable(spark, f"{folder}/view", ["customer_id"], buckets)
 
+    def _stage(self, df: DataFrame, name: str, batch_id: int) -> DataFrame:
+        """Write an intermediate result of this increment once and read it back.
+
+        Later steps reuse it without recomputing its lineage, and a replayed
+        increment rewrites the same folder.
+        """
+        path = f"{self.folder}/work/{name}/batch={batch_id}"
+        df.write.mode("overwrite").parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
+
     def apply(self, orders: DataFrame, customers: DataFrame, batch_id: int, computed_at: Column | None = None) -> bool:
         """Apply one increment of order and customer events; False if already applied.
 
@@ -86,7 +97,9 @@ class Customer360State:
         if batch_id in self.view.committed_batches():
             return False
         b = batch_id
-        cand = first_per_key(orders.filter(is_booking_event()), ["id"]).select(*BOOKING_COLUMNS)
+        cand = self._stage(
+            first_per_key(orders.filter(is_booking_event()), ["id"]).select(*BOOKING_COLUMNS), "candidates", b
+        )
         if self.bookings.exists(before=b):
             stored = self.bookings.read(before=b).select(*BOOKING_COLUMNS)
             j = cand.alias("c").join(stored.alias("s"), F.col("c.id") == F.col("s.id"), "left")
@@ -94,42 +107,53 @@ class Customer360State:
             older = F.struct(F.col("c.__source_ts_ms"), F.col("c.__seq")) < F.struct(
                 F.col("s.__source_ts_ms"), F.col("s.__seq")
             )
-            new = j.filter(is_new).select("c.*")
-            replaced = j.filter(~is_new & older)
-            recompute = (
-                replaced.select(F.col("c.customer_id").alias("customer_id"))
-                .unionByName(replaced.select(F.col("s.customer_id").alias("customer_id")))
+            flagged = self._stage(
+                j.filter(is_new | older).select(
+                    "c.*", F.when(~is_new, F.col("s.customer_id")).alias("__replaced_customer")
+                ),
+                "changed",
+                b,
+            )
+            replaced = flagged.filter(F.col("__replaced_customer").isNotNull())
+            new = flagged.join(replaced.select("id"), "id", "left_anti").drop("__replaced_customer")
+            recompute = self._stage(
+                replaced.select("customer_id")
+                .unionByName(replaced.select(F.col("__replaced_customer").alias("customer_id")))
                 .filter(F.col("customer_id").isNotNull())
-                .distinct()
+                .distinct(),
+                "recompute",
+                b,
             )
         else:
             new = cand
-            recompute = cand.select("customer_id").limit(0)
+            recompute = self._stage(cand.select("customer_id").limit(0), "recompute", b)
         old_totals = self.totals.read(before=b) if self.totals.exists(before=b) else None
 
-        self.bookings.merge(cand, batch_id, order=list(EVENT_ORDER), keep="oldest")
-        cust_events = last_per_key(customers, ["id"]).select(*CUSTOMER_STATE_COLUMNS)
-        self.customers.merge(cust_events, batch_id, order=list(EVENT_ORDER), keep="newest")
+        self.bookings.merge(cand, b, order=list(EVENT_ORDER), keep="oldest")
+        cust_events = self._stage(last_per_key(customers, ["id"]).select(*CUSTOMER_STATE_COLUMNS), "customers", b)
+        self.customers.merge(cust_events, b, order=list(EVENT_ORDER), keep="newest")
 
-        delta = _totals(new).join(recompute, "customer_id", "left_anti")
+        delta = self._stage(_totals(new).join(recompute, "customer_id", "left_anti"), "delta", b)
         if old_totals is not None:
             folded = _combine(old_totals.join(delta.select("customer_id"), "customer_id", "left_semi"), delta)
         else:
             folded = delta
         redone = _totals(self.bookings.read().join(recompute, "customer_id", "left_semi"))
-        self.totals.merge(folded.unionByName(redone), batch_id, replace_keys=recompute)
+        self.totals.merge(folded.unionByName(redone), b, replace_keys=recompute)
 
-        touched = (
+        touched = self._stage(
             delta.select("customer_id")
             .unionByName(recompute)
             .unionByName(cust_events.select(F.col("id").alias("customer_id")))
             .filter(F.col("customer_id").isNotNull())
-            .distinct()
+            .distinct(),
+            "touched",
+            b,
         )
         totals_now = self.totals.read().join(touched, "customer_id", "left_semi")
         custs_now = self.customers.read().join(touched.withColumnRenamed("customer_id", "id"), "id", "left_semi")
         rows = attach_customers(totals_now, custs_now, computed_at).select(*C360_COLUMNS)
-        self.view.merge(rows, batch_id, replace_keys=touched)
+        self.view.merge(rows, b, replace_keys=touched)
         return True
 
     def read(self) -> DataFrame:
