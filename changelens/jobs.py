@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from changelens import schemas, workspace
 from changelens.operators import audits, changelog, history, ledger, monitoring
-from changelens.plans import customer360, customer360_state, enriched, revenue
+from changelens.plans import customer360, customer360_state, enriched, fulfilment, revenue
 from changelens.sinks import documents
 from changelens.sinks.keyed import KeyedTable
 from changelens.sources import dumps, tables, topics
@@ -401,3 +401,16 @@ def customer_360_incremental(
     state.apply(orders.filter(before), customers.filter(before), 0)
     state.apply(orders.filter(after), customers.filter(after), 1)
     return state.read()
+
+
+# -- fulfilment and tier reports -----------------------------------------------------------
+
+
+def order_status_funnel(spark: SparkSession, base_dir: str) -> DataFrame:
+    (orders,) = _logs(spark, base_dir, "order_log")
+    return fulfilment.order_status_funnel(orders)
+
+
+def revenue_by_tier_daily(spark: SparkSession, base_dir: str) -> DataFrame:
+    orders, customers = _logs(spark, base_dir, "order_log", "customer_log")
+    return fulfilment.revenue_by_tier_daily(orders, customers)

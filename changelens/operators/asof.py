@@ -12,10 +12,10 @@ row of a hot key into one task. Here the window is partitioned by
 
 1. Every fact and dimension row gets a bucket ``floor(time / bucket_ms)``.
 2. A *carry-in* row per (key, bucket) that holds facts brings the last
-   dimension event of all earlier buckets. It comes from a window over the
-   dimension log plus one probe row per distinct (key, bucket) of the facts,
-   partitioned by key only; that window sees no fact rows, so its size is
-   bounded by the dimension history and the number of buckets.
+   dimension event of all earlier buckets. It comes from a window, partitioned
+   by key, over the last dimension event per (key, bucket) plus one probe row
+   per distinct (key, bucket) of the facts: at most two rows per bucket of a
+   key, whatever the skew of either side.
 3. Facts, the dimension events and the carry-in rows are unioned and scanned
    by a window partitioned by (key, bucket), ordered by time with dimension
    events ahead of facts at equal times.
@@ -89,18 +89,16 @@ def asof_lookup(
     )
 
     # Carry-in: last dimension event of the buckets before each probed bucket.
+    # Dimension events are first reduced to the last one per (key, bucket), a
+    # partial aggregation, so this window holds at most one dimension row and
+    # one probe per bucket of a key, however many events the key has.
     probes = fact_rows.filter(F.col("__k").isNotNull()).select("__k", "__b").distinct()
-    carry_scan = probes.select(
-        "__k",
-        "__b",
-        F.lit(_CARRY).alias("__kind"),
-        F.lit(None).cast("long").alias("__t"),
-        F.lit(None).cast("long").alias("__s"),
-        F.lit(None).cast(value_type).alias("__v"),
-    ).unionByName(dim_rows.select("__k", "__b", "__kind", "__t", "__s", "__v"))
+    bucket_last = dim_rows.groupBy("__k", "__b").agg(F.max_by("__v", F.struct("__t", "__s")).alias("__v"))
+    carry_scan = probes.select("__k", "__b", F.lit(_CARRY).alias("__kind"), F.lit(None).cast(value_type).alias("__v"))
+    carry_scan = carry_scan.unionByName(bucket_last.select("__k", "__b", F.lit(_DIM).alias("__kind"), "__v"))
     by_key = (
         Window.partitionBy("__k")
-        .orderBy("__b", "__kind", "__t", "__s")
+        .orderBy("__b", "__kind")
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     carry_rows = (

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from changelens.functions.columns import EVENT_ORDER, is_booking_event, ms_to_timestamp, not_delete
+from changelens.operators.scans import with_neighbours
 
 
 def _order_cols(order: Sequence[str], descending: bool) -> list[Column]:
@@ -91,19 +92,33 @@ def booked_orders_view(order_log: DataFrame) -> DataFrame:
     )
 
 
-def validity_intervals(log: DataFrame, attributes: Sequence[str], key: str = "id") -> DataFrame:
+def validity_intervals(
+    log: DataFrame, attributes: Sequence[str], key: str = "id", bucket_ms: int = 86_400_000
+) -> DataFrame:
     """Validity-interval history of an entity's attributes (slowly changing dimension).
 
     One row per non-delete event; ``valid_to`` is the commit time of the key's
     next event of any kind, deletes included, or null for the current version.
+    The next event is found by a scan split by (key, day), so an entity with
+    very many events does not load one task.
     """
-    events = log.repartition(key).dropDuplicates([key, "__seq"])
-    w = Window.partitionBy(key).orderBy(*[F.col(c) for c in EVENT_ORDER])
-    with_next = events.withColumn("__next_ts", F.lead("__source_ts_ms").over(w))
-    return with_next.filter(not_delete("__op")).select(
+    scanned = with_neighbours(log, key, ["__op"], bucket_ms)
+    return scanned.filter(not_delete("__op")).select(
         key,
         *attributes,
         F.col("__seq").alias("seq"),
         ms_to_timestamp("__source_ts_ms").alias("valid_from"),
         ms_to_timestamp("__next_ts").alias("valid_to"),
     )
+
+
+def align_logs(*logs: DataFrame) -> DataFrame:
+    """Read change logs written under different schema versions as one table.
+
+    Columns are matched by name; a column that an older version lacks is null
+    in its rows (additive schema evolution).
+    """
+    out = logs[0]
+    for log in logs[1:]:
+        out = out.unionByName(log, allowMissingColumns=True)
+    return out

@@ -3,28 +3,22 @@ milestones and stock-out intervals."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from changelens.functions.columns import EVENT_ORDER, ORDER_STATUSES, ms_to_timestamp, not_delete, ord_struct
+from changelens.functions.columns import ORDER_STATUSES, ms_to_timestamp, not_delete, ord_struct
+from changelens.operators.scans import DAY_MS, with_neighbours
 
 
-def _events_by_id(log: DataFrame) -> DataFrame:
-    """Distinct events, hash-partitioned by id so later id windows reuse the shuffle."""
-    return log.repartition("id").dropDuplicates(["id", "__seq"])
-
-
-def customer_tier_changes(customer_log: DataFrame) -> DataFrame:
+def customer_tier_changes(customer_log: DataFrame, bucket_ms: int = DAY_MS) -> DataFrame:
     """Every change of a customer's tier between consecutive non-delete events."""
-    events = _events_by_id(customer_log).filter(not_delete("__op"))
-    w = Window.partitionBy("id").orderBy(*EVENT_ORDER)
-    with_prev = events.withColumn("__prev", F.lag("tier").over(w)).withColumn("__n", F.row_number().over(w))
-    changed = with_prev.filter((F.col("__n") > 1) & ~F.col("tier").eqNullSafe(F.col("__prev")))
+    scanned = with_neighbours(customer_log.filter(not_delete("__op")), "id", ["tier"], bucket_ms)
+    changed = scanned.filter(F.col("__prev").isNotNull() & ~F.col("tier").eqNullSafe(F.col("__prev.tier")))
     return changed.select(
         "id",
         F.col("__seq").alias("seq"),
         ms_to_timestamp("__source_ts_ms").alias("changed_at"),
-        F.col("__prev").alias("old_tier"),
+        F.col("__prev.tier").alias("old_tier"),
         F.col("tier").alias("new_tier"),
     )
 
@@ -46,27 +40,20 @@ def order_fulfilment_times(order_log: DataFrame) -> DataFrame:
     )
 
 
-def stockout_periods(product_log: DataFrame) -> DataFrame:
+def stockout_periods(product_log: DataFrame, bucket_ms: int = DAY_MS) -> DataFrame:
     """Intervals during which a product's logged stock stood at zero.
 
     A period starts at a zero-stock event whose previous considered event had
     positive stock (or that has none) and ends at the next positive event.
     """
-    events = _events_by_id(product_log).filter(not_delete("__op") & F.col("stock").isNotNull())
-    w = Window.partitionBy("id").orderBy(*EVENT_ORDER)
-    after = w.rowsBetween(1, Window.unboundedFollowing)
-    marked = events.select(
-        "id",
-        "__seq",
-        "__source_ts_ms",
-        "stock",
-        F.lag("stock").over(w).alias("__prev"),
-        F.min(F.when(F.col("stock") > 0, F.col("__source_ts_ms"))).over(after).alias("__end"),
+    events = product_log.filter(not_delete("__op") & F.col("stock").isNotNull())
+    scanned = with_neighbours(events, "id", ["stock"], bucket_ms, next_where=F.col("stock") > 0)
+    starts = scanned.filter(
+        (F.col("stock") == 0) & (F.col("__prev").isNull() | (F.col("__prev.stock") > 0))
     )
-    starts = marked.filter((F.col("stock") == 0) & (F.col("__prev").isNull() | (F.col("__prev") > 0)))
     return starts.select(
         F.col("id").alias("product_id"),
         F.col("__seq").alias("start_seq"),
         ms_to_timestamp("__source_ts_ms").alias("start_time"),
-        ms_to_timestamp("__end").alias("end_time"),
+        ms_to_timestamp("__next_match_ts").alias("end_time"),
     )

@@ -210,3 +210,33 @@ def encode_change_log(log: DataFrame, key: str = "id", exclude: tuple[str, ...]
 
 def with_source_date(decoded: DataFrame) -> DataFrame:
     return decoded.withColumn("source_date", utc_date_of_ms("source_ts_ms"))
+
+
+def kafka_records(
+    spark,
+    bootstrap_servers: str,
+    topic_names: list[str],
+    streaming: bool = True,
+    starting_offsets: str = "earliest",
+) -> DataFrame:
+    """Raw capture-topic records read from Kafka, in the shape the decoders take.
+
+    Needs the Spark Kafka connector on the classpath. Values and keys are read
+    as text; (topic, partition, offset) identifies a record.
+    """
+    reader = spark.readStream if streaming else spark.read
+    raw = (
+        reader.format("kafka")
+        .option("kafka.bootstrap.servers", bootstrap_servers)
+        .option("subscribe", ",".join(topic_names))
+        .option("startingOffsets", starting_offsets)
+        .load()
+    )
+    return raw.select(
+        "topic",
+        "partition",
+        "offset",
+        F.col("timestamp").alias("ts"),
+        F.col("key").cast("string").alias("key"),
+        F.col("value").cast("string").alias("value"),
+    )
