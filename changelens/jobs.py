@@ -359,10 +359,7 @@ def topic_compaction(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def capture_lag_percentiles(spark: SparkSession, base_dir: str) -> DataFrame:
     (records,) = _logs(spark, base_dir, "topic_records")
-    decoded = topics.decode_change_records(records).join(
-        records.select("topic", "partition", "offset", "ts"), ["topic", "partition", "offset"]
-    )
-    return monitoring.capture_lag_percentiles(decoded)
+    return monitoring.capture_lag_percentiles(topics.decode_change_records(records, keep=("ts",)))
 
 
 def topic_route(spark: SparkSession, base_dir: str) -> DataFrame:

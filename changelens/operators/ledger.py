@@ -72,7 +72,7 @@ def advance_order_status(current_orders: DataFrame, ticks: DataFrame) -> DataFra
     to that per order (a count and a top-3 window that keeps three rows per
     order on the map side), then joined to the current orders.
     """
-    scans = ticks.repartition("order_id").dropDuplicates(["order_id", "tick_id"])
+    scans = ticks.dropDuplicates(["order_id", "tick_id"])
     counts = scans.groupBy("order_id").agg(F.count(F.lit(1)).alias("__k"))
     w = Window.partitionBy("order_id").orderBy("ticked_at", "tick_id")
     first3 = (

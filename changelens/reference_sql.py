@@ -42,6 +42,7 @@ _FILES = {
     "customer_360_literal": "plans/customer_360_literal.sql",
     "customer_360_literal_collapsed": "plans/customer_360_literal_collapsed.sql",
     "top_customers_by_spend": "plans/top_customers_by_spend.sql",
+    "customer_360_daily_as_of": "plans/customer_360_daily_as_of.sql",
     "order_status_funnel": "plans/order_status_funnel.sql",
     "revenue_by_tier_daily": "plans/revenue_by_tier_daily.sql",
     "initial_snapshot_events": "sources/initial_snapshot_events.sql",

@@ -88,14 +88,15 @@ def parse_records(records: DataFrame, topics: list[str] | None = DATA_TOPICS) ->
     return df.withColumn("__id", F.when(raw_id.rlike(r"^-?[0-9]+$"), raw_id.try_cast("long")))
 
 
-def decode_change_records(records: DataFrame, decimals: str = "base64") -> DataFrame:
+def decode_change_records(records: DataFrame, decimals: str = "base64", keep: tuple[str, ...] = ()) -> DataFrame:
     """Typed, flat change log: one row per data-topic record that is a JSON
-    object with an integer id. Columns follow ``schemas.DECODED_CHANGE_LOG``."""
+    object with an integer id. Columns follow ``schemas.DECODED_CHANGE_LOG``,
+    followed by the raw record columns named in ``keep`` (such as ``ts``)."""
     p = parse_records(records).filter(F.col("__keys").isNotNull() & F.col("__id").isNotNull())
-    return _typed_log(p, decimals)
+    return _typed_log(p, decimals, keep=keep)
 
 
-def _typed_log(p: DataFrame, decimals: str, extra: list[str] = ()) -> DataFrame:
+def _typed_log(p: DataFrame, decimals: str, extra: list[str] = (), keep: tuple[str, ...] = ()) -> DataFrame:
     env = F.col("__envelope")
     out = [
         "topic",
@@ -108,6 +109,7 @@ def _typed_log(p: DataFrame, decimals: str, extra: list[str] = ()) -> DataFrame:
     ]
     out += [_typed(F.col(f"__img.{c}"), c, decimals).alias(c) for c in IMAGE_COLUMNS]
     out += [F.col(f"__img.{c}").alias(c) for c in extra]
+    out += [F.col(c) for c in keep]
     return p.select(*out)
 
 
