@@ -70,7 +70,7 @@ def _combine(a: DataFrame, b: DataFrame) -> DataFrame:
 
 
 class Customer360State:
-    def __init__(self, spark: SparkSession, folder: str, buckets: int = 16):
+    def __init__(self, spark: SparkSession, folder: str, buckets: int | None = None):
         self.spark = spark
         self.folder = folder.rstrip("/")
         self.bookings = KeyedTable(spark, f"{folder}/bookings", ["id"], buckets)

@@ -35,19 +35,37 @@ _MANIFEST = T.StructType(
         T.StructField("bucket", T.IntegerType()),
         T.StructField("version", T.LongType()),
         T.StructField("schema", T.StringType()),
+        T.StructField("buckets", T.IntegerType()),
         T.StructField("batch", T.LongType()),
     ]
 )
 
 
 class KeyedTable:
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], buckets: int = 16):
+    """A keyed Parquet table at ``path``.
+
+    The bucket count is fixed when the table is first written and kept in its
+    manifest; by default it is the session's shuffle partition count, which a
+    cluster sizes to its data, so each bucket is one task's share.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], buckets: int | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
         self.key = list(key)
-        self.buckets = buckets
+        self._requested_buckets = buckets
+        self._stored_buckets: int | None = None
         self._state: dict[int, tuple[dict[int, int], str | None]] | None = None
 
+    @property
+    def buckets(self) -> int:
+        self._versions()
+        if self._stored_buckets:
+            return self._stored_buckets
+        if self._requested_buckets:
+            return self._requested_buckets
+        return int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+
     # -- manifest ---------------------------------------------------------
     def _versions(self) -> dict[int, tuple[dict[int, int], str | None]]:
         """Every committed batch id -> (bucket -> version map, row schema)."""
@@ -60,6 +78,8 @@ class KeyedTable:
             for r in rows:
                 if r["batch"] is None:
                     continue
+                if r["buckets"]:
+                    self._stored_buckets = r["buckets"]
                 mapping, schema = versions.setdefault(r["batch"], ({}, None))
                 if r["bucket"] is not None:
                     mapping[r["bucket"]] = r["version"]
@@ -201,7 +221,9 @@ class KeyedTable:
         return True
 
     def _commit(self, batch_id: int, mapping: dict[int, int], schema: str) -> None:
-        rows = [(b, v, schema, batch_id) for b, v in sorted(mapping.items())] or [(None, None, schema, batch_id)]
+        n = self.buckets
+        rows = [(b, v, schema, n, batch_id) for b, v in sorted(mapping.items())] or [(None, None, schema, n, batch_id)]
         manifest = self.spark.createDataFrame(rows, _MANIFEST).drop("batch").coalesce(1)
         manifest.write.mode("overwrite").json(f"{self.path}/_commits/batch={batch_id}")
         self._versions()[batch_id] = (dict(mapping), schema)
+        self._stored_buckets = n

@@ -104,3 +104,13 @@ def test_stock_floor_after_every_move(spark):
         assert got[pid].moves == len(ordered)
         want_updated = ordered[last][0].replace(tzinfo=None) if last is not None else base.replace(tzinfo=None)
         assert got[pid].updated_at == want_updated
+
+
+def test_bucket_count_is_kept_by_the_table(spark, scratch_dir):
+    t = KeyedTable(spark, f"{scratch_dir}/b", ["k"], buckets=3)
+    t.merge(spark.createDataFrame([(i, i) for i in range(20)], "k bigint, v bigint"), 0)
+    reopened = KeyedTable(spark, f"{scratch_dir}/b", ["k"])
+    assert reopened.buckets == 3
+    reopened.merge(spark.createDataFrame([(1, 100)], "k bigint, v bigint"), 1)
+    rows = dict(tuple(r) for r in reopened.read().collect())
+    assert len(rows) == 20 and rows[1] == 100
