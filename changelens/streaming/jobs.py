@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from changelens import schemas, workspace
 from changelens.sinks.keyed import KeyedTable
-from changelens.streaming import pipelines
+from changelens.streaming import views
 from changelens.streaming.runner import await_done, change_stream
 
 
@@ -21,41 +21,41 @@ def _log_stream(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 
 def current_orders_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     folder = workspace.job_dir(spark, "current_orders_stream", base_dir)
-    await_done(pipelines.current_table_query(spark, _log_stream(spark, base_dir, "order_log"), folder, schemas.ORDER_COLUMNS))
-    return pipelines.read_current_table(spark, folder, schemas.ORDER_COLUMNS)
+    await_done(views.current_table_query(spark, _log_stream(spark, base_dir, "order_log"), folder, schemas.ORDER_COLUMNS))
+    return views.read_current_table(spark, folder, schemas.ORDER_COLUMNS)
 
 
 def enriched_orders_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     folder = workspace.job_dir(spark, "enriched_orders_stream", base_dir)
     orders = _log_stream(spark, base_dir, "order_log")
     customers = _log_stream(spark, base_dir, "customer_log")
-    await_done(pipelines.enriched_orders_query(spark, orders, customers, folder))
-    return pipelines.read_enriched_orders(spark, folder)
+    await_done(views.enriched_orders_query(spark, orders, customers, folder))
+    return views.read_enriched_orders(spark, folder)
 
 
 def customer_360_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     folder = workspace.job_dir(spark, "customer_360_stream", base_dir)
     orders = _log_stream(spark, base_dir, "order_log")
     customers = _log_stream(spark, base_dir, "customer_log")
-    await_done(pipelines.customer_360_query(spark, orders, customers, folder))
-    return pipelines.read_customer_360(spark, folder)
+    await_done(views.customer_360_query(spark, orders, customers, folder))
+    return views.read_customer_360(spark, folder)
 
 
 def revenue_by_window_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     folder = workspace.job_dir(spark, "revenue_by_window_stream", base_dir)
     orders = _log_stream(spark, base_dir, "order_log")
     products = _log_stream(spark, base_dir, "product_log")
-    await_done(pipelines.booked_category_query(spark, orders, products, folder))
+    await_done(views.booked_category_query(spark, orders, products, folder))
     if not KeyedTable(spark, f"{folder}/bookings", ["id"]).exists():
-        return spark.createDataFrame([], pipelines.WINDOW_SCHEMA)
-    await_done(pipelines.window_revenue_query(spark, folder))
-    return spark.read.schema(pipelines.WINDOW_SCHEMA).parquet(f"{folder}/windows")
+        return spark.createDataFrame([], views.WINDOW_SCHEMA)
+    await_done(views.window_revenue_query(spark, folder))
+    return spark.read.schema(views.WINDOW_SCHEMA).parquet(f"{folder}/windows")
 
 
 def change_topic_landing_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     folder = workspace.job_dir(spark, "change_topic_landing_stream", base_dir)
     records = _log_stream(spark, base_dir, "topic_records")
-    for q in pipelines.landing_queries(spark, records, folder):
+    for q in views.landing_queries(spark, records, folder):
         await_done(q)
     landed = spark.read.parquet(f"{folder}/log")
     return landed.select(*schemas.DECODED_CHANGE_LOG.fieldNames(), "source_date")

@@ -123,7 +123,7 @@ def test_capture_lag_percentiles_are_close_to_exact(spark):
 def test_approx_buyers_within_five_percent(spark):
     folder = data_dir("sf0.01")
     from tests.compare import duckdb_rows
-    from changelens.reference_sql import sql_for
+    from changelens.stated_sql import sql_for
     cols, rows = duckdb_rows(f"SELECT CAST(created_at AS DATE) d, count(*) n, count(DISTINCT customer_id) b FROM ({sql_for('booked_orders')}) WHERE created_at IS NOT NULL GROUP BY 1", folder)
     exact = {r[0]: (r[1], r[2]) for r in rows}
     got = {r.order_date: (r.orders, r.buyers_estimate) for r in jobs.approx_distinct_buyers_by_day(spark, folder).collect()}

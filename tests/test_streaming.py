@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from changelens import jobs, schemas
-from changelens.streaming import pipelines
+from changelens.streaming import views
 from changelens.streaming.runner import await_done, change_stream
 from tests.conftest import data_dir
 
@@ -42,11 +42,11 @@ def test_current_orders_stream_restart_and_replay(spark, scratch_dir):
     os.makedirs(src)
     base = data_dir("odd")
     split_log(base, "order_log", src, parts=6, last=3)
-    await_done(pipelines.current_table_query(spark, _stream(spark, src, "order_log"), out, schemas.ORDER_COLUMNS))
+    await_done(views.current_table_query(spark, _stream(spark, src, "order_log"), out, schemas.ORDER_COLUMNS))
     split_log(base, "order_log", src, parts=6, first=3)
     _drop_last_commit(f"{out}/checkpoint")
-    await_done(pipelines.current_table_query(spark, _stream(spark, src, "order_log"), out, schemas.ORDER_COLUMNS))
-    got = sorted(tuple(r) for r in pipelines.read_current_table(spark, out, schemas.ORDER_COLUMNS).collect())
+    await_done(views.current_table_query(spark, _stream(spark, src, "order_log"), out, schemas.ORDER_COLUMNS))
+    got = sorted(tuple(r) for r in views.read_current_table(spark, out, schemas.ORDER_COLUMNS).collect())
     want = sorted(tuple(r) for r in jobs.current_orders(spark, base).collect())
     assert got == want
 
@@ -57,12 +57,12 @@ def test_customer_360_stream_equals_batch(spark, scratch_dir):
     base = data_dir("odd")
     split_log(base, "order_log", src, parts=4)
     split_log(base, "customer_log", src, parts=2)
-    q = pipelines.customer_360_query(spark, _stream(spark, src, "order_log"), _stream(spark, src, "customer_log"), out)
+    q = views.customer_360_query(spark, _stream(spark, src, "order_log"), _stream(spark, src, "customer_log"), out)
     await_done(q)
     _drop_last_commit(f"{out}/checkpoint")
-    q = pipelines.customer_360_query(spark, _stream(spark, src, "order_log"), _stream(spark, src, "customer_log"), out)
+    q = views.customer_360_query(spark, _stream(spark, src, "order_log"), _stream(spark, src, "customer_log"), out)
     await_done(q)
-    got = sorted(tuple(r)[:-1] for r in pipelines.read_customer_360(spark, out).collect())
+    got = sorted(tuple(r)[:-1] for r in views.read_customer_360(spark, out).collect())
     want = sorted(tuple(r)[:-1] for r in jobs.customer_360_booked(spark, base).collect())
     assert got == want
 
@@ -76,8 +76,8 @@ def test_enriched_orders_stream_with_customers_first(spark, scratch_dir):
     customers = change_stream(spark, src, schemas.CUSTOMER_LOG, "customer_log-*.parquet")
     orders = _stream(spark, src, "order_log")
     # the customer file and the first order file arrive together in batch 0
-    await_done(pipelines.enriched_orders_query(spark, orders, customers, out))
-    got = sorted(tuple(r) for r in pipelines.read_enriched_orders(spark, out).collect())
+    await_done(views.enriched_orders_query(spark, orders, customers, out))
+    got = sorted(tuple(r) for r in views.read_enriched_orders(spark, out).collect())
     want = sorted(tuple(r) for r in jobs.enriched_orders(spark, base).collect())
     assert got == want
 
@@ -89,10 +89,10 @@ def test_landing_stream_equals_decode(spark, scratch_dir):
     table = pq.read_table(f"{base}/topic_records.parquet")
     half = table.num_rows // 2
     pq.write_table(table.slice(0, half), f"{src}/topic_records-000.parquet")
-    for q in pipelines.landing_queries(spark, change_stream(spark, src, schemas.TOPIC_RECORDS, "topic_records-*.parquet"), out):
+    for q in views.landing_queries(spark, change_stream(spark, src, schemas.TOPIC_RECORDS, "topic_records-*.parquet"), out):
         await_done(q)
     pq.write_table(table.slice(half), f"{src}/topic_records-001.parquet")
-    for q in pipelines.landing_queries(spark, change_stream(spark, src, schemas.TOPIC_RECORDS, "topic_records-*.parquet"), out):
+    for q in views.landing_queries(spark, change_stream(spark, src, schemas.TOPIC_RECORDS, "topic_records-*.parquet"), out):
         await_done(q)
     landed = spark.read.parquet(f"{out}/log").select(*schemas.DECODED_CHANGE_LOG.fieldNames())
     decoded = jobs.change_topic_decode(spark, base)

@@ -64,7 +64,7 @@ RECORDS = [
      '"after": null, "op": "d", "source": {"table": "customers", "ts_ms": 1709287200002}}'),
     ("cdc.ecommerce.orders", 0, 7, '{"id": 9, "coupon_code": "SPRING", "__op": "c", "__source_ts_ms": 1709287200003}'),
     ("cdc.ecommerce.orders", 0, 8, '{"id": 10, "coupon_code": null, "__op": "u"}'),
-    ("__debezium-heartbeat.cdc", 0, 1, '{"ts_ms": 1}'),
+    ("__heartbeat.cdc", 0, 1, '{"ts_ms": 1}'),
     ("cdc.ecommerce.products", 2, 1, '[1, 2]'),
     ("cdc.ecommerce.products", 2, 2, '{"before": null, "after": {"id": 5, "price": "Opc=", "stock": 3}, "op": "c", '
      '"source": {"table": "products", "ts_ms": 5}}'),
