@@ -55,11 +55,13 @@ class KeyedTable:
         self.key = list(key)
         self._requested_buckets = buckets
         self._stored_buckets: int | None = None
-        self._state: dict[int, tuple[dict[int, int], str | None]] | None = None
+        self._state: dict[int, tuple[dict[int, int], str | None] | None] | None = None
 
     @property
     def buckets(self) -> int:
-        self._versions()
+        versions = self._versions()
+        if versions and self._stored_buckets is None:
+            self._manifest(max(versions))
         if self._stored_buckets:
             return self._stored_buckets
         if self._requested_buckets:
@@ -67,27 +69,37 @@ class KeyedTable:
         return int(self.spark.conf.get("spark.sql.shuffle.partitions"))
 
     # -- manifest ---------------------------------------------------------
-    def _versions(self) -> dict[int, tuple[dict[int, int], str | None]]:
-        """Every committed batch id -> (bucket -> version map, row schema)."""
+    def _commits(self) -> DataFrame | None:
+        try:
+            return self.spark.read.schema(_MANIFEST).json(f"{self.path}/_commits")
+        except AnalysisException:
+            return None
+
+    def _versions(self) -> dict[int, tuple[dict[int, int], str | None] | None]:
+        """Committed batch ids, each mapped to its manifest once that is loaded.
+
+        Batch ids come from the commit folder names alone (a metadata-only
+        query), and a manifest is read only when a read or merge needs it, so
+        the driver never holds the history of a long-running table.
+        """
         if self._state is None:
-            try:
-                rows = self.spark.read.schema(_MANIFEST).json(f"{self.path}/_commits").collect()
-            except AnalysisException:
-                rows = []
-            versions: dict[int, tuple[dict[int, int], str | None]] = {}
-            for r in rows:
-                if r["batch"] is None:
-                    continue
-                if r["buckets"]:
-                    self._stored_buckets = r["buckets"]
-                mapping, schema = versions.setdefault(r["batch"], ({}, None))
-                if r["bucket"] is not None:
-                    mapping[r["bucket"]] = r["version"]
-                if r["schema"] and schema is None:
-                    versions[r["batch"]] = (mapping, r["schema"])
-            self._state = versions
+            commits = self._commits()
+            ids = [] if commits is None else [r[0] for r in commits.select("batch").distinct().collect()]
+            self._state = {b: None for b in ids if b is not None}
         return self._state
 
+    def _manifest(self, batch: int) -> tuple[dict[int, int], str | None]:
+        versions = self._versions()
+        if versions.get(batch) is None:
+            rows = self._commits().filter(F.col("batch") == F.lit(batch)).collect()
+            mapping = {r["bucket"]: r["version"] for r in rows if r["bucket"] is not None}
+            schema = next((r["schema"] for r in rows if r["schema"]), None)
+            stored = next((r["buckets"] for r in rows if r["buckets"]), None)
+            if stored:
+                self._stored_buckets = stored
+            versions[batch] = (mapping, schema)
+        return versions[batch]
+
     def _load(self, before: int | None = None) -> tuple[set[int], dict[int, int], str | None]:
         """Committed batch ids, and the bucket map and schema of the latest
         committed batch (or the latest one before ``before``)."""
@@ -95,7 +107,7 @@ class KeyedTable:
         eligible = [b for b in versions if before is None or b < before]
         if not eligible:
             return set(versions), {}, None
-        mapping, schema = versions[max(eligible)]
+        mapping, schema = self._manifest(max(eligible))
         return set(versions), mapping, schema
 
     def committed_batches(self) -> set[int]:
