@@ -122,10 +122,6 @@ def full_name_lenient(first: str | Column, last: str | Column) -> Column:
     return F.concat(F.coalesce(col(first), F.lit("")), F.lit(" "), F.coalesce(col(last), F.lit("")))
 
 
-def money_to_double(amount: str | Column) -> Column:
-    return col(amount).cast("double")
-
-
 def ratio(numerator: Column, denominator: Column) -> Column:
     """numerator / denominator as double, null when the denominator is 0 or null."""
     return F.when(denominator != 0, numerator.cast("double") / denominator.cast("double"))

@@ -55,10 +55,6 @@ PRODUCT_FIELDS = [
     T.StructField("updated_at", T.TimestampType()),
 ]
 
-ORDERS = T.StructType(ORDER_FIELDS)
-CUSTOMERS = T.StructType(CUSTOMER_FIELDS)
-PRODUCTS = T.StructType(PRODUCT_FIELDS)
-
 ORDER_LOG = T.StructType(ORDER_FIELDS + CHANGE_FIELDS)
 CUSTOMER_LOG = T.StructType(CUSTOMER_FIELDS + CHANGE_FIELDS)
 PRODUCT_LOG = T.StructType(PRODUCT_FIELDS + CHANGE_FIELDS)

@@ -49,10 +49,20 @@ class KeyedTable:
     cluster sizes to its data, so each bucket is one task's share.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], buckets: int | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        key: Sequence[str],
+        buckets: int | None = None,
+        bucket_by: Sequence[str] | None = None,
+    ):
         self.spark = spark
         self.path = path.rstrip("/")
         self.key = list(key)
+        # Bucketing on a prefix of the key (such as the entity id of an
+        # (id, offset) history) lets reads for a set of entities skip buckets.
+        self.bucket_by = list(bucket_by) if bucket_by else list(key)
         self._requested_buckets = buckets
         self._stored_buckets: int | None = None
         self._state: dict[int, tuple[dict[int, int], str | None] | None] | None = None
@@ -121,8 +131,9 @@ class KeyedTable:
             f"{self.path}/data/v={v}/{BUCKET}={b}" for b, v in sorted(mapping.items()) if only is None or b in only
         ]
 
-    def _bucket_of(self) -> Column:
-        return F.pmod(F.xxhash64(*[F.col(k) for k in self.key]), F.lit(self.buckets)).cast("int")
+    def _bucket_of(self, columns: Sequence[str] | None = None) -> Column:
+        cols = columns or self.bucket_by
+        return F.pmod(F.xxhash64(*[F.col(c) for c in cols]), F.lit(self.buckets)).cast("int")
 
     # -- reads ------------------------------------------------------------
     def read_all(self, before: int | None = None) -> DataFrame:
@@ -137,6 +148,24 @@ class KeyedTable:
             return self.spark.createDataFrame([], st)
         return self.spark.read.schema(st).parquet(*paths)
 
+    def read_for(self, keys: DataFrame) -> DataFrame:
+        """Current rows of the buckets that hold the given bucket-key values.
+
+        ``keys`` has the ``bucket_by`` columns; only their buckets are read
+        (the set of bucket numbers, at most the bucket count, is the only thing
+        brought to the driver).
+        """
+        _, mapping, schema = self._load()
+        if schema is None:
+            raise FileNotFoundError(f"keyed table {self.path} has no committed version")
+        st = T.StructType.fromJson(json.loads(schema))
+        wanted = {r[0] for r in keys.select(self._bucket_of().alias("b")).distinct().collect()}
+        paths = self._bucket_paths(mapping, wanted)
+        df = self.spark.read.schema(st).parquet(*paths) if paths else self.spark.createDataFrame([], st)
+        if TOMBSTONE in df.columns:
+            df = df.filter(~F.col(TOMBSTONE))
+        return df.drop(TOMBSTONE)
+
     def read(self, before: int | None = None) -> DataFrame:
         """Current rows, without tombstones and bookkeeping columns."""
         df = self.read_all(before)

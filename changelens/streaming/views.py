@@ -66,11 +66,12 @@ def enriched_orders_query(
     """Keep the enriched orders view current from the order and customer streams.
 
     Each batch first adds its customer events to a keyed customer history
-    (key: id and offset, so redelivery is a no-op), then enriches the batch's
-    last non-delete event per order with the as-of customer state from that
-    history, and upserts the documents newest-wins by order event position.
+    (key: id and offset, so redelivery is a no-op; bucketed by id), then
+    enriches the batch's last non-delete event per order with the as-of
+    customer state, reading only the history buckets of the batch's
+    customers, and upserts the documents newest-wins by order event position.
     """
-    history = KeyedTable(spark, f"{folder}/customer_history", ["id", "__seq"])
+    history = KeyedTable(spark, f"{folder}/customer_history", ["id", "__seq"], bucket_by=["id"])
     view = KeyedTable(spark, f"{folder}/view", ["order_id"])
     stream = tagged_union({"o": orders, "c": customers})
 
@@ -80,7 +81,8 @@ def enriched_orders_query(
         history.merge(_side(batch, "c", _CUSTOMER_HISTORY), batch_id)
         order_rows = _side(batch, "o", [f.name for f in schemas.ORDER_LOG.fields])
         last = last_per_key(order_rows.filter(not_delete("__op")), ["id"])
-        looked = _with_customer(last, history.read(), bucket_ms=3_600_000, dedupe=False)
+        customers_seen = history.read_for(last.select(F.col("customer_id").alias("id")).filter(F.col("id").isNotNull()))
+        looked = _with_customer(last, customers_seen, bucket_ms=3_600_000, dedupe=False)
         docs = looked.select(*_document_columns(looked), *ORDER)
         view.merge(docs, batch_id, order=ORDER, keep="newest")
 
@@ -128,9 +130,10 @@ def booked_category_query(
 
     An order books at its first qualifying event seen; a keyed bookings table
     makes later events of the order (and redeliveries) no-ops. Product events
-    are kept in a keyed history, read whole by each batch's as-of lookup.
+    are kept in a keyed history bucketed by product id; each batch reads only
+    the buckets of the products it books.
     """
-    history = KeyedTable(spark, f"{folder}/product_history", ["id", "__seq"])
+    history = KeyedTable(spark, f"{folder}/product_history", ["id", "__seq"], bucket_by=["id"])
     bookings = KeyedTable(spark, f"{folder}/bookings", ["id"])
     stream = tagged_union({"o": orders, "p": products})
 
@@ -144,7 +147,7 @@ def booked_category_query(
             cand = cand.join(bookings.read(before=batch_id).select("id"), "id", "left_anti")
         looked = asof_lookup(
             cand,
-            history.read(),
+            history.read_for(cand.select(F.col("product_id").alias("id")).filter(F.col("id").isNotNull())),
             fact_key="product_id",
             fact_time_ms="__source_ts_ms",
             dim_columns=["category", "__op"],

@@ -114,3 +114,19 @@ def test_bucket_count_is_kept_by_the_table(spark, scratch_dir):
     reopened.merge(spark.createDataFrame([(1, 100)], "k bigint, v bigint"), 1)
     rows = dict(tuple(r) for r in reopened.read().collect())
     assert len(rows) == 20 and rows[1] == 100
+
+
+def test_read_for_reads_the_buckets_of_given_keys(spark, scratch_dir):
+    t = KeyedTable(spark, f"{scratch_dir}/h", ["id", "seq"], buckets=8, bucket_by=["id"])
+    t.merge(spark.createDataFrame([(i % 10, i) for i in range(100)], "id bigint, seq bigint"), 0)
+    got = t.read_for(spark.createDataFrame([(3,)], "id bigint")).collect()
+    assert {r.seq for r in got if r.id == 3} == {i for i in range(100) if i % 10 == 3}
+    assert len({r.id for r in got}) < 10
+
+
+def test_align_logs_reads_versions_as_one_table(spark):
+    from changelens.operators.changelog import align_logs
+    old = spark.createDataFrame([(1, "a")], "id bigint, status string")
+    new = spark.createDataFrame([(2, "b", "SPRING")], "id bigint, status string, coupon_code string")
+    rows = sorted(tuple(r) for r in align_logs(old, new).collect())
+    assert rows == [(1, "a", None), (2, "b", "SPRING")]
