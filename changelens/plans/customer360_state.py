@@ -9,6 +9,9 @@ State lives in three keyed tables under one folder:
 * ``customers``: each customer's last event (deletes kept as rows, because the
   view uses the last known image).
 
+Each increment reads only the buckets of the orders and customers it
+touches, so its cost follows the increment, not the size of the state.
+
 An increment (a batch of order and customer events) rewrites only the
 customers it touches. New bookings fold into the stored totals with an
 associative merge; a customer whose booking was replaced by an earlier event
@@ -101,7 +104,7 @@ class Customer360State:
             first_per_key(orders.filter(is_booking_event()), ["id"]).select(*BOOKING_COLUMNS), "candidates", b
         )
         if self.bookings.exists(before=b):
-            stored = self.bookings.read(before=b).select(*BOOKING_COLUMNS)
+            stored = self.bookings.read_for(cand.select("id"), before=b).select(*BOOKING_COLUMNS)
             j = cand.alias("c").join(stored.alias("s"), F.col("c.id") == F.col("s.id"), "left")
             is_new = F.col("s.__seq").isNull()
             older = F.struct(F.col("c.__source_ts_ms"), F.col("c.__seq")) < F.struct(
@@ -127,19 +130,23 @@ class Customer360State:
         else:
             new = cand
             recompute = self._stage(cand.select("customer_id").limit(0), "recompute", b)
-        old_totals = self.totals.read(before=b) if self.totals.exists(before=b) else None
+        had_totals = self.totals.exists(before=b)
 
         self.bookings.merge(cand, b, order=list(EVENT_ORDER), keep="oldest")
         cust_events = self._stage(last_per_key(customers, ["id"]).select(*CUSTOMER_STATE_COLUMNS), "customers", b)
         self.customers.merge(cust_events, b, order=list(EVENT_ORDER), keep="newest")
 
         delta = self._stage(_totals(new).join(recompute, "customer_id", "left_anti"), "delta", b)
-        if old_totals is not None:
-            folded = _combine(old_totals.join(delta.select("customer_id"), "customer_id", "left_semi"), delta)
+        if had_totals:
+            old = self.totals.read_for(delta.select("customer_id"), before=b)
+            folded = _combine(old.join(delta.select("customer_id"), "customer_id", "left_semi"), delta)
         else:
             folded = delta
-        redone = _totals(self.bookings.read().join(recompute, "customer_id", "left_semi"))
-        self.totals.merge(folded.unionByName(redone), b, replace_keys=recompute)
+        if recompute.take(1):
+            # a booking was replaced by an earlier event of its order: rebuild
+            # those customers from their bookings (rare; scans the bookings)
+            folded = folded.unionByName(_totals(self.bookings.read().join(recompute, "customer_id", "left_semi")))
+        self.totals.merge(folded, b, replace_keys=recompute)
 
         touched = self._stage(
             delta.select("customer_id")
@@ -150,8 +157,9 @@ class Customer360State:
             "touched",
             b,
         )
-        totals_now = self.totals.read().join(touched, "customer_id", "left_semi")
-        custs_now = self.customers.read().join(touched.withColumnRenamed("customer_id", "id"), "id", "left_semi")
+        touched_ids = touched.withColumnRenamed("customer_id", "id")
+        totals_now = self.totals.read_for(touched).join(touched, "customer_id", "left_semi")
+        custs_now = self.customers.read_for(touched_ids).join(touched_ids, "id", "left_semi")
         rows = attach_customers(totals_now, custs_now, computed_at).select(*C360_COLUMNS)
         self.view.merge(rows, b, replace_keys=touched)
         return True

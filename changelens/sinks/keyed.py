@@ -148,14 +148,15 @@ class KeyedTable:
             return self.spark.createDataFrame([], st)
         return self.spark.read.schema(st).parquet(*paths)
 
-    def read_for(self, keys: DataFrame) -> DataFrame:
-        """Current rows of the buckets that hold the given bucket-key values.
+    def read_for(self, keys: DataFrame, before: int | None = None) -> DataFrame:
+        """Current rows of the buckets that hold the given bucket-key values
+        (as of the latest batch before ``before``, when given).
 
         ``keys`` has the ``bucket_by`` columns; only their buckets are read
         (the set of bucket numbers, at most the bucket count, is the only thing
         brought to the driver).
         """
-        _, mapping, schema = self._load()
+        _, mapping, schema = self._load(before)
         if schema is None:
             raise FileNotFoundError(f"keyed table {self.path} has no committed version")
         st = T.StructType.fromJson(json.loads(schema))
