@@ -144,7 +144,8 @@ def booked_category_query(
         order_rows = _side(batch, "o", [f.name for f in schemas.ORDER_LOG.fields])
         cand = first_per_key(order_rows.filter(is_booking_event()), ["id"])
         if bookings.exists(before=batch_id):
-            cand = cand.join(bookings.read(before=batch_id).select("id"), "id", "left_anti")
+            seen = bookings.read_for(cand.select("id"), before=batch_id).select("id")
+            cand = cand.join(seen, "id", "left_anti")
         looked = asof_lookup(
             cand,
             history.read_for(cand.select(F.col("product_id").alias("id")).filter(F.col("id").isNotNull())),
