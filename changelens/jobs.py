@@ -411,3 +411,8 @@ def order_status_funnel(spark: SparkSession, base_dir: str) -> DataFrame:
 def revenue_by_tier_daily(spark: SparkSession, base_dir: str) -> DataFrame:
     orders, customers = _logs(spark, base_dir, "order_log", "customer_log")
     return fulfilment.revenue_by_tier_daily(orders, customers)
+
+
+def product_stock_daily(spark: SparkSession, base_dir: str) -> DataFrame:
+    (products,) = _logs(spark, base_dir, "product_log")
+    return fulfilment.product_stock_daily(products)

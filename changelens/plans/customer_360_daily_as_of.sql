@@ -17,7 +17,7 @@ totals AS (
   GROUP BY days.d, b.customer_id
 ),
 cust AS (
-  SELECT days.d, c.id, arg_max(c.tier, (c.__source_ts_ms, c.__seq)) AS tier
+  SELECT days.d, c.id, first(c.tier ORDER BY c.__source_ts_ms DESC, c.__seq DESC) AS tier
   FROM days JOIN customer_log c ON c.__source_ts_ms < epoch_ms(CAST(days.d AS TIMESTAMP) + INTERVAL 1 DAY)
   GROUP BY days.d, c.id
 )

@@ -1,11 +1,18 @@
-"""Fulfilment and customer-tier reports over bookings."""
+"""Fulfilment, customer-tier and stock reports over the change logs."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from changelens.functions.columns import is_booking_event, not_delete, ord_struct, utc_date_of_ms, utc_date_of_ts
+from changelens.functions.columns import (
+    EVENT_ORDER,
+    is_booking_event,
+    not_delete,
+    ord_struct,
+    utc_date_of_ms,
+    utc_date_of_ts,
+)
 from changelens.operators.asof import DEFAULT_BUCKET_MS, asof_lookup
 from changelens.operators.changelog import booked_orders
 
@@ -54,3 +61,28 @@ def revenue_by_tier_daily(
         .groupBy(utc_date_of_ts("created_at").alias("order_date"), tier.alias("tier"))
         .agg(F.count(F.lit(1)).alias("order_count"), F.sum("total_amount").cast("double").alias("total_revenue"))
     )
+
+
+def product_stock_daily(product_log: DataFrame) -> DataFrame:
+    """Each product's logged stock at the end of every UTC day, from the day of
+    its first event to the last day of the log; days on which the product's
+    latest event is a delete give no row.
+
+    Events are first reduced to the last one per (product, day), a partial
+    aggregation, and a window per product runs over at most one row per day,
+    so a product with very many events does not load one task.
+    """
+    last_day = product_log.agg(utc_date_of_ms(F.max("__source_ts_ms"))).first()[0]
+    if last_day is None:
+        return product_log.sparkSession.createDataFrame([], "day date, product_id bigint, stock int")
+    position = F.struct(*[F.col(c) for c in EVENT_ORDER])
+    per_day = product_log.groupBy(F.col("id").alias("product_id"), utc_date_of_ms("__source_ts_ms").alias("day")).agg(
+        F.max_by(F.struct(F.col("stock"), F.col("__op")), position).alias("__last")
+    )
+    starts = per_day.groupBy("product_id").agg(F.min("day").alias("__from"))
+    dense = starts.select("product_id", F.explode(F.sequence(F.col("__from"), F.lit(last_day))).alias("day"))
+    upto = Window.partitionBy("product_id").orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    filled = dense.join(per_day, ["product_id", "day"], "left").withColumn(
+        "__state", F.last("__last", ignorenulls=True).over(upto)
+    )
+    return filled.filter(not_delete("__state.__op")).select("day", "product_id", F.col("__state.stock").alias("stock"))

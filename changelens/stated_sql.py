@@ -45,6 +45,7 @@ _FILES = {
     "customer_360_daily_as_of": "plans/customer_360_daily_as_of.sql",
     "order_status_funnel": "plans/order_status_funnel.sql",
     "revenue_by_tier_daily": "plans/revenue_by_tier_daily.sql",
+    "product_stock_daily": "plans/product_stock_daily.sql",
     "initial_snapshot_events": "sources/initial_snapshot_events.sql",
     "customers_from_dump_and_log": "sources/customers_from_dump_and_log.sql",
     "topic_compaction": "sources/topic_compaction.sql",

@@ -18,7 +18,7 @@ BATCH_JOBS = [
     "order_fulfilment_times", "stockout_periods", "price_order_requests", "sample_orders_per_status",
     "advance_order_status", "apply_stock_moves", "initial_snapshot_events", "snapshot_diff_capture",
     "envelope_unwrap", "order_schema_union", "topic_compaction", "capture_lag_percentiles", "change_log_encode",
-    "customer_360_daily_as_of", "order_status_funnel", "revenue_by_tier_daily", "view_row_counts",
+    "customer_360_daily_as_of", "order_status_funnel", "revenue_by_tier_daily", "product_stock_daily", "view_row_counts",
 ]
 BOUNDED_SINGLE_PARTITION = {"top_products_by_revenue", "top_customers_by_spend", "late_order_events", "snapshot_diff_capture"}
 FORBIDDEN = ["BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "CartesianProduct", "BroadcastNestedLoopJoin"]
