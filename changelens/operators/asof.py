@@ -49,6 +49,7 @@ def asof_lookup(
     dim_seq: str = "__seq",
     bucket_ms: int = DEFAULT_BUCKET_MS,
     fact_dedupe: str | None = None,
+    probe_source: DataFrame | None = None,
 ) -> DataFrame:
     """Attach to each fact row a struct ``out`` with the as-of dimension event.
 
@@ -59,6 +60,11 @@ def asof_lookup(
     ``fact_dedupe`` names a column identifying copies of one fact (such as a
     delivery offset); copies are dropped inside the same window, without a
     shuffle of their own.
+
+    ``probe_source`` optionally gives a cheaper frame with the same key and
+    time columns whose (key, bucket) pairs cover those of the facts (for
+    example all events, when the facts are the last event per entity); the
+    carry-in is then computed from it and the facts' own plan runs once.
     """
     fk = F.col(fact_key) if isinstance(fact_key, str) else fact_key
     ft = F.col(fact_time_ms) if isinstance(fact_time_ms, str) else fact_time_ms
@@ -92,7 +98,10 @@ def asof_lookup(
     # Dimension events are first reduced to the last one per (key, bucket), a
     # partial aggregation, so this window holds at most one dimension row and
     # one probe per bucket of a key, however many events the key has.
-    probes = fact_rows.filter(F.col("__k").isNotNull()).select("__k", "__b").distinct()
+    probe_rows = fact_rows if probe_source is None else probe_source.select(
+        fk.cast("long").alias("__k"), F.floor(ft / bucket).alias("__b")
+    )
+    probes = probe_rows.filter(F.col("__k").isNotNull()).select("__k", "__b").distinct()
     bucket_last = dim_rows.groupBy("__k", "__b").agg(F.max_by("__v", F.struct("__t", "__s")).alias("__v"))
     carry_scan = probes.select("__k", "__b", F.lit(_CARRY).alias("__kind"), F.lit(None).cast(value_type).alias("__v"))
     carry_scan = carry_scan.unionByName(bucket_last.select("__k", "__b", F.lit(_DIM).alias("__kind"), "__v"))

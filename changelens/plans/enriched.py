@@ -35,7 +35,13 @@ ENRICHED_COLUMNS = [
 ]
 
 
-def _with_customer(order_events: DataFrame, customer_log: DataFrame, bucket_ms: int, dedupe: bool) -> DataFrame:
+def _with_customer(
+    order_events: DataFrame,
+    customer_log: DataFrame,
+    bucket_ms: int,
+    dedupe: bool,
+    probe_source: DataFrame | None = None,
+) -> DataFrame:
     return asof_lookup(
         order_events,
         customer_log,
@@ -46,6 +52,7 @@ def _with_customer(order_events: DataFrame, customer_log: DataFrame, bucket_ms:
         out="cust",
         bucket_ms=bucket_ms,
         fact_dedupe="__seq" if dedupe else None,
+        probe_source=probe_source,
     )
 
 
@@ -75,8 +82,9 @@ def _document_columns(df: DataFrame) -> list:
 
 def enriched_orders(order_log: DataFrame, customer_log: DataFrame, bucket_ms: int = DEFAULT_BUCKET_MS) -> DataFrame:
     """One document per order, from its last non-delete event."""
-    last_events = last_per_key(order_log.filter(not_delete("__op")), ["id"])
-    looked = _with_customer(last_events, customer_log, bucket_ms, dedupe=False)
+    live = order_log.filter(not_delete("__op"))
+    # every non-delete event covers the (customer, bucket) pairs of the last ones
+    looked = _with_customer(last_per_key(live, ["id"]), customer_log, bucket_ms, dedupe=False, probe_source=live)
     return looked.select(*_document_columns(looked))
 
 

@@ -41,6 +41,8 @@ def booked_with_category(
         dim_columns=["category", "__op"],
         out="prod",
         bucket_ms=bucket_ms,
+        # every qualifying event covers the (product, bucket) pairs of the bookings
+        probe_source=order_log.filter(is_booking_event()),
     )
     known = F.col("prod").isNotNull() & not_delete("prod.__op")
     category = F.when(known, F.coalesce(F.col("prod.category"), F.lit(UNKNOWN))).otherwise(F.lit(UNKNOWN))
