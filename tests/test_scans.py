@@ -26,3 +26,17 @@ def test_neighbours_match_brute_force(spark):
                 nxt = seq_rows[i + 1][1] if i + 1 < len(seq_rows) else None
                 later = [x[1] for x in seq_rows[i + 1:] if x[3] is not None and x[3] > 0]
                 assert got[r[2]] == (prev, nxt, min(later) if later else None), (bucket, r)
+
+
+def test_late_events_do_not_depend_on_block_size(spark):
+    from changelens import jobs
+    from changelens.operators.monitoring import late_order_events
+    from changelens.sources.tables import read_table
+    from tests.conftest import data_dir
+
+    log = read_table(spark, data_dir("odd"), "order_log")
+    whole = sorted(map(tuple, late_order_events(log).collect()))
+    assert whole
+    for block in (7, 64, 1000):
+        assert sorted(map(tuple, late_order_events(log, min_block=block, max_blocks=10**6).collect())) == whole
+    assert sorted(map(tuple, jobs.late_order_events(spark, data_dir("odd")).collect())) == whole
