@@ -49,39 +49,47 @@ def _current(spark: SparkSession, base_dir: str, log_name: str, columns: list[st
         _run_id(),
         order=["__source_ts_ms", "__seq"],
         delete=F.coalesce(F.col("__op") == "d", F.lit(False)),
+        drop=["__op"],
         whole=True,
     )
     return table.read().select(*columns)
 
 
 def current_orders(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The orders table as its change log leaves it, merged into a keyed table with deletes kept as tombstones."""
     return _current(spark, base_dir, "order_log", schemas.ORDER_COLUMNS, "current_orders")
 
 
 def current_customers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The customers table as its change log leaves it, merged into a keyed table with deletes kept as tombstones."""
     return _current(spark, base_dir, "customer_log", schemas.CUSTOMER_COLUMNS, "current_customers")
 
 
 def current_products(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The products table as its change log leaves it, merged into a keyed table with deletes kept as tombstones."""
     return _current(spark, base_dir, "product_log", schemas.PRODUCT_COLUMNS, "current_products")
 
 
 def booked_orders(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each order's booking: its first event that is neither a delete nor cancelled."""
     (orders,) = _logs(spark, base_dir, "order_log")
     return changelog.booked_orders_view(orders)
 
 
 def customer_versions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Validity intervals of customer attributes, one per non-delete event."""
     (log,) = _logs(spark, base_dir, "customer_log")
     return changelog.validity_intervals(log, ["email", "first_name", "last_name", "city", "country", "tier"])
 
 
 def product_versions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Validity intervals of product attributes, one per non-delete event."""
     (log,) = _logs(spark, base_dir, "product_log")
     return changelog.validity_intervals(log, ["sku", "name", "category", "price", "stock"])
 
 
 def change_log_dedupe(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The order log with redelivered copies removed, written out and read back."""
     (log,) = _logs(spark, base_dir, "order_log")
     out = f"{workspace.job_dir(spark, 'change_log_dedupe', base_dir)}/run={_run_id()}"
     changelog.distinct_events(log).write.mode("overwrite").parquet(out)
@@ -92,20 +100,24 @@ def change_log_dedupe(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def enriched_orders_view(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Enriched orders computed from the logs, without the keyed upsert."""
     orders, customers = _logs(spark, base_dir, "order_log", "customer_log")
     return enriched.enriched_orders(orders, customers)
 
 
 def enriched_orders(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each order with its customer's attributes as of its last non-delete event, upserted by order id."""
     return upsert_view(spark, enriched_orders_view(spark, base_dir), "enriched_orders", base_dir, ["order_id"])
 
 
 def enriched_order_events(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every enriched order document as emitted, one per non-delete order event."""
     orders, customers = _logs(spark, base_dir, "order_log", "customer_log")
     return enriched.enriched_order_events(orders, customers)
 
 
 def orders_by_tier(spark: SparkSession, base_dir: str, tier: str = "GOLD") -> DataFrame:
+    """Enriched orders whose customer tier is exactly the given tier (GOLD by default)."""
     return enriched.orders_by_tier(enriched_orders_view(spark, base_dir), tier)
 
 
@@ -115,10 +127,12 @@ def orders_in_time_range(
     start: datetime = datetime(2024, 3, 5, tzinfo=timezone.utc),
     end: datetime = datetime(2024, 3, 6, tzinfo=timezone.utc),
 ) -> DataFrame:
+    """Enriched orders with event_time in a half-open range (2024-03-05 to 2024-03-06 UTC by default)."""
     return enriched.orders_in_time_range(enriched_orders_view(spark, base_dir), start, end)
 
 
 def order_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Enriched orders rendered as keyed JSON documents for bulk indexing, written and read back."""
     docs = documents.order_documents(enriched_orders_view(spark, base_dir))
     return documents.write_documents(spark, docs, workspace.job_dir(spark, "order_documents", base_dir))
 
@@ -127,35 +141,42 @@ def order_documents(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def revenue_by_window_booked_view(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Booked revenue per 5-minute window and category, without the keyed upsert."""
     orders, products = _logs(spark, base_dir, "order_log", "product_log")
     return revenue.revenue_by_window_booked(orders, products)
 
 
 def revenue_by_window_booked(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Booked order count, revenue and average per 5-minute window and category, upserted by (window_start, category)."""
     view = revenue_by_window_booked_view(spark, base_dir)
     return upsert_view(spark, view, "revenue_by_window_booked", base_dir, ["window_start", "category"])
 
 
 def revenue_by_window_literal(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Windowed revenue as the streaming SQL counts it: every delivered row joined to every product version."""
     orders, products = _logs(spark, base_dir, "order_log", "product_log")
     return revenue.revenue_by_window_literal(orders, products)
 
 
 def revenue_by_category(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Booked revenue and orders per category across all windows."""
     return revenue.revenue_by_category(revenue_by_window_booked_view(spark, base_dir))
 
 
 def revenue_by_channel_window(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Booked orders and revenue per 5-minute window and sales channel."""
     (orders,) = _logs(spark, base_dir, "order_log")
     return revenue.revenue_by_channel_window(orders)
 
 
 def top_products_by_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten products with the highest booked revenue."""
     (orders,) = _logs(spark, base_dir, "order_log")
     return revenue.top_products_by_revenue(orders)
 
 
 def cancellation_rate_by_category(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Share of booked orders later cancelled, per category at booking time."""
     orders, products = _logs(spark, base_dir, "order_log", "product_log")
     return revenue.cancellation_rate_by_category(orders, products)
 
@@ -164,40 +185,48 @@ def cancellation_rate_by_category(spark: SparkSession, base_dir: str) -> DataFra
 
 
 def customer_360_booked_view(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Customer 360 computed from the logs, without the keyed upsert."""
     orders, customers = _logs(spark, base_dir, "order_log", "customer_log")
     return customer360.customer_360_booked(orders, customers)
 
 
 def customer_360_booked(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Lifetime spend, count, average, last order time and channel per customer from bookings, upserted by customer id."""
     view = customer_360_booked_view(spark, base_dir)
     return upsert_view(spark, view, "customer_360_booked", base_dir, ["customer_id"])
 
 
 def customer_360_literal(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Customer 360 as the streaming SQL counts it: every passing row joined to every customer version, per attribute group."""
     orders, customers = _logs(spark, base_dir, "order_log", "customer_log")
     return customer360.customer_360_literal(orders, customers)
 
 
 def customer_360_literal_collapsed(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The literal customer 360 rows a sink keyed by customer would finally hold."""
     orders, customers = _logs(spark, base_dir, "order_log", "customer_log")
     return customer360.customer_360_literal_collapsed(orders, customers)
 
 
 def top_customers_by_spend(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten customers with the highest lifetime spend."""
     return customer360.top_customers_by_spend(customer_360_booked_view(spark, base_dir))
 
 
 def customer_running_totals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Running customer totals after each booking, in event order."""
     (orders,) = _logs(spark, base_dir, "order_log")
     return customer360.customer_running_totals(orders)
 
 
 def customer_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Customer 360 rendered as keyed JSON documents for bulk indexing, written and read back."""
     docs = documents.customer_documents(customer_360_booked_view(spark, base_dir))
     return documents.write_documents(spark, docs, workspace.job_dir(spark, "customer_documents", base_dir))
 
 
 def view_row_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Row counts of the three served views, the operational health check."""
     return monitoring.view_row_counts(
         {
             "enriched-orders": enriched_orders_view(spark, base_dir),
@@ -217,15 +246,18 @@ def _three_logs(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:
 
 
 def change_rate_by_minute(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distinct change events per source log, UTC minute and op, to monitor capture traffic."""
     return monitoring.change_rate_by_minute(_three_logs(spark, base_dir))
 
 
 def conform_orders(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Order events with the table's column defaults applied and the total recomputed."""
     (orders,) = _logs(spark, base_dir, "order_log")
     return audits.conform_orders(orders)
 
 
 def constraint_violations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Broken NOT NULL, enumeration and length rules per change event."""
     return audits.constraint_violations(_three_logs(spark, base_dir))
 
 
@@ -239,35 +271,42 @@ def _current_views(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataF
 
 
 def orphan_orders(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Current orders whose customer or product is not current."""
     return audits.orphan_orders(*_current_views(spark, base_dir))
 
 
 def duplicate_keys(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Business-key values (email, SKU, order reference) held by more than one current id."""
     o, c, p = _current_views(spark, base_dir)
     return audits.duplicate_keys({"customers": (c, "email"), "products": (p, "sku"), "orders": (o, "order_ref")})
 
 
 def late_order_events(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Order events a 5-second watermark would drop from 5-minute windows, replayed in arrival order."""
     (orders,) = _logs(spark, base_dir, "order_log")
     return monitoring.late_order_events(orders)
 
 
 def approx_distinct_buyers_by_day(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Bookings per UTC day with a HyperLogLog estimate of distinct buyers."""
     (orders,) = _logs(spark, base_dir, "order_log")
     return monitoring.approx_distinct_buyers_by_day(orders)
 
 
 def customer_tier_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every change of a customer's tier with old and new tier."""
     (log,) = _logs(spark, base_dir, "customer_log")
     return history.customer_tier_changes(log)
 
 
 def order_fulfilment_times(spark: SparkSession, base_dir: str) -> DataFrame:
+    """When each order first reached each status."""
     (log,) = _logs(spark, base_dir, "order_log")
     return history.order_fulfilment_times(log)
 
 
 def stockout_periods(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Intervals during which a product's logged stock stood at zero."""
     (log,) = _logs(spark, base_dir, "product_log")
     return history.stockout_periods(log)
 
@@ -276,22 +315,26 @@ def stockout_periods(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def price_order_requests(spark: SparkSession, base_dir: str) -> DataFrame:
+    """New-order requests priced at the product's price as of the request."""
     requests, products = _logs(spark, base_dir, "order_requests", "product_log")
     return ledger.price_order_requests(requests, products)
 
 
 def sample_orders_per_status(spark: SparkSession, base_dir: str, seed: int = 42) -> DataFrame:
+    """One current order per status, chosen repeatably from a seed."""
     (orders,) = _logs(spark, base_dir, "order_log")
     current = changelog.current_table(orders, schemas.ORDER_COLUMNS)
     return ledger.sample_per_group(current, "status", "id", seed)
 
 
 def advance_order_status(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Fulfilment scans applied to current orders, one status step per scan."""
     orders, ticks = _logs(spark, base_dir, "order_log", "status_ticks")
     return ledger.advance_order_status(changelog.current_table(orders, schemas.ORDER_COLUMNS), ticks)
 
 
 def apply_stock_moves(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The stock ledger applied to each product with a floor at zero after every move."""
     products, moves = _logs(spark, base_dir, "product_log", "stock_moves")
     return ledger.apply_stock_moves(products, moves)
 
@@ -300,11 +343,13 @@ def apply_stock_moves(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def initial_snapshot_events(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The earliest customers dump as snapshot-read change events."""
     (d,) = _logs(spark, base_dir, "customer_dumps")
     return dumps.initial_snapshot_events(d)
 
 
 def snapshot_diff_capture(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Create, update and delete events between consecutive customers dumps."""
     (d,) = _logs(spark, base_dir, "customer_dumps")
     return dumps.snapshot_diff(d)
 
@@ -336,6 +381,7 @@ def change_topic_decode(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def dead_letter_records(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Raw records that cannot be decoded, with the reason, written to a dead-letter folder."""
     (records,) = _logs(spark, base_dir, "topic_records")
     folder = f"{workspace.job_dir(spark, 'dead_letter_records', base_dir)}/run={_run_id()}"
     topics.dead_letters(records).write.mode("overwrite").parquet(folder)
@@ -343,26 +389,31 @@ def dead_letter_records(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def envelope_unwrap(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Envelope records flattened to image, op, table and source time."""
     (records,) = _logs(spark, base_dir, "topic_records")
     return topics.unwrap_envelopes(records)
 
 
 def order_schema_union(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Order records across schema versions, with a field added later."""
     (records,) = _logs(spark, base_dir, "topic_records")
     return topics.order_records_all_versions(records)
 
 
 def topic_compaction(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The compacted state of each topic: latest value per key, tombstones removing keys."""
     (records,) = _logs(spark, base_dir, "topic_records")
     return topics.compact_topics(records)
 
 
 def capture_lag_percentiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approximate percentiles of broker-minus-commit lag per topic."""
     (records,) = _logs(spark, base_dir, "topic_records")
     return monitoring.capture_lag_percentiles(topics.decode_change_records(records, keep=("ts",)))
 
 
 def topic_route(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Allow-listed events with their per-table topic, written partitioned by topic."""
     logs = _logs(spark, base_dir, "order_log", "customer_log", "product_log")
     routed = topics.route_events(logs, ["orders", "customers", "products"])
     folder = f"{workspace.job_dir(spark, 'topic_route', base_dir)}/run={_run_id()}"
@@ -371,6 +422,7 @@ def topic_route(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def change_log_encode(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The order log encoded as schemaless JSON key and value records."""
     (orders,) = _logs(spark, base_dir, "order_log")
     return topics.encode_change_log(orders)
 
@@ -379,6 +431,7 @@ def change_log_encode(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def customer_360_daily_as_of(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Customer 360 as it stood at the end of each UTC day."""
     orders, customers = _logs(spark, base_dir, "order_log", "customer_log")
     return customer360_state.customer_360_daily_as_of(orders, customers)
 
@@ -404,15 +457,18 @@ def customer_360_incremental(
 
 
 def order_status_funnel(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Booked orders per booking day and how many reached each later status."""
     (orders,) = _logs(spark, base_dir, "order_log")
     return fulfilment.order_status_funnel(orders)
 
 
 def revenue_by_tier_daily(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Booked orders and revenue per day by the customer's tier at booking."""
     orders, customers = _logs(spark, base_dir, "order_log", "customer_log")
     return fulfilment.revenue_by_tier_daily(orders, customers)
 
 
 def product_stock_daily(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each product's logged stock at the end of every UTC day while it exists."""
     (products,) = _logs(spark, base_dir, "product_log")
     return fulfilment.product_stock_daily(products)

@@ -20,12 +20,14 @@ def _log_stream(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 
 
 def current_orders_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Keep the current orders table from the order log read as a stream: upserts, deletes, replays skipped."""
     folder = workspace.job_dir(spark, "current_orders_stream", base_dir)
     await_done(views.current_table_query(spark, _log_stream(spark, base_dir, "order_log"), folder, schemas.ORDER_COLUMNS))
     return views.read_current_table(spark, folder, schemas.ORDER_COLUMNS)
 
 
 def enriched_orders_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Keep the enriched orders view from the order and customer logs read as streams."""
     folder = workspace.job_dir(spark, "enriched_orders_stream", base_dir)
     orders = _log_stream(spark, base_dir, "order_log")
     customers = _log_stream(spark, base_dir, "customer_log")
@@ -34,6 +36,7 @@ def enriched_orders_stream(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def customer_360_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Keep customer 360 from the order and customer logs read as streams, rewriting touched customers."""
     folder = workspace.job_dir(spark, "customer_360_stream", base_dir)
     orders = _log_stream(spark, base_dir, "order_log")
     customers = _log_stream(spark, base_dir, "customer_log")
@@ -42,6 +45,7 @@ def customer_360_stream(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def revenue_by_window_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Windowed category revenue from the order and product logs as streams, each window emitted when a 5-second watermark closes it."""
     folder = workspace.job_dir(spark, "revenue_by_window_stream", base_dir)
     orders = _log_stream(spark, base_dir, "order_log")
     products = _log_stream(spark, base_dir, "product_log")
@@ -53,6 +57,7 @@ def revenue_by_window_stream(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def change_topic_landing_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Land raw topic records as a typed change log partitioned by table and day, and rejects in a dead-letter folder, exactly once."""
     folder = workspace.job_dir(spark, "change_topic_landing_stream", base_dir)
     records = _log_stream(spark, base_dir, "topic_records")
     for q in views.landing_queries(spark, records, folder):
