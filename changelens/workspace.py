@@ -1,8 +1,10 @@
 """Where jobs keep their durable outputs: keyed views, stream checkpoints, state.
 
-On a cluster this is the shared folder named by ``spark.checkpoint.dir``.
-Only when the session names none (a local run) is a fresh private folder
-created and registered as the session's checkpoint directory.
+On a cluster this is the shared folder named by ``spark.checkpoint.dir`` (or
+the context's checkpoint directory). Only a local session that names none
+gets a fresh private folder, registered as its checkpoint directory; a
+cluster session without one is an error, because executors would otherwise
+write to their own local disks.
 """
 
 from __future__ import annotations
@@ -23,6 +25,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not sc.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
     key = id(sc)
     if key not in _LOCAL_ROOTS:
         _LOCAL_ROOTS[key] = tempfile.mkdtemp(prefix="changelens-")
