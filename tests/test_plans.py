@@ -3,6 +3,9 @@ nested-loop joins, and single-partition exchanges only where the rows are
 bounded: partial results of a global aggregate (one row per partition), a
 top-k of k rows, one row per offset block, one row per dump date."""
 
+import contextlib
+import io
+
 import pytest
 
 from changelens import jobs
@@ -25,7 +28,10 @@ FORBIDDEN = ["BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "Car
 
 
 def _plan(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain()
+    return out.getvalue()
 
 
 @pytest.mark.parametrize("name", BATCH_JOBS)
