@@ -39,11 +39,20 @@ def customer_documents(c360: DataFrame) -> DataFrame:
     return to_documents(c360, "customer-360", ["customer_id"], C360_COLUMNS, keep_nulls=True)
 
 
+def bulk_lines(docs: DataFrame) -> DataFrame:
+    """Bulk-index request bodies: an action line naming index and id, then the
+    document, one pair per row (newline-delimited JSON)."""
+    action = F.to_json(F.struct(F.struct(F.col("index_name").alias("_index"), F.col("doc_id").alias("_id")).alias("index")))
+    return docs.select(F.concat(action, F.lit("\n"), F.col("doc")).alias("value"))
+
+
 def write_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Write documents as JSON lines grouped by index, ready for a bulk loader.
+    """Write documents keyed by doc_id as JSON lines grouped by index, and the
+    same documents as bulk-index request bodies; return what was written.
 
-    The folder is replaced by each run; the returned frame reads what was written.
+    Both folders are replaced by each run.
     """
-    docs.write.mode("overwrite").partitionBy("index_name").json(folder)
-    written = spark.read.schema("doc_id string, doc string, index_name string").json(folder)
+    docs.write.mode("overwrite").partitionBy("index_name").json(f"{folder}/documents")
+    written = spark.read.schema("doc_id string, doc string, index_name string").json(f"{folder}/documents")
+    bulk_lines(written).write.mode("overwrite").text(f"{folder}/bulk")
     return written.select("index_name", "doc_id", "doc")

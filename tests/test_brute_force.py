@@ -203,3 +203,12 @@ def test_view_row_counts(spark):
         "revenue-5m": jobs.revenue_by_window_booked_view(spark, folder).count(),
         "customer-360": jobs.customer_360_booked_view(spark, folder).count(),
     }
+
+
+def test_bulk_bodies_pair_actions_with_documents(spark):
+    from changelens.sinks.documents import bulk_lines
+    docs = spark.createDataFrame([("enriched-orders", "7", '{"order_id":7}')], "index_name string, doc_id string, doc string")
+    (line,) = [r.value for r in bulk_lines(docs).collect()]
+    action, doc = line.split("\n")
+    assert json.loads(action) == {"index": {"_index": "enriched-orders", "_id": "7"}}
+    assert json.loads(doc) == {"order_id": 7}
