@@ -1,4 +1,4 @@
-"""Run one job over a table folder and write its result as Parquet.
+"""Run one job over a table folder and write its result as Parquet into a new folder.
 
     python -m changelens <job> <tables_folder> <output_folder> [--master local[8]]
 
@@ -42,7 +42,7 @@ def main() -> None:
     args = parser.parse_args()
     run = getattr(stream_jobs if args.job in STREAMING else jobs, args.job)
     spark = build_session(f"changelens-{args.job}", _input_bytes(args.tables), args.cores, args.master)
-    run(spark, args.tables).write.mode("overwrite").parquet(args.output)
+    run(spark, args.tables).write.parquet(args.output)
     spark.stop()
 
 

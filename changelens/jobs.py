@@ -92,7 +92,7 @@ def change_log_dedupe(spark: SparkSession, base_dir: str) -> DataFrame:
     """The order log with redelivered copies removed, written out and read back."""
     (log,) = _logs(spark, base_dir, "order_log")
     out = f"{workspace.job_dir(spark, 'change_log_dedupe', base_dir)}/run={_run_id()}"
-    changelog.distinct_events(log).write.mode("overwrite").parquet(out)
+    changelog.distinct_events(log).write.parquet(out)
     return spark.read.schema(schemas.ORDER_LOG).parquet(out)
 
 
@@ -134,7 +134,8 @@ def orders_in_time_range(
 def order_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Enriched orders rendered as keyed JSON documents for bulk indexing, written and read back."""
     docs = documents.order_documents(enriched_orders_view(spark, base_dir))
-    return documents.write_documents(spark, docs, workspace.job_dir(spark, "order_documents", base_dir))
+    folder = f"{workspace.job_dir(spark, 'order_documents', base_dir)}/run={_run_id()}"
+    return documents.write_documents(spark, docs, folder)
 
 
 # -- revenue ---------------------------------------------------------------------
@@ -222,7 +223,8 @@ def customer_running_totals(spark: SparkSession, base_dir: str) -> DataFrame:
 def customer_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Customer 360 rendered as keyed JSON documents for bulk indexing, written and read back."""
     docs = documents.customer_documents(customer_360_booked_view(spark, base_dir))
-    return documents.write_documents(spark, docs, workspace.job_dir(spark, "customer_documents", base_dir))
+    folder = f"{workspace.job_dir(spark, 'customer_documents', base_dir)}/run={_run_id()}"
+    return documents.write_documents(spark, docs, folder)
 
 
 def view_row_counts(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -374,8 +376,8 @@ def change_topic_decode(spark: SparkSession, base_dir: str) -> DataFrame:
     rejects in a dead-letter table, then return the typed log."""
     (records,) = _logs(spark, base_dir, "topic_records")
     folder = f"{workspace.job_dir(spark, 'change_topic_decode', base_dir)}/run={_run_id()}"
-    topics.decode_change_records(records).write.mode("overwrite").partitionBy("source_table").parquet(f"{folder}/log")
-    topics.dead_letters(records).write.mode("overwrite").parquet(f"{folder}/dead_letter")
+    topics.decode_change_records(records).write.partitionBy("source_table").parquet(f"{folder}/log")
+    topics.dead_letters(records).write.parquet(f"{folder}/dead_letter")
     landed = spark.read.schema(schemas.DECODED_CHANGE_LOG).parquet(f"{folder}/log")
     return landed.select(*schemas.DECODED_CHANGE_LOG.fieldNames())
 
@@ -384,7 +386,7 @@ def dead_letter_records(spark: SparkSession, base_dir: str) -> DataFrame:
     """Raw records that cannot be decoded, with the reason, written to a dead-letter folder."""
     (records,) = _logs(spark, base_dir, "topic_records")
     folder = f"{workspace.job_dir(spark, 'dead_letter_records', base_dir)}/run={_run_id()}"
-    topics.dead_letters(records).write.mode("overwrite").parquet(folder)
+    topics.dead_letters(records).write.parquet(folder)
     return spark.read.parquet(folder).select("topic", "partition", "offset", "value", "reason")
 
 
@@ -417,7 +419,7 @@ def topic_route(spark: SparkSession, base_dir: str) -> DataFrame:
     logs = _logs(spark, base_dir, "order_log", "customer_log", "product_log")
     routed = topics.route_events(logs, ["orders", "customers", "products"])
     folder = f"{workspace.job_dir(spark, 'topic_route', base_dir)}/run={_run_id()}"
-    routed.write.mode("overwrite").partitionBy("topic").parquet(folder)
+    routed.write.partitionBy("topic").parquet(folder)
     return spark.read.parquet(folder).select("topic", "id", "__op", "__source_ts_ms", "__seq")
 
 

@@ -21,6 +21,8 @@ view itself is a fourth keyed table upserted for the touched customers.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -84,11 +86,11 @@ class Customer360State:
     def _stage(self, df: DataFrame, name: str, batch_id: int) -> DataFrame:
         """Write an intermediate result of this increment once and read it back.
 
-        Later steps reuse it without recomputing its lineage, and a replayed
-        increment rewrites the same folder.
+        Later steps reuse it without recomputing its lineage; every attempt
+        writes its own folder.
         """
-        path = f"{self.folder}/work/{name}/batch={batch_id}"
-        df.write.mode("overwrite").parquet(path)
+        path = f"{self.folder}/work/{name}/batch={batch_id}-{uuid.uuid4().hex[:8]}"
+        df.write.parquet(path)
         return self.spark.read.schema(df.schema).parquet(path)
 
     def apply(self, orders: DataFrame, customers: DataFrame, batch_id: int, computed_at: Column | None = None) -> bool:

@@ -48,11 +48,10 @@ def bulk_lines(docs: DataFrame) -> DataFrame:
 
 def write_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Write documents keyed by doc_id as JSON lines grouped by index, and the
-    same documents as bulk-index request bodies; return what was written.
-
-    Both folders are replaced by each run.
+    same documents as bulk-index request bodies, into a new folder; return
+    what was written.
     """
-    docs.write.mode("overwrite").partitionBy("index_name").json(f"{folder}/documents")
+    docs.write.partitionBy("index_name").json(f"{folder}/documents")
     written = spark.read.schema("doc_id string, doc string, index_name string").json(f"{folder}/documents")
-    bulk_lines(written).write.mode("overwrite").text(f"{folder}/bulk")
+    bulk_lines(written).write.text(f"{folder}/bulk")
     return written.select("index_name", "doc_id", "doc")

@@ -14,13 +14,15 @@ version. A merge
 Merges are idempotent: a committed batch id is skipped, and with an event
 order the newer row by that order wins, so re-applying old events changes
 nothing. Deletes can be kept as tombstones, which stop an older late event
-from bringing a deleted key back. Version folders are never rewritten once
-committed, so frames read from an earlier version stay valid.
+from bringing a deleted key back. Every attempt writes new folders and
+nothing is ever deleted or rewritten, so frames read from an earlier version
+stay valid and a failed attempt leaves only unreferenced folders behind.
 """
 
 from __future__ import annotations
 
 import json
+import uuid
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
@@ -33,10 +35,11 @@ TOMBSTONE = "__tombstone"
 _MANIFEST = T.StructType(
     [
         T.StructField("bucket", T.IntegerType()),
-        T.StructField("version", T.LongType()),
+        T.StructField("version", T.StringType()),
         T.StructField("schema", T.StringType()),
         T.StructField("buckets", T.IntegerType()),
         T.StructField("batch", T.LongType()),
+        T.StructField("attempt", T.StringType()),
     ]
 )
 
@@ -65,7 +68,7 @@ class KeyedTable:
         self.bucket_by = list(bucket_by) if bucket_by else list(key)
         self._requested_buckets = buckets
         self._stored_buckets: int | None = None
-        self._state: dict[int, tuple[dict[int, int], str | None] | None] | None = None
+        self._state: dict[int, tuple[dict[int, str], str | None] | None] | None = None
 
     @property
     def buckets(self) -> int:
@@ -85,12 +88,12 @@ class KeyedTable:
         except AnalysisException:
             return None
 
-    def _versions(self) -> dict[int, tuple[dict[int, int], str | None] | None]:
+    def _versions(self) -> dict[int, tuple[dict[int, str], str | None] | None]:
         """Committed batch ids, each mapped to its manifest once that is loaded.
 
-        Batch ids come from the commit folder names alone (a metadata-only
-        query), and a manifest is read only when a read or merge needs it, so
-        the driver never holds the history of a long-running table.
+        Only the distinct batch ids are brought to the driver (from a scan of
+        the small commit files); a manifest is read only when a read or merge
+        needs it, so the driver never holds the history of a long-running table.
         """
         if self._state is None:
             commits = self._commits()
@@ -98,10 +101,13 @@ class KeyedTable:
             self._state = {b: None for b in ids if b is not None}
         return self._state
 
-    def _manifest(self, batch: int) -> tuple[dict[int, int], str | None]:
+    def _manifest(self, batch: int) -> tuple[dict[int, str], str | None]:
         versions = self._versions()
         if versions.get(batch) is None:
             rows = self._commits().filter(F.col("batch") == F.lit(batch)).collect()
+            # attempts of one batch write the same manifest; read the first complete one
+            first = min(r["attempt"] for r in rows)
+            rows = [r for r in rows if r["attempt"] == first]
             mapping = {r["bucket"]: r["version"] for r in rows if r["bucket"] is not None}
             schema = next((r["schema"] for r in rows if r["schema"]), None)
             stored = next((r["buckets"] for r in rows if r["buckets"]), None)
@@ -110,7 +116,7 @@ class KeyedTable:
             versions[batch] = (mapping, schema)
         return versions[batch]
 
-    def _load(self, before: int | None = None) -> tuple[set[int], dict[int, int], str | None]:
+    def _load(self, before: int | None = None) -> tuple[set[int], dict[int, str], str | None]:
         """Committed batch ids, and the bucket map and schema of the latest
         committed batch (or the latest one before ``before``)."""
         versions = self._versions()
@@ -126,7 +132,7 @@ class KeyedTable:
     def exists(self, before: int | None = None) -> bool:
         return self._load(before)[2] is not None
 
-    def _bucket_paths(self, mapping: dict[int, int], only: set[int] | None = None) -> list[str]:
+    def _bucket_paths(self, mapping: dict[int, str], only: set[int] | None = None) -> list[str]:
         return [
             f"{self.path}/data/v={v}/{BUCKET}={b}" for b, v in sorted(mapping.items()) if only is None or b in only
         ]
@@ -213,8 +219,9 @@ class KeyedTable:
             staged = incoming
             touched = set(range(self.buckets))
         else:
-            stage = f"{self.path}/staging/batch={batch_id}"
-            incoming.repartition(BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(stage)
+            attempt = f"{batch_id}-{uuid.uuid4().hex[:8]}"
+            stage = f"{self.path}/staging/batch={attempt}"
+            incoming.repartition(BUCKET).write.partitionBy(BUCKET).parquet(stage)
             try:
                 staged = self.spark.read.schema(incoming.schema).parquet(stage)
                 touched = {r[0] for r in staged.select(BUCKET).distinct().collect()}
@@ -248,24 +255,29 @@ class KeyedTable:
             )
             if not order:
                 merged = merged.filter(~F.col(TOMBSTONE))
-            out = f"{self.path}/data/v={batch_id}"
-            merged.select(*row_schema.fieldNames(), BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(out)
+            version = f"{batch_id}-{uuid.uuid4().hex[:8]}"
+            out = f"{self.path}/data/v={version}"
+            merged.select(*row_schema.fieldNames(), BUCKET).write.partitionBy(BUCKET).parquet(out)
             try:
                 written = {r[0] for r in self.spark.read.parquet(out).select(BUCKET).distinct().collect()}
             except AnalysisException:
                 written = set()
             for b in touched:
                 if b in written:
-                    new_mapping[b] = batch_id
+                    new_mapping[b] = version
                 else:
                     new_mapping.pop(b, None)
         self._commit(batch_id, new_mapping, row_schema.json())
         return True
 
-    def _commit(self, batch_id: int, mapping: dict[int, int], schema: str) -> None:
+    def _commit(self, batch_id: int, mapping: dict[int, str], schema: str) -> None:
         n = self.buckets
-        rows = [(b, v, schema, n, batch_id) for b, v in sorted(mapping.items())] or [(None, None, schema, n, batch_id)]
-        manifest = self.spark.createDataFrame(rows, _MANIFEST).drop("batch").coalesce(1)
-        manifest.write.mode("overwrite").json(f"{self.path}/_commits/batch={batch_id}")
+        rows = [(b, v, schema, n, batch_id, None) for b, v in sorted(mapping.items())] or [
+            (None, None, schema, n, batch_id, None)
+        ]
+        manifest = self.spark.createDataFrame(rows, _MANIFEST).drop("batch", "attempt").coalesce(1)
+        # each attempt commits into its own folder; a batch counts as committed
+        # once any attempt's manifest is complete
+        manifest.write.json(f"{self.path}/_commits/batch={batch_id}/attempt={uuid.uuid4().hex[:8]}")
         self._versions()[batch_id] = (dict(mapping), schema)
         self._stored_buckets = n

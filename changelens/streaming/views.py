@@ -9,6 +9,7 @@ uncommitted batch) neither loses nor duplicates rows.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -162,8 +163,15 @@ def booked_category_query(
             F.when(known, F.coalesce(F.col("prod.category"), F.lit(UNKNOWN))).otherwise(F.lit(UNKNOWN)).alias("category"),
             *ORDER,
         )
-        booked.write.mode("overwrite").parquet(f"{folder}/booked/batch={batch_id}")
-        bookings.merge(spark.read.parquet(f"{folder}/booked/batch={batch_id}").drop("batch"), batch_id)
+        path = f"{folder}/booked/batch={batch_id}"
+        try:
+            # a previous attempt of this batch already wrote its rows (they depend
+            # only on state before the batch), so they are kept as they are
+            written = spark.read.schema(BOOKED_SCHEMA).parquet(path)
+        except AnalysisException:
+            booked.write.parquet(path)
+            written = spark.read.schema(BOOKED_SCHEMA).parquet(path)
+        bookings.merge(written, batch_id)
 
     return run_batches(stream, handle, f"{folder}/checkpoint_bookings", trigger)
 
