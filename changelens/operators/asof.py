@@ -32,6 +32,26 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_BUCKET_MS = 3_600_000
+TARGET_BUCKET_ROWS = 1_000_000
+
+
+def fitted_bucket_ms(
+    rows: DataFrame, key: Column, time_ms: Column, base_ms: int = DEFAULT_BUCKET_MS, target: int = TARGET_BUCKET_ROWS
+) -> int:
+    """A bucket width under which no (key, bucket) should hold much more than
+    ``target`` rows: ``base_ms`` unless the busiest (key, base bucket) is larger,
+    then narrowed in proportion (at least 1 ms). One partial aggregation and a
+    single number reach the driver.
+    """
+    busiest = (
+        rows.groupBy(key.alias("__k"), F.floor(time_ms / F.lit(base_ms)).alias("__b"))
+        .count()
+        .agg(F.max("count"))
+        .first()[0]
+    )
+    if not busiest or busiest <= target:
+        return base_ms
+    return max(1, base_ms * target // busiest)
 
 _CARRY, _DIM, _FACT = 0, 1, 2
 
@@ -47,7 +67,7 @@ def asof_lookup(
     out: str = "dim",
     dim_time_ms: str = "__source_ts_ms",
     dim_seq: str = "__seq",
-    bucket_ms: int = DEFAULT_BUCKET_MS,
+    bucket_ms: int | None = None,
     fact_dedupe: str | None = None,
     probe_source: DataFrame | None = None,
 ) -> DataFrame:
@@ -61,6 +81,10 @@ def asof_lookup(
     delivery offset); copies are dropped inside the same window, without a
     shuffle of their own.
 
+    ``bucket_ms`` is the width of the time buckets; by default it is fitted to
+    the facts so that no (key, bucket) holds much more than a million rows.
+    The result does not depend on it.
+
     ``probe_source`` optionally gives a cheaper frame with the same key and
     time columns whose (key, bucket) pairs cover those of the facts (for
     example all events, when the facts are the last event per entity); the
@@ -68,6 +92,8 @@ def asof_lookup(
     """
     fk = F.col(fact_key) if isinstance(fact_key, str) else fact_key
     ft = F.col(fact_time_ms) if isinstance(fact_time_ms, str) else fact_time_ms
+    if bucket_ms is None:
+        bucket_ms = fitted_bucket_ms(probe_source if probe_source is not None else facts, fk, ft)
     bucket = F.lit(bucket_ms)
 
     value = F.struct(*[F.col(c) for c in dim_columns])

@@ -93,7 +93,7 @@ def booked_orders_view(order_log: DataFrame) -> DataFrame:
 
 
 def validity_intervals(
-    log: DataFrame, attributes: Sequence[str], key: str = "id", bucket_ms: int = 86_400_000
+    log: DataFrame, attributes: Sequence[str], key: str = "id", bucket_ms: int | None = None
 ) -> DataFrame:
     """Validity-interval history of an entity's attributes (slowly changing dimension).
 

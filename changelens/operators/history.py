@@ -10,7 +10,7 @@ from changelens.functions.columns import ORDER_STATUSES, ms_to_timestamp, not_de
 from changelens.operators.scans import DAY_MS, with_neighbours
 
 
-def customer_tier_changes(customer_log: DataFrame, bucket_ms: int = DAY_MS) -> DataFrame:
+def customer_tier_changes(customer_log: DataFrame, bucket_ms: int | None = None) -> DataFrame:
     """Every change of a customer's tier between consecutive non-delete events."""
     scanned = with_neighbours(customer_log.filter(not_delete("__op")), "id", ["tier"], bucket_ms)
     changed = scanned.filter(F.col("__prev").isNotNull() & ~F.col("tier").eqNullSafe(F.col("__prev.tier")))
@@ -40,7 +40,7 @@ def order_fulfilment_times(order_log: DataFrame) -> DataFrame:
     )
 
 
-def stockout_periods(product_log: DataFrame, bucket_ms: int = DAY_MS) -> DataFrame:
+def stockout_periods(product_log: DataFrame, bucket_ms: int | None = None) -> DataFrame:
     """Intervals during which a product's logged stock stood at zero.
 
     A period starts at a zero-stock event whose previous considered event had

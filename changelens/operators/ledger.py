@@ -7,14 +7,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from changelens.functions.columns import not_delete
-from changelens.operators.asof import DEFAULT_BUCKET_MS, asof_lookup
+from changelens.operators.asof import asof_lookup, fitted_bucket_ms
 
 # Fulfilment steps an order moves through, in order; CANCELLED and unknown values do not move.
 STATUS_STEPS = ["PLACED", "CONFIRMED", "SHIPPED", "DELIVERED"]
 
 
 def price_order_requests(
-    requests: DataFrame, product_log: DataFrame, bucket_ms: int = DEFAULT_BUCKET_MS
+    requests: DataFrame, product_log: DataFrame, bucket_ms: int | None = None
 ) -> DataFrame:
     """Priced order rows at the product's price when requested.
 
@@ -102,7 +102,7 @@ def advance_order_status(current_orders: DataFrame, ticks: DataFrame) -> DataFra
     )
 
 
-def apply_stock_moves(product_log: DataFrame, moves: DataFrame, bucket_ms: int = 86_400_000) -> DataFrame:
+def apply_stock_moves(product_log: DataFrame, moves: DataFrame, bucket_ms: int | None = None) -> DataFrame:
     """Apply the stock ledger to each product, flooring at zero after every move.
 
     With opening stock O and prefix sums P_k of the deltas, the floored stock
@@ -111,8 +111,11 @@ def apply_stock_moves(product_log: DataFrame, moves: DataFrame, bucket_ms: int =
     time bucket): a window per bucket gives local prefix values, a window over
     one row per (product, bucket) gives each bucket's carry-in, and the two
     combine exactly. A hot product is spread over its buckets instead of being
-    sorted in one task.
+    sorted in one task; buckets are a day wide unless a product has more than
+    about a million moves in a day.
     """
+    if bucket_ms is None:
+        bucket_ms = fitted_bucket_ms(moves, F.col("product_id"), F.unix_millis("moved_at"), base_ms=86_400_000)
     w_first = Window.partitionBy("id").orderBy("__source_ts_ms", "__seq")
     firsts = (
         product_log.withColumn("__rn", F.row_number().over(w_first))

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from changelens.functions.columns import EVENT_ORDER
+from changelens.operators.asof import fitted_bucket_ms
 
 DAY_MS = 86_400_000
 
@@ -21,7 +22,7 @@ def with_neighbours(
     events: DataFrame,
     key: str,
     carry: Sequence[str],
-    bucket_ms: int = DAY_MS,
+    bucket_ms: int | None = None,
     next_where: Column | None = None,
 ) -> DataFrame:
     """Add, per event in (commit time, offset) order within its key:
@@ -32,9 +33,13 @@ def with_neighbours(
     * ``__next_match_ts`` (with ``next_where``): commit time of the first later
       event of the key for which ``next_where`` holds.
 
-    Copies of an event (same ``__seq``) are removed on the way.
+    Copies of an event (same ``__seq``) are removed on the way. Buckets are a
+    day wide unless a key holds more than about a million events in one day,
+    in which case they are narrowed to fit.
     """
     ts, seq = EVENT_ORDER
+    if bucket_ms is None:
+        bucket_ms = fitted_bucket_ms(events, F.col(key), F.col(ts), base_ms=DAY_MS)
     e = events.withColumn("__b", F.floor(F.col(ts) / F.lit(bucket_ms)))
     e = e.repartition(key, "__b").dropDuplicates([key, "__b", seq])
     local = Window.partitionBy(key, "__b").orderBy(ts, seq)

@@ -22,6 +22,7 @@ from changelens.functions.columns import (
     ord_struct,
     ratio,
 )
+from changelens.operators.asof import fitted_bucket_ms
 from changelens.operators.changelog import booked_orders, latest_state
 
 GROUP_ATTRIBUTES = ["email", "first_name", "last_name", "city", "tier"]
@@ -163,7 +164,7 @@ def top_customers_by_spend(c360: DataFrame, k: int = 10) -> DataFrame:
     )
 
 
-def customer_running_totals(order_log: DataFrame, bucket_ms: int = 86_400_000) -> DataFrame:
+def customer_running_totals(order_log: DataFrame, bucket_ms: int | None = None) -> DataFrame:
     """Running totals per customer after each booking, in event order.
 
     A plain running window partitioned by customer would sort a hot customer's
@@ -171,13 +172,14 @@ def customer_running_totals(order_log: DataFrame, bucket_ms: int = 86_400_000) -
     a window over per-bucket partial totals (one row per customer and bucket)
     gives each bucket its carry-in, which enters the per-bucket running
     window as a leading row. Sums and counts add, the maximum and the last
-    channel combine associatively, so the result is exact.
+    channel combine associatively, so the result is exact. Buckets are a day
+    wide unless a customer has more than about a million bookings in a day.
     """
-    b = (
-        booked_orders(order_log)
-        .filter(F.col("customer_id").isNotNull())
-        .withColumn("__b", F.floor(F.col("__source_ts_ms") / F.lit(bucket_ms)))
-    )
+    booked = booked_orders(order_log).filter(F.col("customer_id").isNotNull())
+    if bucket_ms is None:
+        bookings = order_log.filter(is_booking_event())
+        bucket_ms = fitted_bucket_ms(bookings, F.col("customer_id"), F.col("__source_ts_ms"), base_ms=86_400_000)
+    b = booked.withColumn("__b", F.floor(F.col("__source_ts_ms") / F.lit(bucket_ms)))
     per_bucket = b.groupBy("customer_id", "__b").agg(
         F.sum("total_amount").alias("__sum"),
         F.count(F.lit(1)).alias("__n"),

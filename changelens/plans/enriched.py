@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from changelens.functions.columns import full_name_lenient, ms_to_timestamp, not_delete
-from changelens.operators.asof import DEFAULT_BUCKET_MS, asof_lookup
+from changelens.operators.asof import asof_lookup
 from changelens.operators.changelog import last_per_key
 
 CUSTOMER_ATTRIBUTES = ["email", "first_name", "last_name", "city", "country", "tier", "__op"]
@@ -80,7 +80,7 @@ def _document_columns(df: DataFrame) -> list:
     ]
 
 
-def enriched_orders(order_log: DataFrame, customer_log: DataFrame, bucket_ms: int = DEFAULT_BUCKET_MS) -> DataFrame:
+def enriched_orders(order_log: DataFrame, customer_log: DataFrame, bucket_ms: int | None = None) -> DataFrame:
     """One document per order, from its last non-delete event."""
     live = order_log.filter(not_delete("__op"))
     # every non-delete event covers the (customer, bucket) pairs of the last ones
@@ -89,7 +89,7 @@ def enriched_orders(order_log: DataFrame, customer_log: DataFrame, bucket_ms: in
 
 
 def enriched_order_events(
-    order_log: DataFrame, customer_log: DataFrame, bucket_ms: int = DEFAULT_BUCKET_MS
+    order_log: DataFrame, customer_log: DataFrame, bucket_ms: int | None = None
 ) -> DataFrame:
     """Every enriched document as emitted: one per non-delete order event."""
     looked = _with_customer(order_log.filter(not_delete("__op")), customer_log, bucket_ms, dedupe=True)

@@ -13,7 +13,7 @@ from changelens.functions.columns import (
     utc_date_of_ms,
     utc_date_of_ts,
 )
-from changelens.operators.asof import DEFAULT_BUCKET_MS, asof_lookup
+from changelens.operators.asof import asof_lookup
 from changelens.operators.changelog import booked_orders
 
 FUNNEL_STEPS = ["CONFIRMED", "SHIPPED", "DELIVERED", "CANCELLED"]
@@ -40,7 +40,7 @@ def order_status_funnel(order_log: DataFrame) -> DataFrame:
 
 
 def revenue_by_tier_daily(
-    order_log: DataFrame, customer_log: DataFrame, bucket_ms: int = DEFAULT_BUCKET_MS
+    order_log: DataFrame, customer_log: DataFrame, bucket_ms: int | None = None
 ) -> DataFrame:
     """Booked orders and revenue per UTC day of created_at and the customer's tier
     as of the booking event ('UNKNOWN' without a live customer row)."""

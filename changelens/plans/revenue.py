@@ -21,7 +21,7 @@ from changelens.functions.columns import (
     tumbling_end,
     tumbling_start,
 )
-from changelens.operators.asof import DEFAULT_BUCKET_MS, asof_lookup
+from changelens.operators.asof import asof_lookup
 from changelens.operators.changelog import booked_orders
 
 WINDOW_SECONDS = 300
@@ -29,7 +29,7 @@ UNKNOWN = "UNKNOWN"
 
 
 def booked_with_category(
-    order_log: DataFrame, product_log: DataFrame, bucket_ms: int = DEFAULT_BUCKET_MS
+    order_log: DataFrame, product_log: DataFrame, bucket_ms: int | None = None
 ) -> DataFrame:
     """Bookings with the product category as of the booking event."""
     looked = asof_lookup(
@@ -54,7 +54,7 @@ def _window_columns(ts: str, seconds: int = WINDOW_SECONDS):
 
 
 def revenue_by_window_booked(
-    order_log: DataFrame, product_log: DataFrame, bucket_ms: int = DEFAULT_BUCKET_MS
+    order_log: DataFrame, product_log: DataFrame, bucket_ms: int | None = None
 ) -> DataFrame:
     booked = booked_with_category(order_log, product_log, bucket_ms).filter(F.col("created_at").isNotNull())
     totals = booked.groupBy(*_window_columns("created_at"), "category").agg(
@@ -144,7 +144,7 @@ def top_products_by_revenue(order_log: DataFrame, k: int = 10) -> DataFrame:
 
 
 def cancellation_rate_by_category(
-    order_log: DataFrame, product_log: DataFrame, bucket_ms: int = DEFAULT_BUCKET_MS
+    order_log: DataFrame, product_log: DataFrame, bucket_ms: int | None = None
 ) -> DataFrame:
     """Share of booked orders later cancelled, per category at booking time."""
     booked = booked_with_category(order_log, product_log, bucket_ms).select("id", "category")

@@ -130,3 +130,11 @@ def test_align_logs_reads_versions_as_one_table(spark):
     new = spark.createDataFrame([(2, "b", "SPRING")], "id bigint, status string, coupon_code string")
     rows = sorted(tuple(r) for r in align_logs(old, new).collect())
     assert rows == [(1, "a", None), (2, "b", "SPRING")]
+
+
+def test_bucket_width_narrows_for_a_hot_key(spark):
+    from changelens.operators.asof import fitted_bucket_ms
+    rows = spark.createDataFrame([(1, i) for i in range(100)] + [(2, 5_000_000)], "k bigint, t bigint")
+    assert fitted_bucket_ms(rows, F.col("k"), F.col("t"), base_ms=3_600_000, target=1_000) == 3_600_000
+    assert fitted_bucket_ms(rows, F.col("k"), F.col("t"), base_ms=3_600_000, target=10) == 360_000
+    assert fitted_bucket_ms(rows.limit(0), F.col("k"), F.col("t")) == 3_600_000
