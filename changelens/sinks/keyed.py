@@ -106,8 +106,8 @@ class KeyedTable:
         if versions.get(batch) is None:
             rows = self._commits().filter(F.col("batch") == F.lit(batch)).collect()
             # attempts of one batch write the same manifest; read the first complete one
-            first = min(r["attempt"] for r in rows)
-            rows = [r for r in rows if r["attempt"] == first]
+            first = min((r["attempt"] or "") for r in rows)
+            rows = [r for r in rows if (r["attempt"] or "") == first]
             mapping = {r["bucket"]: r["version"] for r in rows if r["bucket"] is not None}
             schema = next((r["schema"] for r in rows if r["schema"]), None)
             stored = next((r["buckets"] for r in rows if r["buckets"]), None)

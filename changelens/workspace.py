@@ -17,6 +17,10 @@ from pyspark.sql import SparkSession
 
 _LOCAL_ROOTS: dict[int, str] = {}
 
+# Version of the on-disk layout of views, state and checkpoints. Folders of
+# another layout are left alone and never mixed with this one.
+LAYOUT = "layout2"
+
 
 def _context(spark: SparkSession):
     """The session's SparkContext, or None for a remote (Spark Connect) session."""
@@ -48,4 +52,4 @@ def checkpoint_root(spark: SparkSession) -> str:
 def job_dir(spark: SparkSession, job: str, source: str) -> str:
     """A folder for one job over one input, stable across reruns of that input."""
     token = hashlib.sha1(source.encode("utf-8")).hexdigest()[:12]
-    return f"{checkpoint_root(spark)}/changelens/{job}/{token}"
+    return f"{checkpoint_root(spark)}/changelens/{LAYOUT}/{job}/{token}"
