@@ -1,0 +1,54 @@
+"""Connected components of a graph given as an edge table.
+
+Alternates two steps until nothing changes: every node hands its larger
+neighbours, then its smaller ones, to the smallest node it knows. The number
+of rounds grows with the logarithm of the longest chain, the edge table never
+grows, and each round is written to shared storage.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from changelens.llm.tables import written
+
+
+def _star(edges: DataFrame, larger: bool) -> DataFrame:
+    """One round over edges (a, b) with a > b; ``larger`` says which neighbours are handed on."""
+    if larger:
+        both = edges.select("a", "b").union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    else:
+        both = edges.select("a", "b")
+    least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
+    joined = both.join(least, "a")
+    if larger:
+        moved = joined.filter("b > a").select(F.col("b").alias("a"), F.col("m").alias("b"))
+    else:
+        moved = joined.select(F.col("b").alias("a"), F.col("m").alias("b")).union(least.select("a", F.col("m").alias("b")))
+    return moved.filter("a != b").distinct()
+
+
+def _state(edges: DataFrame) -> tuple:
+    return tuple(edges.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first())
+
+
+def components(edges: DataFrame) -> DataFrame:
+    """(node, root) for every node of the edges (a, b); root is the smallest node reachable.
+
+    Nodes are of any one orderable type. Loops, repeated edges and either
+    direction are allowed; rows with a null end are left out. Without edges
+    the result is empty.
+    """
+    edges = edges.filter("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    edges = written(edges, "edges")
+    before = _state(edges)
+    while True:
+        edges = written(_star(_star(edges, True), False), "edges")
+        after = _state(edges)
+        if after == before:
+            break
+        before = after
+    return edges.select(F.col("a").alias("node"), F.col("b").alias("root")).union(
+        edges.select(F.col("b").alias("node"), F.col("b").alias("root")).distinct()
+    )
