@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Bytes of text handled at once; a longer single text forms a piece of its own.
-PIECE_BYTES = 4 << 20
+PIECE_BYTES = 2 << 20
 
 _IS_SPACE = np.zeros(256, dtype=bool)
 _IS_SPACE[[0x20, *range(0x09, 0x0E)]] = True
@@ -58,6 +58,19 @@ class Words:
         """A 64-bit hash of each word's bytes, equal for equal words."""
         return span_hashes(_BYTE_CODES[self.data], self.starts, self.ends)
 
+    def distinct(self) -> tuple[np.ndarray, np.ndarray]:
+        """One word of each spelling, and for every word the number of its spelling."""
+        _, chosen, spelling = np.unique(self.hashes(), return_index=True, return_inverse=True)
+        length = self.ends - self.starts
+        same = chosen[spelling]
+        shift = np.repeat(self.starts[same] - self.starts, length)
+        mine = np.repeat(self.starts - np.cumsum(length) + length, length) + np.arange(length.sum())
+        if (length[same] != length).any() or (self.data[mine] != self.data[mine + shift]).any():  # two spellings share a hash
+            raw = self.data.tobytes()
+            spelt = np.array([raw[a:b] for a, b in zip(self.starts, self.ends, strict=True)], dtype=object)
+            _, chosen, spelling = np.unique(spelt, return_index=True, return_inverse=True)
+        return chosen, spelling
+
 
 def _powers(base: int, n: int) -> np.ndarray:
     out = np.full(n, base, dtype=np.uint64)
