@@ -27,10 +27,10 @@ from changelens.llm.tables import read
 from changelens.llm.words import Words, pieces, span_hashes, words_of
 
 WINDOW = 13
-CORE = 4
+CORE = 3
 #: Windows of one packed string at most, and bytes of text for each bucket.
 STRETCH = 64
-BUCKET_BYTES = 8 << 20
+BUCKET_BYTES = 4 << 20
 
 _PACKED = "bucket long, doc_ids binary, starts binary, sizes binary, words binary"
 _SPANS = "doc_id long, start long, stop long"

@@ -16,6 +16,7 @@ import pyarrow as pa
 
 #: Bytes of text handled at once; a longer single text forms a piece of its own.
 PIECE_BYTES = 2 << 20
+_HASHED_BYTES = 1 << 20
 
 _IS_SPACE = np.zeros(256, dtype=bool)
 _IS_SPACE[[0x20, *range(0x09, 0x0E)]] = True
@@ -56,7 +57,14 @@ class Words:
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each word's bytes, equal for equal words."""
-        return span_hashes(_BYTE_CODES[self.data], self.starts, self.ends)
+        out = np.empty(len(self.starts), dtype=np.uint64)
+        at = 0
+        while at < len(out):  # in parts, as the codes take eight times the room of the text
+            to = max(at + 1, int(np.searchsorted(self.ends, self.starts[at] + _HASHED_BYTES, side="right")))
+            a, b = self.starts[at], self.ends[to - 1]
+            out[at:to] = span_hashes(_BYTE_CODES[self.data[a:b]], self.starts[at:to] - a, self.ends[at:to] - a)
+            at = to
+        return out
 
     def distinct(self) -> tuple[np.ndarray, np.ndarray]:
         """One word of each spelling, and for every word the number of its spelling."""
