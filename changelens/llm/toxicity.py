@@ -94,7 +94,6 @@ def train(texts: list[str], toxic: np.ndarray, rounds: int = 80, rate: float = 0
     worst passage of a clean text weighs ``hard`` times as much as its others.
     """
     rng = np.random.default_rng(seed)
-    grams = rng.normal(0, 0.1, (BUCKETS, DIM)).astype(np.float32)
     weights, bias = rng.normal(0, 0.1, DIM).astype(np.float32), 0.0
     words = words_of(pa.array(texts, pa.string()), lower=True)
     if not len(words.starts) or toxic.all() or not toxic.any():
@@ -106,7 +105,8 @@ def train(texts: list[str], toxic: np.ndarray, rounds: int = 80, rate: float = 0
     often = np.bincount(gram, np.bincount(word)[owner], BUCKETS) >= least
     owner, gram = owner[often[gram]], gram[often[gram]]  # rarer n-grams stay at zero
     used, gram = np.unique(gram, return_inverse=True)
-    table = grams[used]
+    gram, owner = gram.astype(np.int32), owner.astype(np.int32)
+    table = rng.normal(0, 0.1, (len(used), DIM)).astype(np.float32)
     fresh = _fresh(word)
     begin, end, text = _passages(words.first)
     first_of_text = np.flatnonzero(np.diff(text, prepend=-1))
@@ -135,9 +135,9 @@ def train(texts: list[str], toxic: np.ndarray, rounds: int = 80, rate: float = 0
             usual = np.sqrt(square[k])
             value -= rate * slope / (usual + 1e-9)
         bias -= rate * float(error.sum())
-    grams[:] = 0
-    grams[used] = table
-    return Model(grams @ weights, bias)
+    grams = np.zeros(BUCKETS, dtype=np.float32)
+    grams[used] = table @ weights
+    return Model(grams, bias)
 
 
 def score(model: Model, texts: pa.Array) -> np.ndarray:
@@ -163,7 +163,7 @@ def held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 5 == 0, F.lit(True))
 
 
-def fit(docs: DataFrame, labels: DataFrame, per_class: int = 2500, max_chars: int = 5_000) -> Model:
+def fit(docs: DataFrame, labels: DataFrame, per_class: int = 1500, max_chars: int = 5_000) -> Model:
     """Train on labelled documents that aren't held out.
 
     The sample is bounded: at most ``per_class`` documents of either class, in
