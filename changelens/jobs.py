@@ -30,10 +30,13 @@ def _run_id() -> int:
     return time.time_ns() // 1000
 
 
-def upsert_view(spark: SparkSession, view: DataFrame, job: str, base_dir: str, key: list[str]) -> DataFrame:
-    """Upsert a freshly computed view into its keyed table and return the table."""
+def upsert_view(spark: SparkSession, view: DataFrame, job: str, base_dir: str, key: list[str], obsolete: str = "keep") -> DataFrame:
+    """Upsert a freshly computed view into its keyed table and return the table.
+
+    With ``obsolete='remove'`` keys that the view no longer has leave the table.
+    """
     table = KeyedTable(spark, workspace.job_dir(spark, job, base_dir), key)
-    table.merge(view, _run_id(), whole=True)
+    table.merge(view, _run_id(), whole=True, obsolete=obsolete)
     return table.read().select(*view.columns)
 
 
@@ -150,7 +153,7 @@ def revenue_by_window_booked_view(spark: SparkSession, base_dir: str) -> DataFra
 def revenue_by_window_booked(spark: SparkSession, base_dir: str) -> DataFrame:
     """Booked order count, revenue and average per 5-minute window and category, upserted by (window_start, category)."""
     view = revenue_by_window_booked_view(spark, base_dir)
-    return upsert_view(spark, view, "revenue_by_window_booked", base_dir, ["window_start", "category"])
+    return upsert_view(spark, view, "revenue_by_window_booked", base_dir, ["window_start", "category"], obsolete="remove")
 
 
 def revenue_by_window_literal(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -194,7 +197,7 @@ def customer_360_booked_view(spark: SparkSession, base_dir: str) -> DataFrame:
 def customer_360_booked(spark: SparkSession, base_dir: str) -> DataFrame:
     """Lifetime spend, count, average, last order time and channel per customer from bookings, upserted by customer id."""
     view = customer_360_booked_view(spark, base_dir)
-    return upsert_view(spark, view, "customer_360_booked", base_dir, ["customer_id"])
+    return upsert_view(spark, view, "customer_360_booked", base_dir, ["customer_id"], obsolete="remove")
 
 
 def customer_360_literal(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -191,6 +191,7 @@ class KeyedTable:
         replace_keys: DataFrame | None = None,
         drop: Sequence[str] = (),
         whole: bool = False,
+        obsolete: str = "keep",
     ) -> bool:
         """Merge a batch of keyed rows; returns False when the batch was already committed.
 
@@ -204,6 +205,8 @@ class KeyedTable:
         ``drop``: columns of ``changes`` used only by ``delete``, not stored.
         ``whole``: the batch is a full recomputation touching every bucket, so it
         is merged without staging; a first merge is always handled this way.
+        ``obsolete``: with ``whole``, whether stored keys that the batch lacks
+        are kept or, with 'remove', no longer part of the table.
         """
         batches, mapping, _ = self._load(before=batch_id)
         if batch_id in batches:
@@ -231,7 +234,7 @@ class KeyedTable:
                 touched |= {r[0] for r in replace_keys.select(bucket.alias(BUCKET)).distinct().collect()}
 
         candidates = staged.withColumn("__src", F.lit(1)) if staged is not None else None
-        stored_paths = self._bucket_paths(mapping, touched)
+        stored_paths = [] if whole and obsolete == "remove" else self._bucket_paths(mapping, touched)
         if stored_paths:
             stored = self.spark.read.schema(row_schema).parquet(*stored_paths)
             if replace_keys is not None:

@@ -73,7 +73,11 @@ def parse_records(records: DataFrame, topics: list[str] | None = DATA_TOPICS) ->
     if topics is not None:
         df = df.filter(F.col("topic").isin(*topics))
     df = df.filter(F.col("value").isNotNull())
-    keys = F.json_object_keys("value")
+    # The lenient readers below stop at the end of the first object, so first
+    # make sure that the value is exactly one strict JSON value.
+    listed = F.concat(F.lit("["), F.col("value"), F.lit("]"))
+    single = F.try_parse_json(listed).isNotNull() & (F.json_array_length(listed) == 1)
+    keys = F.when(single, F.json_object_keys("value"))
     df = df.withColumn("__keys", keys).withColumn("__rec", F.from_json("value", _RECORD_TEXT))
     envelope = F.coalesce(F.array_contains(F.col("__keys"), F.lit("after")), F.lit(False))
     image_json = F.when(envelope, F.coalesce(F.col("__rec.after"), F.col("__rec.before")))

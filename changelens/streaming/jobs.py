@@ -11,12 +11,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from changelens import schemas, workspace
 from changelens.sinks.keyed import KeyedTable
+from changelens.sources.tables import table_path
 from changelens.streaming import views
 from changelens.streaming.runner import await_done, change_stream
 
 
 def _log_stream(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    return change_stream(spark, base_dir, schemas.TABLE_SCHEMAS[name], file_glob=f"{name}.parquet")
+    """A table as a stream, whether it is one file or a folder of part files.
+
+    The path is written as a pattern, because a plain one must be a folder.
+    """
+    return change_stream(spark, table_path(base_dir, name).removesuffix(".parquet") + "[.]parquet", schemas.TABLE_SCHEMAS[name])
 
 
 def current_orders_stream(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -165,12 +165,14 @@ def booked_category_query(
         )
         path = f"{folder}/booked/batch={batch_id}"
         try:
-            # a previous attempt of this batch already wrote its rows (they depend
-            # only on state before the batch), so they are kept as they are
-            written = spark.read.schema(BOOKED_SCHEMA).parquet(path)
+            # An interrupted attempt may have left none, some or all of these rows
+            # (they depend only on state before the batch), so the rest is added.
+            landed = spark.read.schema(BOOKED_SCHEMA).parquet(path).select("id")
+            booked = booked.join(landed, "id", "left_anti")
         except AnalysisException:
-            booked.write.parquet(path)
-            written = spark.read.schema(BOOKED_SCHEMA).parquet(path)
+            pass
+        booked.write.mode("append").parquet(path)
+        written = spark.read.schema(BOOKED_SCHEMA).parquet(path)
         bookings.merge(written, batch_id)
 
     return run_batches(stream, handle, f"{folder}/checkpoint_bookings", trigger)

@@ -38,5 +38,5 @@ def test_late_events_do_not_depend_on_block_size(spark):
     whole = sorted(map(tuple, late_order_events(log).collect()))
     assert whole
     for block in (7, 64, 1000):
-        assert sorted(map(tuple, late_order_events(log, min_block=block, max_blocks=10**6).collect())) == whole
+        assert sorted(map(tuple, late_order_events(log, block=block, blocks_in_group=3).collect())) == whole
     assert sorted(map(tuple, jobs.late_order_events(spark, data_dir("odd")).collect())) == whole
