@@ -86,7 +86,7 @@ def _passages(first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return begin, np.minimum(begin + PASSAGE, first[text + 1]), text
 
 
-def train(texts: list[str], toxic: np.ndarray, rounds: int = 80, rate: float = 0.1, least: int = 5, hard: float = 30.0, seed: int = 0) -> Model:
+def train(texts: list[str], toxic: np.ndarray, rounds: int = 80, rate: float = 0.1, least: int = 15, hard: float = 150.0, seed: int = 0) -> Model:
     """Fit embeddings and softmax together by gradient steps over all passages.
 
     N-grams seen fewer than ``least`` times stay neutral. Once a fifth of the
