@@ -29,13 +29,17 @@ from changelens.llm.words import pieces, words_of
 
 END = 2
 SHARD_TOKENS = 1 << 22
-#: Spellings remembered at a time, about 100 MB.
-KNOWN_WORDS = 500_000
+#: Spellings remembered at a time, about 200 MB.
+KNOWN_WORDS = 1_000_000
 _BLOCK = 512  # bits between two running counts
 
 SHARD = "shard long, n_tokens long, levels int, planes binary, ones binary, doc_ids array<long>, ends array<long>"
 
 
+def _narrow(levels: int) -> type:
+    return np.uint16 if levels <= 16 else np.uint32
+
+
 @dataclass
 class WaveletMatrix:
     """``planes[k]`` has bit k, from the highest, of the tokens as ordered by the bits above it."""
@@ -49,11 +53,12 @@ class WaveletMatrix:
         levels = max(1, int(tokens.max(initial=0)).bit_length())
         width = -(-len(tokens) // _BLOCK) * (_BLOCK // 8)
         planes = np.zeros((levels, width), dtype=np.uint8)
+        tokens = tokens.astype(_narrow(levels))
         for level in range(levels):
-            bit = (tokens >> (levels - 1 - level)) & 1 != 0
+            bit = tokens & tokens.dtype.type(1 << (levels - 1 - level)) != 0
             packed = np.packbits(bit, bitorder="little")
             planes[level, : len(packed)] = packed
-            tokens = np.concatenate([tokens[~bit], tokens[bit]])
+            tokens = np.concatenate([np.compress(~bit, tokens), np.compress(bit, tokens)])
         counts = np.bitwise_count(planes.view(np.uint64)).reshape(levels, -1, _BLOCK // 64).sum(axis=2, dtype=np.uint32)
         ones = np.zeros((levels, counts.shape[1] + 1), dtype=np.uint32)
         np.cumsum(counts, axis=1, out=ones[:, 1:])
@@ -122,52 +127,60 @@ class WaveletMatrix:
     def decode(self) -> np.ndarray:
         """All tokens, regrouped backwards from the last plane to the first."""
         zeros = [self._zeros(level) for level in range(self.levels)]
-        tokens = np.zeros(self.n, dtype=np.uint32)
+        tokens = np.zeros(self.n, dtype=_narrow(self.levels))
         for level in reversed(range(self.levels)):
             bit = np.unpackbits(self.planes[level], count=self.n, bitorder="little").view(bool)
             before = np.empty_like(tokens)
-            before[~bit] = tokens[: zeros[level]]
-            before[bit] = tokens[zeros[level] :] | np.uint32(1 << (self.levels - 1 - level))
+            before[np.flatnonzero(~bit)] = tokens[: zeros[level]]
+            before[np.flatnonzero(bit)] = tokens[zeros[level] :] | tokens.dtype.type(1 << (self.levels - 1 - level))
             tokens = before
-        return tokens
+        return tokens.astype(np.uint32)
+
+
+#: Shows whether a tokenizer treats the parts of a text as it treats the whole.
+_PROBE = "It's 3.5 (new) words, isn't it? See a-b/c."
 
 
 @lru_cache(maxsize=1)  # kept by a Python worker from task to task
 def encoder(tokenizer_json: str) -> Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]:
     """A function from texts to their token ids, end id included, and where each text ends.
 
-    For tokenizers that never join characters across ASCII white space, so each
-    spelling is encoded once, by itself, and then remembered.
+    Most tokenizers with word ends never join characters across ASCII white
+    space, or letters with punctuation. For those, each spelling is encoded
+    once, by itself, and then remembered. Others encode every text as a whole.
     """
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_str(tokenizer_json)
     known: dict[bytes, bytes] = {}
 
-    def encode(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        words = words_of(texts)
+    def encode_all(texts: list[str]) -> list[bytes]:
+        return [array("I", e.ids).tobytes() for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def encode_parts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        words = words_of(texts).cut_at_marks()
         chosen, spelling = words.distinct() if len(words.starts) else (np.zeros(0, int), np.zeros(0, int))
         raw = words.data.tobytes()
         spelt = [raw[a:b] for a, b in zip(words.starts[chosen].tolist(), words.ends[chosen].tolist(), strict=True)]
         if len(known) > KNOWN_WORDS:
             known.clear()
         new = [x for x in spelt if x not in known]
-        encoded = tokenizer.encode_batch_fast([x.decode() for x in new], add_special_tokens=False)
-        known.update(zip(new, (array("I", e.ids).tobytes() for e in encoded), strict=True))
-        ids = [known[x] for x in spelt]
+        known.update(zip(new, encode_all([x.decode() for x in new]), strict=True))
+        ids = [*(known[x] for x in spelt), array("I", [END]).tobytes()]
         size = np.fromiter(map(len, ids), dtype=np.int64, count=len(ids)) // 4
         flat = np.frombuffer(b"".join(ids), dtype=np.uint32)
-        first = np.cumsum(size) - size
-        per_word = size[spelling]
-        to = np.concatenate([[0], np.cumsum(per_word)])
-        texts_end = to[words.first[1:]] + np.arange(1, len(texts) + 1)
-        out = np.full(int(to[-1]) + len(texts), END, dtype=np.uint32)
-        rest = np.ones(len(out), dtype=bool)
-        rest[texts_end - 1] = False
-        out[rest] = flat[np.repeat(first[spelling] - to[:-1], per_word) + np.arange(to[-1])]
-        return out, texts_end
-
-    return encode
+        order = np.insert(spelling, words.first[1:], len(spelt))  # the end id follows each text like a word
+        per_word = size[order]
+        to = np.cumsum(per_word)
+        shift = (np.cumsum(size) - size)[order] - to + per_word
+        return flat[np.repeat(shift, per_word) + np.arange(len(shift) and to[-1])], to[words.first[1:] + np.arange(len(texts))]
+
+    def encode_whole(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        ids = [x + array("I", [END]).tobytes() for x in encode_all([x or "" for x in texts.to_pylist()])]
+        return np.frombuffer(b"".join(ids), dtype=np.uint32), np.cumsum([len(x) // 4 for x in ids])
+
+    probe = pa.array([_PROBE])
+    return encode_parts if np.array_equal(encode_parts(probe)[0], encode_whole(probe)[0]) else encode_whole
 
 
 def write_tokens(docs: DataFrame, tokenizer_path: str, path: str, shard_tokens: int = SHARD_TOKENS) -> None:

@@ -21,6 +21,11 @@ _HASHED_BYTES = 1 << 20
 _IS_SPACE = np.zeros(256, dtype=bool)
 _IS_SPACE[[0x20, *range(0x09, 0x0E)]] = True
 
+_CODES = np.arange(256)
+_IS_LETTER = (_CODES | 0x20 >= ord("a")) & (_CODES | 0x20 <= ord("z")) & (_CODES >= ord("A"))
+#: ASCII punctuation, but for the apostrophe and the marks around the names of special tokens.
+_IS_MARK = np.isin(_CODES, np.frombuffer(b"!\"#$%&()*+,-./:;=?@[\\]^`{}~", dtype=np.uint8))
+
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A") : ord("Z") + 1] += 32
 
@@ -55,6 +60,17 @@ class Words:
         out[keep] = self.data[~_IS_SPACE[self.data]]
         return Words(out, ends - lengths, ends, self.first)
 
+    def cut_at_marks(self) -> Words:
+        """The same words, cut further wherever an ASCII letter meets punctuation."""
+        letter, mark = _IS_LETTER[self.data], _IS_MARK[self.data]
+        begins = np.zeros(len(self.data) + 1, dtype=bool)
+        begins[1:-1] = letter[:-1] & mark[1:] | mark[:-1] & letter[1:]
+        finishes = begins.copy()
+        begins[self.starts] = finishes[self.ends] = True
+        starts = np.flatnonzero(begins)
+        first = np.searchsorted(starts, np.append(self.starts, len(self.data))[self.first])
+        return Words(self.data, starts, np.flatnonzero(finishes), first)
+
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each word's bytes, equal for equal words."""
         out = np.empty(len(self.starts), dtype=np.uint64)

@@ -53,6 +53,23 @@ def test_round_trip(spark, docs, scratch_dir):
     assert found == [(7 * i - 3, k) for i, t in enumerate(TEXTS) for k, x in enumerate(whole(t)) if x == token]
 
 
+def test_every_tokenizer_gives_the_ids_of_the_whole_text():
+    import random
+
+    import pyarrow as pa
+    from tokenizers import models, pre_tokenizers
+
+    draw = random.Random(5)
+    signs = ["a", "B", "'s", "'", ".", "-", "=", "<|endoftext|>", "<|", "|>", " ", "\n", "7", "é", "\u0301", "\u0338", "»", "$", "ß", "_", "x"]
+    texts = [None, "", *("".join(draw.choices(signs, k=draw.randrange(1, 40))) for _ in range(3000))]
+    joining = Tokenizer(models.BPE({c: i for i, c in enumerate(["a", ".", " ", "a.", "x"])}, [("a", ".")]))
+    joining.pre_tokenizer = pre_tokenizers.Split(" ", "isolated")
+    for tokenizer in (Tokenizer.from_file(tf.default_tokenizer()), joining):
+        ids, ends = tf.encoder(tokenizer.to_str())(pa.array(texts, pa.string()))
+        got = [x.tolist() for x in np.split(ids, ends)[:-1]]
+        assert got == [[*tokenizer.encode(t or "", add_special_tokens=False).ids, tf.END] for t in texts]
+
+
 def test_empty_table_and_repeated_rows(docs):
     assert tf.tokenized(docs.limit(0), tf.default_tokenizer()).count() == 0
     twice = tf.tokenized(docs.union(docs), tf.default_tokenizer())
