@@ -164,9 +164,10 @@ def encoder(tokenizer_json: str) -> Callable[[pa.Array], tuple[np.ndarray, np.nd
         spelt = [raw[a:b] for a, b in zip(words.starts[chosen].tolist(), words.ends[chosen].tolist(), strict=True)]
         if len(known) > KNOWN_WORDS:
             known.clear()
-        new = [x for x in spelt if x not in known]
-        known.update(zip(new, encode_all([x.decode() for x in new]), strict=True))
-        ids = [*(known[x] for x in spelt), array("I", [END]).tobytes()]
+        ids = [*map(known.get, spelt), array("I", [END]).tobytes()]
+        new = [k for k, x in enumerate(ids) if x is None]
+        for k, x in zip(new, encode_all([spelt[k].decode() for k in new]), strict=True):
+            ids[k] = known[spelt[k]] = x
         size = np.fromiter(map(len, ids), dtype=np.int64, count=len(ids)) // 4
         flat = np.frombuffer(b"".join(ids), dtype=np.uint32)
         order = np.insert(spelling, words.first[1:], len(spelt))  # the end id follows each text like a word
