@@ -131,7 +131,22 @@ def orders_in_time_range(
     end: datetime = datetime(2024, 3, 6, tzinfo=timezone.utc),
 ) -> DataFrame:
     """Enriched orders with event_time in a half-open range (2024-03-05 to 2024-03-06 UTC by default)."""
-    return enriched.orders_in_time_range(enriched_orders_view(spark, base_dir), start, end)
+    orders, customers = _logs(spark, base_dir, "order_log", "customer_log")
+    return enriched.orders_in_time_range(orders, customers, start, end)
+
+
+def order_index_sync(
+    spark: SparkSession, base_dir: str, loaded: datetime = datetime(2024, 3, 8, tzinfo=timezone.utc)
+) -> DataFrame:
+    """Index and delete actions that bring the order search index, last loaded at
+    the given time, up to date; also written as bulk request bodies."""
+    orders, customers = _logs(spark, base_dir, "order_log", "customer_log")
+    folder = f"{workspace.job_dir(spark, 'order_index_sync', base_dir)}/run={_run_id()}"
+    changes = enriched.index_changes(orders, customers, int(loaded.timestamp() * 1000))
+    changes.write.parquet(f"{folder}/changes")
+    written = spark.read.schema(changes.schema).parquet(f"{folder}/changes")
+    documents.bulk_actions(written).write.text(f"{folder}/bulk")
+    return written
 
 
 def order_documents(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -359,6 +374,12 @@ def snapshot_diff_capture(spark: SparkSession, base_dir: str) -> DataFrame:
     return dumps.snapshot_diff(d)
 
 
+def reconcile_log_with_dumps(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Where customers rebuilt from the change log disagree with the full dumps, as proof of complete capture."""
+    d, log = _logs(spark, base_dir, "customer_dumps", "customer_log")
+    return dumps.reconcile_log_with_dumps(log, d)
+
+
 def customers_from_dump_and_log(spark: SparkSession, base_dir: str) -> DataFrame:
     """Load the latest dump as the initial keyed table, then merge the log from the dump time on."""
     d, log = _logs(spark, base_dir, "customer_dumps", "customer_log")
@@ -375,14 +396,13 @@ def customers_from_dump_and_log(spark: SparkSession, base_dir: str) -> DataFrame
 
 
 def change_topic_decode(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Decode raw records; land the typed log partitioned by source table and the
-    rejects in a dead-letter table, then return the typed log."""
+    """Decode raw records once, land the typed log apart from the rejects and
+    partitioned by source table, then return the typed log."""
     (records,) = _logs(spark, base_dir, "topic_records")
     folder = f"{workspace.job_dir(spark, 'change_topic_decode', base_dir)}/run={_run_id()}"
-    topics.decode_change_records(records).write.partitionBy("source_table").parquet(f"{folder}/log")
-    topics.dead_letters(records).write.parquet(f"{folder}/dead_letter")
-    landed = spark.read.schema(schemas.DECODED_CHANGE_LOG).parquet(f"{folder}/log")
-    return landed.select(*schemas.DECODED_CHANGE_LOG.fieldNames())
+    landed = topics.classified_records(records).withColumn("rejected", F.col("reason").isNotNull())
+    landed.write.partitionBy("rejected", "source_table").parquet(folder)
+    return spark.read.schema(landed.schema).parquet(folder).filter(~F.col("rejected")).select(*schemas.DECODED_CHANGE_LOG.fieldNames())
 
 
 def dead_letter_records(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -393,6 +413,12 @@ def dead_letter_records(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.parquet(folder).select("topic", "partition", "offset", "value", "reason")
 
 
+def topic_schema_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Fields and JSON types found in each topic's records, and since when, to notice changed source tables."""
+    (records,) = _logs(spark, base_dir, "topic_records")
+    return topics.field_history(records)
+
+
 def envelope_unwrap(spark: SparkSession, base_dir: str) -> DataFrame:
     """Envelope records flattened to image, op, table and source time."""
     (records,) = _logs(spark, base_dir, "topic_records")

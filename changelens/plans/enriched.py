@@ -8,12 +8,12 @@ are present only when the as-of customer event exists and is not a delete.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from changelens.functions.columns import full_name_lenient, ms_to_timestamp, not_delete
 from changelens.operators.asof import asof_lookup
-from changelens.operators.changelog import last_per_key
+from changelens.operators.changelog import current_table, last_per_key
 
 CUSTOMER_ATTRIBUTES = ["email", "first_name", "last_name", "city", "country", "tier", "__op"]
 
@@ -80,11 +80,20 @@ def _document_columns(df: DataFrame) -> list:
     ]
 
 
-def enriched_orders(order_log: DataFrame, customer_log: DataFrame, bucket_ms: int | None = None) -> DataFrame:
-    """One document per order, from its last non-delete event."""
+def enriched_orders(
+    order_log: DataFrame, customer_log: DataFrame, bucket_ms: int | None = None, during: Column | None = None
+) -> DataFrame:
+    """One document per order, from its last non-delete event.
+
+    ``during``, a condition on the event's commit time, leaves out documents of
+    other times before customers are looked up.
+    """
     live = order_log.filter(not_delete("__op"))
+    last = last_per_key(live, ["id"])
+    if during is not None:
+        last, live = last.filter(during), live.filter(during)
     # every non-delete event covers the (customer, bucket) pairs of the last ones
-    looked = _with_customer(last_per_key(live, ["id"]), customer_log, bucket_ms, dedupe=False, probe_source=live)
+    looked = _with_customer(last, customer_log, bucket_ms, dedupe=False, probe_source=live)
     return looked.select(*_document_columns(looked))
 
 
@@ -101,6 +110,29 @@ def orders_by_tier(enriched: DataFrame, tier: str = "GOLD") -> DataFrame:
     return enriched.filter(F.col("customer_tier") == F.lit(tier))
 
 
-def orders_in_time_range(enriched: DataFrame, start, end) -> DataFrame:
+def orders_in_time_range(order_log: DataFrame, customer_log: DataFrame, start, end) -> DataFrame:
     """The dashboard's time filter: event_time in the half-open range [start, end)."""
-    return enriched.filter((F.col("event_time") >= F.lit(start)) & (F.col("event_time") < F.lit(end)))
+    event_time = ms_to_timestamp("__source_ts_ms")
+    return enriched_orders(order_log, customer_log, during=(event_time >= F.lit(start)) & (event_time < F.lit(end)))
+
+
+def index_changes(order_log: DataFrame, customer_log: DataFrame, since_ms: int) -> DataFrame:
+    """What brings an index of enriched orders, loaded at ``since_ms``, up to date.
+
+    One row per order whose document changed: ``action`` is 'index' with the new
+    document, or 'delete' with nulls. A document depends on no event later than
+    its order's last one, so only orders with an event since the load can
+    differ, and both states are computed for those alone.
+    """
+    recent = F.col("__source_ts_ms") >= F.lit(since_ms)
+    events = order_log.join(order_log.filter(recent).select("id").distinct(), "id", "left_semi")
+
+    def index(orders: DataFrame, customers: DataFrame, name: str) -> DataFrame:
+        documents = enriched_orders(current_table(orders, orders.columns), customers)
+        return documents.select("order_id", F.struct(*ENRICHED_COLUMNS[1:]).alias(name))
+
+    old = index(events.filter(~recent), customer_log.filter(~recent), "old")
+    both = old.join(index(events, customer_log, "new"), "order_id", "full_outer")
+    changed = both.filter(~F.col("old").eqNullSafe(F.col("new")))
+    action = F.when(F.col("new").isNull(), F.lit("delete")).otherwise(F.lit("index"))
+    return changed.select(action.alias("action"), "order_id", "new.*")

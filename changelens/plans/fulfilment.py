@@ -53,6 +53,8 @@ def revenue_by_tier_daily(
         dim_columns=["tier", "__op"],
         out="cust",
         bucket_ms=bucket_ms,
+        # every qualifying event covers the (customer, bucket) pairs of the bookings
+        probe_source=order_log.filter(is_booking_event()),
     )
     known = F.col("cust").isNotNull() & not_delete("cust.__op")
     tier = F.when(known, F.coalesce(F.col("cust.tier"), F.lit("UNKNOWN"))).otherwise(F.lit("UNKNOWN"))

@@ -7,7 +7,7 @@ rendered as ISO-8601 UTC text ending in Z, money as JSON numbers.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changelens.functions.columns import iso_utc
@@ -15,17 +15,20 @@ from changelens.plans.customer360 import C360_COLUMNS
 from changelens.plans.enriched import ENRICHED_COLUMNS
 
 
-def to_documents(view: DataFrame, index: str, keys: list[str], fields: list[str], keep_nulls: bool) -> DataFrame:
+def _document(view: DataFrame, fields: list[str], keep_nulls: bool) -> Column:
     types = dict(view.dtypes)
     rendered = [
         iso_utc(c).alias(c) if types[c] in ("timestamp", "timestamp_ntz") else F.col(c) for c in fields
     ]
-    options = {"ignoreNullFields": "true" if not keep_nulls else "false"}
+    return F.to_json(F.struct(*rendered), {"ignoreNullFields": "true" if not keep_nulls else "false"})
+
+
+def to_documents(view: DataFrame, index: str, keys: list[str], fields: list[str], keep_nulls: bool) -> DataFrame:
     doc_id = F.concat_ws("_", *[F.col(k).cast("string") for k in keys])
     return view.select(
         F.lit(index).alias("index_name"),
         doc_id.alias("doc_id"),
-        F.to_json(F.struct(*rendered), options).alias("doc"),
+        _document(view, fields, keep_nulls).alias("doc"),
     )
 
 
@@ -46,6 +49,14 @@ def bulk_lines(docs: DataFrame) -> DataFrame:
     return docs.select(F.concat(action, F.lit("\n"), F.col("doc")).alias("value"))
 
 
+def bulk_actions(changes: DataFrame, index: str = "enriched-orders") -> DataFrame:
+    """Bulk request bodies for ``plans.enriched.index_changes``: an action line, followed by the document unless it is a delete."""
+    target = F.to_json(F.struct(F.lit(index).alias("_index"), F.col("order_id").cast("string").alias("_id")))
+    line = F.concat(F.lit('{"'), F.col("action"), F.lit('":'), target, F.lit("}"))
+    body = _document(changes, ENRICHED_COLUMNS, keep_nulls=False)
+    return changes.select(F.when(F.col("action") == "delete", line).otherwise(F.concat(line, F.lit("\n"), body)).alias("value"))
+
+
 def write_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Write documents keyed by doc_id as JSON lines grouped by index, and the
     same documents as bulk-index request bodies, into a new folder; return

@@ -117,11 +117,37 @@ def _typed_log(p: DataFrame, decimals: str, extra: list[str] = (), keep: tuple[s
     return p.select(*out)
 
 
+def _reject_reason() -> Column:
+    return F.when(F.col("__keys").isNull(), F.lit("unparseable")).when(F.col("__id").isNull(), F.lit("missing_id"))
+
+
+def classified_records(records: DataFrame, decimals: str = "base64") -> DataFrame:
+    """Every data-topic record parsed once: the columns of the typed log, then
+    ``reason`` and the raw ``value``, which are null unless the record can't be decoded."""
+    p = parse_records(records).withColumn("reason", _reject_reason())
+    raw = F.when(F.col("reason").isNotNull(), F.col("value"))
+    return _typed_log(p.withColumn("value", raw), decimals, keep=("reason", "value"))
+
+
+def field_history(records: DataFrame) -> DataFrame:
+    """Which top-level image fields the decodable records hold, with which JSON
+    types, and when each was first and last seen. Change metadata (``__`` names) is left out."""
+    p = parse_records(records).filter(F.col("__keys").isNotNull() & F.col("__id").isNotNull())
+    image = F.try_parse_json(F.when(F.col("__envelope"), F.col("__image_json")).otherwise(F.col("value")))
+    fields = p.select("topic", "ts", F.explode(image.cast("map<string,variant>")).alias("field", "__value"))
+    kind = F.regexp_extract(F.schema_of_variant("__value"), "^[A-Z]+", 0)
+    names = {"STRING": "string", "BOOLEAN": "boolean", "OBJECT": "object", "ARRAY": "array", "VOID": "null"}
+    json_type = F.coalesce(*[F.when(kind == k, F.lit(v)) for k, v in names.items()], F.when(F.col("__value").isNull(), F.lit("null")), F.lit("number"))
+    return (
+        fields.filter(~F.col("field").startswith("__"))
+        .groupBy("topic", "field", json_type.alias("json_type"))
+        .agg(F.count(F.lit(1)).alias("records"), F.min("ts").alias("first_seen"), F.max("ts").alias("last_seen"))
+    )
+
+
 def dead_letters(records: DataFrame) -> DataFrame:
     """Data-topic records with a value that cannot be decoded, with the reason."""
-    p = parse_records(records)
-    reason = F.when(F.col("__keys").isNull(), F.lit("unparseable")).when(F.col("__id").isNull(), F.lit("missing_id"))
-    return p.withColumn("reason", reason).filter(F.col("reason").isNotNull()).select(
+    return parse_records(records).withColumn("reason", _reject_reason()).filter(F.col("reason").isNotNull()).select(
         "topic", "partition", "offset", "value", "reason"
     )
 

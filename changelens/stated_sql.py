@@ -48,6 +48,7 @@ _FILES = {
     "product_stock_daily": "plans/product_stock_daily.sql",
     "initial_snapshot_events": "sources/initial_snapshot_events.sql",
     "customers_from_dump_and_log": "sources/customers_from_dump_and_log.sql",
+    "reconcile_log_with_dumps": "sources/reconcile_log_with_dumps.sql",
     "topic_compaction": "sources/topic_compaction.sql",
     "topic_route": "sources/topic_route.sql",
 }
@@ -56,6 +57,7 @@ _FILES = {
 _OVER = {
     "orders_by_tier": ("plans/orders_by_tier.sql", "enriched_orders"),
     "orders_in_time_range": ("plans/orders_in_time_range.sql", "enriched_orders"),
+    "order_index_sync": ("plans/order_index_sync.sql", "enriched_orders"),
     "revenue_by_category": ("plans/revenue_by_category.sql", "revenue_by_window_booked"),
 }
 

@@ -3,7 +3,7 @@
 On a cluster this is the shared folder named by ``spark.checkpoint.dir`` (or
 the context's checkpoint directory). Only a local session that names none
 gets a fresh private folder, registered as its checkpoint directory; a
-cluster session without one is an error, because executors would otherwise
+cluster or remote session without one is an error, because executors would otherwise
 write to their own local disks.
 """
 
@@ -35,18 +35,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     if configured:
         return configured.rstrip("/")
     sc = _context(spark)
-    if sc is not None:
-        current = sc.getCheckpointDir()
-        if current:
-            return current.rstrip("/")
-        if not sc.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-    key = id(sc) if sc is not None else id(spark)
-    if key not in _LOCAL_ROOTS:
-        _LOCAL_ROOTS[key] = tempfile.mkdtemp(prefix="changelens-")
-        if sc is not None:
-            sc.setCheckpointDir(_LOCAL_ROOTS[key])
-    return _LOCAL_ROOTS[key]
+    current = sc.getCheckpointDir() if sc is not None else None
+    if current:
+        return current.rstrip("/")
+    if sc is None or not sc.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
+    if id(sc) not in _LOCAL_ROOTS:
+        _LOCAL_ROOTS[id(sc)] = tempfile.mkdtemp(prefix="changelens-")
+        sc.setCheckpointDir(_LOCAL_ROOTS[id(sc)])
+    return _LOCAL_ROOTS[id(sc)]
 
 
 def job_dir(spark: SparkSession, job: str, source: str) -> str:

@@ -7,8 +7,10 @@ import tempfile
 from decimal import Decimal
 
 import pyarrow.parquet as pq
+import pytest
+from pyspark.errors import PySparkNotImplementedError
 
-from changelens import schemas
+from changelens import schemas, workspace
 from changelens.session import recommended_conf
 from changelens.sources import topics
 from tests.conftest import data_dir
@@ -44,3 +46,20 @@ def test_number_encoded_decimals(spark):
     records = spark.createDataFrame(rows, schemas.TOPIC_RECORDS)
     got = {r.id: r.price for r in topics.decode_change_records(records, decimals="number").collect()}
     assert got == {1: Decimal("1499.00"), 2: Decimal("149.99")}
+
+
+def test_a_remote_session_without_a_shared_folder_is_an_error():
+    class Remote:
+        """Stands in for a session without a SparkContext or a checkpoint folder."""
+
+        class conf:
+            @staticmethod
+            def get(name, default):
+                return default
+
+        @property
+        def sparkContext(self):
+            raise PySparkNotImplementedError(errorClass="NOT_IMPLEMENTED", messageParameters={"feature": "sparkContext"})
+
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        workspace.checkpoint_root(Remote())

@@ -133,3 +133,31 @@ def test_encode_then_decode_round_trip(spark):
         assert back.source_ts_ms == original["__source_ts_ms"]
     value = json.loads(encoded.filter("__seq = 2").first().value)
     assert value["status"] is None and "total_amount" in value
+
+
+def test_field_history_equals_a_count_over_parsed_json(spark):
+    # Made-up records: an envelope with nulls, nested values, a field no reader declares, and ones that can't be decoded.
+    values = [
+        '{"id": 7, "status": "PLACED", "extra": 1.5, "flag": true, "__op": "c", "Extra": [1], "o": {"a": null}}',
+        '{"id": "8", "status": null, "extra": "1.5"}',
+        '{"before": null, "after": {"id": 9, "status": null, "note": {"x": 1}, "n": 1e3}, "op": "c", "source": {"table": "orders"}}',
+        '{"before": {"id": 9, "flag": false}, "after": null, "op": "d", "source": {"table": "orders"}}',
+        '{"status": "PLACED"}', "{bad", None,
+    ]
+    at = [dt.datetime(2024, 3, 1, 10, k, tzinfo=dt.timezone.utc) for k in range(len(values))]
+    rows = [("cdc.ecommerce.orders", 0, k, t, v) for k, (t, v) in enumerate(zip(at, values))]
+    got = topics.field_history(spark.createDataFrame(rows, "topic string, partition int, offset long, ts timestamp, value string"))
+    kinds = {str: "string", bool: "boolean", int: "number", float: "number", dict: "object", list: "array", type(None): "null"}
+    expected = {}
+    for t, value in zip(at[:4], values[:4]):
+        image = json.loads(value)
+        if "after" in image:
+            image = image["after"] or image["before"]
+        for field, x in image.items():
+            if not field.startswith("__"):
+                n, first, _ = expected.get((field, kinds[type(x)]), (0, t, t))
+                expected[field, kinds[type(x)]] = (n + 1, first, t)
+    seen = got.withColumn("a", F.unix_seconds("first_seen")).withColumn("b", F.unix_seconds("last_seen")).collect()
+    assert {(r.field, r.json_type): (r.records, r.a, r.b) for r in seen} == {
+        k: (n, int(a.timestamp()), int(b.timestamp())) for k, (n, a, b) in expected.items()
+    }
