@@ -1,10 +1,11 @@
 """Find documents that repeat or paraphrase items of a benchmark.
 
 Benchmark items are cut into short passages, weighted by TF-IDF with document
-frequencies from the whole corpus, and factorised by a randomised SVD whose
-products are computed by Spark tasks. Every passage of the corpus is folded
-into that latent space, and those with a high cosine to a benchmark passage
-are candidates. A candidate counts if the longest common subsequence of words
+frequencies from the whole corpus, and factorised by randomised SVDs in Spark
+tasks. Each latent space has as many directions as passages, so none of them
+loses weight however large the benchmark is. Every passage of the corpus is
+folded into the spaces that share enough words with it, and those with a high
+cosine to a benchmark passage are candidates. A candidate counts if the longest common subsequence of words
 covers most of the item, and, unless the copy is nearly complete, if the
 item's answer is there as well.
 
@@ -27,6 +28,7 @@ from changelens.llm.words import Words, pieces, words_of
 
 #: Words between passage starts; a passage is two steps long.
 STEP = 16
+#: Passages, and so directions at most, of one latent space.
 RANK = 256
 COSINE = 0.4
 #: Share of the item's words that must appear in order, and the share from which the answer needn't be checked.
@@ -36,6 +38,16 @@ LEAST_WORDS = 5
 BLOCK_ITEMS = 5000
 
 
+@dataclass
+class Space:
+    """A latent space that holds up to RANK passages of the benchmark whole."""
+
+    terms: np.ndarray
+    latent: np.ndarray
+    passages: np.ndarray
+    item_of: np.ndarray
+
+
 @dataclass
 class Block:
     """A block of benchmark items with all that a task needs to find them."""
@@ -46,9 +58,7 @@ class Block:
     terms: np.ndarray
     idf: np.ndarray = field(default_factory=lambda: np.zeros(0))
     unseen: float = 1.0
-    latent: np.ndarray = field(default_factory=lambda: np.zeros((0, 0)))
-    passages: np.ndarray = field(default_factory=lambda: np.zeros((0, 0)))
-    item_of: np.ndarray = field(default_factory=lambda: np.zeros(0, dtype=int))
+    spaces: list[Space] = field(default_factory=list)
 
     def look_up(self, hashes: np.ndarray) -> np.ndarray:
         """Numbers of the terms, or -1."""
@@ -105,37 +115,39 @@ def _passage_terms(block: Block) -> tuple[list[np.ndarray], list[int]]:
     return terms, item_of
 
 
-def _rows(terms: list[np.ndarray], idf: np.ndarray, table: np.ndarray) -> np.ndarray:
-    """Products of normalised TF-IDF rows with a table of one row per term."""
-    out = np.zeros((len(terms), table.shape[1]), dtype=np.float32)
-    for k, x in enumerate(terms):
-        out[k] = idf[x] @ table[x] / np.linalg.norm(np.bincount(x, idf[x]))
-    return out
-
-
-def _factorise(spark: SparkSession, terms: list[np.ndarray], idf: np.ndarray, power: int = 2) -> np.ndarray:
-    """Leading right singular vectors of the TF-IDF matrix of passages, one row per term.
-
-    Each round multiplies a random start by the matrix and its transpose,
-    summed over the passages that each task holds.
-    """
-    basis = np.random.default_rng(0).normal(size=(len(idf), min(RANK, len(terms), len(idf)))).astype(np.float32)
-    passages = spark.createDataFrame([(x.tolist(),) for x in terms], "terms array<long>").repartition(min(8, len(terms)))
+def _factorise(rows: list[np.ndarray], idf: np.ndarray, power: int = 2) -> tuple[np.ndarray, np.ndarray]:
+    """Right singular vectors of the TF-IDF matrix of passages, one row per term, and the passages in their space."""
+    matrix = np.array([np.bincount(x, idf[x], len(idf)) for x in rows], dtype=np.float32)
+    matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
+    basis = np.random.default_rng(0).normal(size=(len(idf), min(matrix.shape))).astype(np.float32)
     for _ in range(power + 1):
-        shared = spark.sparkContext.broadcast((idf, np.linalg.qr(basis)[0].astype(np.float32)))
+        basis = matrix.T @ (matrix @ np.linalg.qr(basis)[0])
+    latent = np.linalg.qr(basis)[0]
+    return latent, matrix @ latent
 
-        def multiply(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-            idf, table = shared.value
-            out = np.zeros_like(table)
-            for batch in batches:
-                rows = [np.array(x) for x in batch.column("terms").to_pylist()]
-                for x, product in zip(rows, _rows(rows, idf, table), strict=True):
-                    np.add.at(out, x, np.outer(idf[x] / np.linalg.norm(np.bincount(x, idf[x])), product))
-            yield pa.RecordBatch.from_arrays([pa.array([out.tobytes()])], ["part"])
 
-        parts = passages.mapInArrow(multiply, "part binary").collect()  # up to eight of them
-        basis = sum(np.frombuffer(r.part, dtype=np.float32) for r in parts).reshape(len(idf), -1)
-    return np.linalg.qr(basis)[0].astype(np.float32)
+def _spaces(spark: SparkSession, block: Block) -> list[Space]:
+    """Latent spaces of all passages of the block, RANK of them in each."""
+    passages, item_of = _passage_terms(block)
+    terms, rows = [], []
+    for at in range(0, len(passages), RANK):
+        part = passages[at : at + RANK]
+        terms.append(np.unique(np.concatenate(part)))
+        rows.append((len(rows), [np.searchsorted(terms[-1], x).tolist() for x in part], block.idf[terms[-1]].tolist()))
+
+    def factorise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                found = _factorise([np.array(x) for x in row["passages"]], np.array(row["idf"], dtype=np.float32))
+                yield pa.RecordBatch.from_pylist([{"space": row["space"], "latent": found[0].tobytes(), "folded": found[1].tobytes()}])
+
+    given = spark.createDataFrame(rows, "space long, passages array<array<long>>, idf array<float>").repartition(len(rows))
+    out = []
+    for r in sorted(given.mapInArrow(factorise, "space long, latent binary, folded binary").collect()):  # bounded by the block
+        latent = np.frombuffer(r.latent, dtype=np.float32).reshape(len(terms[r.space]), -1)
+        folded = np.frombuffer(r.folded, dtype=np.float32).reshape(-1, latent.shape[1])
+        out.append(Space(terms[r.space], latent, folded, np.array(item_of[r.space * RANK :][:RANK])))
+    return out
 
 
 def _common(item: list[int], masks: dict[int, int], text: list[int]) -> int:
@@ -159,8 +171,13 @@ class Finder:
             for k, word in enumerate(item.tolist()):
                 masks[word] = masks.get(word, 0) | 1 << k
             self.masks.append(masks)
-        self.table = np.vstack([block.latent * block.idf[:, None], np.zeros((1, block.latent.shape[1]))]).astype(np.float32)
         self.square = np.append(block.idf**2, block.unseen**2)
+        self.spaces = []
+        for space in block.spaces:
+            row = np.full(len(self.square), len(space.terms))
+            row[space.terms] = np.arange(len(space.terms))
+            table = np.vstack([space.latent * block.idf[space.terms, None], np.zeros((1, space.latent.shape[1]), dtype=np.float32)])
+            self.spaces.append((space, row, table, np.where(row < len(space.terms), self.square, 0)))
 
     def candidates(self, words: Words, hashes: np.ndarray) -> Iterator[tuple[int, int, int, float]]:
         """(text, item, first word of the passage, cosine) for passages close to one of the benchmark's."""
@@ -180,10 +197,14 @@ class Finder:
         for part in np.array_split(near, len(near) // 500 + 1):
             at = begin[part][:, None] + np.arange(2 * STEP)
             inside = at < words.first[text[part] + 1][:, None]
-            latent = self.table[np.where(inside, term[np.minimum(at, len(term) - 1)], -1)].sum(axis=1)
-            cosine = latent @ self.block.passages.T / np.sqrt(norm[part])[:, None]
-            for k, passage in np.argwhere(cosine >= COSINE):
-                yield int(text[part[k]]), int(self.block.item_of[passage]), int(begin[part[k]]), float(cosine[k, passage])
+            terms = np.where(inside, term[np.minimum(at, len(term) - 1)], -1)
+            for space, row, table, square in self.spaces:
+                close = np.flatnonzero(square[terms].sum(axis=1) >= COSINE**2 * norm[part])
+                latent = table[row[terms[close]]].sum(axis=1)
+                cosine = latent @ space.passages.T / np.sqrt(norm[part[close]])[:, None]
+                for k, passage in np.argwhere(cosine >= COSINE):
+                    window = part[close[k]]
+                    yield int(text[window]), int(space.item_of[passage]), int(begin[window]), float(cosine[k, passage])
 
     def find(self, texts: pa.Array) -> dict[tuple[int, int], tuple[float, float]]:
         """(text, item) to (share of the item's words found in order, cosine)."""
@@ -232,11 +253,7 @@ def _blocks(docs: DataFrame, benchmark: DataFrame) -> Iterator[Block]:
                 found, n = _document_frequencies(docs, block)
                 block.idf = np.log((n + 1) / (found + 1)).astype(np.float32) + 1
                 block.unseen = float(block.idf.mean())
-                terms, item_of = _passage_terms(block)
-                block.latent = _factorise(docs.sparkSession, terms, block.idf)
-                passages = _rows(terms, block.idf, block.latent)
-                block.passages = passages / np.maximum(np.linalg.norm(passages, axis=1, keepdims=True), 1e-9)
-                block.item_of = np.array(item_of)
+                block.spaces = _spaces(docs.sparkSession, block)
                 yield block
         if row is None:
             return

@@ -47,6 +47,19 @@ def test_blocks_of_items_give_the_same(tables, monkeypatch):
     assert {(r.doc_id, r.item_id) for r in dc.benchmark_matches(docs, benchmark).collect()} == want
 
 
+def test_exact_copies_of_a_large_benchmark_are_found(spark):
+    rng = np.random.default_rng(7)
+    text = lambda n: " ".join(f"w{k}" for k in np.where(rng.random(n) < 0.3, rng.integers(50, size=n), rng.integers(20_000, size=n)))
+    items = [text(int(n)) for n in rng.integers(15, 60, 2000)]
+    copied = range(0, 2000, 10)
+    docs = [(i, f"{text(100)} {items[i]} {text(100)}") for i in copied] + [(i, text(250)) for i in range(2000, 2200)]
+    docs = spark.createDataFrame(docs, "doc_id long, text string")
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in dc.benchmark_matches(docs, benchmark).collect()}
+    assert {(i, i) for i in copied} - found == set()
+    assert not {r.doc_id for r in dc.without_benchmark(docs, benchmark).collect()} & set(copied)
+
+
 def test_empty_tables(tables):
     docs, benchmark, _ = tables
     assert dc.benchmark_matches(docs.limit(0), benchmark).count() == 0
