@@ -24,13 +24,22 @@ class Frequent:
     keys: np.ndarray
     values: np.ndarray
 
+    def _find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        if not len(self.keys):
+            return np.zeros(len(keys), dtype=np.int64), np.zeros(len(keys), dtype=bool)
+        at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
+        return at, self.keys[at] == keys
+
+    def each(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The first number of each key, 0 for keys that aren't frequent, and which keys those are."""
+        at, found = self._find(keys)
+        return np.where(found, self.values[at, 0] if len(self.keys) else 0.0, 0.0), ~found
+
     def sums(self, keys: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Sums over each list ``keys[first[i]:first[i + 1]]``, and which keys are not among the frequent ones."""
-        found = np.zeros(len(keys), dtype=bool)
+        at, found = self._find(keys)
         totals = np.zeros((len(first) - 1, self.values.shape[1]))
-        if len(self.keys) and len(keys):
-            at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
-            found = self.keys[at] == keys
+        if found.any():
             filled = np.diff(first) > 0
             for k in range(self.values.shape[1]):
                 totals[filled, k] = np.add.reduceat(np.where(found, self.values[at, k], 0), first[:-1][filled])
