@@ -31,6 +31,8 @@ from changelens.llm.tables import read, written
 from changelens.llm.words import pieces, words_of
 
 SEED = 42
+#: Bytes of text, and shingles, worked off at once.
+_PIECE, _SLICE = 1 << 19, 1 << 14
 
 
 def _text_fingerprints(texts: pa.Array, shingle_words: int) -> np.ndarray:
@@ -44,12 +46,14 @@ def _text_fingerprints(texts: pa.Array, shingle_words: int) -> np.ndarray:
     at = np.arange(first[-1]) - first[text] + words.first[text]
     to = np.minimum(at + shingle_words, words.first[text + 1]) - 1
     digest = xxhash.xxh64_intdigest
-    spans = zip(words.starts[at].tolist(), words.ends[to].tolist(), strict=True)
-    hashes = np.fromiter((digest(raw[a:b], SEED) for a, b in spans), dtype="<u8", count=len(at))
     ones = np.zeros((len(counts), 64), dtype=np.int64)
-    if len(hashes):
+    for a in range(0, len(at), _SLICE):  # in slices, as the bits take many times the room of the text
+        here = slice(a, a + _SLICE)
+        spans = zip(words.starts[at[here]].tolist(), words.ends[to[here]].tolist(), strict=True)
+        hashes = np.fromiter((digest(raw[x:y], SEED) for x, y in spans), dtype="<u8", count=len(at[here]))
         bits = np.unpackbits(hashes.view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")
-        ones[shingles > 0] = np.add.reduceat(bits, first[:-1][shingles > 0], axis=0, dtype=np.int64)
+        begins = np.flatnonzero(np.diff(text[here], prepend=-1))
+        ones[text[here][begins]] += np.add.reduceat(bits, begins, axis=0, dtype=np.int64)
     return np.packbits(2 * ones > shingles[:, None], axis=1, bitorder="little").view("<i8").ravel()
 
 
@@ -63,7 +67,7 @@ def fingerprints(docs: DataFrame, shingle_words: int = 4) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = batch.column("text")
-            for a, b in pieces(texts):
+            for a, b in pieces(texts, _PIECE):
                 fp = _text_fingerprints(texts.slice(a, b - a), shingle_words)
                 yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(a, b - a), pa.array(fp)], ["doc_id", "fp"])
 

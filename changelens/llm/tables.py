@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from changelens.sources.tables import table_path
 from changelens.workspace import checkpoint_root
@@ -28,3 +29,9 @@ def written(df: DataFrame, name: str) -> DataFrame:
     path = fresh_dir(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def sampled_texts(docs: DataFrame, ids: list[int]) -> dict[int, str]:
+    """The texts of a bounded list of doc_ids, of several rows with one id the first text in order."""
+    rows = docs.filter(F.col("doc_id").isin(ids)).groupBy("doc_id").agg(F.min("text").alias("text"))
+    return {r.doc_id: r.text for r in rows.collect()}

@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changelens.llm.tables import read
+from changelens.llm.tables import read, sampled_texts
 from changelens.llm.words import Words, pieces, span_hashes, words_of
 
 #: Words of a passage; passages start every half of it.
@@ -32,6 +32,8 @@ PASSAGE = 4
 GRAMS = (3, 4, 5)
 BUCKETS = 1 << 20
 DIM = 8
+#: Bytes of text scored at once.
+_PIECE = 1 << 19
 _CODES = np.random.default_rng(1).integers(1, 1 << 63, 256, dtype=np.uint64)
 
 
@@ -143,7 +145,7 @@ def train(texts: list[str], toxic: np.ndarray, rounds: int = 80, rate: float = 0
 def score(model: Model, texts: pa.Array) -> np.ndarray:
     """Probability of the toxic class for each text; one without words gets the bias alone."""
     out = []
-    for a, b in pieces(texts):
+    for a, b in pieces(texts, _PIECE):
         words = words_of(texts.slice(a, b - a), lower=True)
         worst = np.full(b - a, model.bias)
         if len(words.starts):
@@ -171,13 +173,15 @@ def fit(docs: DataFrame, labels: DataFrame, per_class: int = 1500, max_chars: in
     """
     known = labels.filter(~held_out(F.col("doc_id")) & F.col("toxic").isNotNull())
     known = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    chosen = None
+    short = docs.filter(F.length("text") <= max_chars)
+    labelled = known.join(short.select("doc_id"), "doc_id", "left_semi")  # ids alone; texts are fetched for the sample only
+    label: dict[int, int] = {}
     for toxic in (0, 1):
-        of = known.filter(F.col("toxic") == toxic).join(docs.filter(F.length("text") <= max_chars).select("doc_id", "text"), "doc_id")
-        of = of.orderBy(F.xxhash64("doc_id"), "doc_id", "text").limit(per_class)
-        chosen = of if chosen is None else chosen.union(of)
-    rows = chosen.select("text", "toxic").toPandas()
-    return train(rows.text.tolist(), rows.toxic.to_numpy(dtype=bool))
+        of = labelled.filter(F.col("toxic") == toxic).orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_class)
+        label |= {r.doc_id: toxic for r in of.select("doc_id").collect()}
+    texts = sampled_texts(short, list(label))
+    order = sorted(texts, key=lambda i: (label[i], i))
+    return train([texts[i] for i in order], np.array([label[i] for i in order], dtype=bool))
 
 
 def toxicity(docs: DataFrame, model: Model) -> DataFrame:
