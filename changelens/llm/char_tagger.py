@@ -121,16 +121,21 @@ def train(rows: np.ndarray, tags: np.ndarray, symbols: int, kinds: int, steps: i
     return p
 
 
-def decode(p: Params, rows: np.ndarray) -> np.ndarray:
-    """The likeliest sequence of tags of each row."""
-    scores = _scores(p, rows)[0]
-    best, came = scores[0], []
-    for t in range(1, len(scores)):
+def scores(p: Params, rows: np.ndarray) -> np.ndarray:
+    """Scores of every tag (rows, steps, tags) for rows of symbols."""
+    return _scores(p, rows)[0].transpose(1, 0, 2)
+
+
+def decode(p: Params, scores: np.ndarray) -> np.ndarray:
+    """The likeliest tags of each row, given scores of single tags (rows, steps, tags)."""
+    came = np.empty((scores.shape[1], len(scores), scores.shape[2]), dtype=np.uint8)
+    best = scores[:, 0]
+    for t in range(1, len(came)):
         options = best[:, :, None] + p["moves"]
-        came.append(options.argmax(axis=1))
-        best = options.max(axis=1) + scores[t]
-    out = np.empty(rows.shape, dtype=np.int64)
+        came[t] = options.argmax(axis=1)
+        best = options.max(axis=1) + scores[:, t]
+    out = np.empty(scores.shape[:2], dtype=np.uint8)
     out[:, -1] = best.argmax(axis=1)
-    for t in reversed(range(len(came))):
-        out[:, t] = came[t][np.arange(len(rows)), out[:, t + 1]]
+    for t in reversed(range(1, len(came))):
+        out[:, t - 1] = came[t][np.arange(len(out)), out[:, t]]
     return out

@@ -4,8 +4,8 @@ Rules find e-mail addresses, IP addresses, payment cards and phone numbers.
 A character tagger learns the same kinds from spans that the rules label in a
 bounded sample of the corpus, a third of them rewritten in ways the rules
 don't accept (a phone number without its plus, a card number with dots). Texts
-are cut into overlapping windows; each character takes its tag from the window
-in which it lies furthest from an end, and spans are read off the result.
+are scored in overlapping windows, whose scores are averaged before the tags of
+a whole stretch of text are decided together.
 
 All kinds contain a digit or an at sign, so stretches without either can't
 hold any and aren't tagged.
@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -22,13 +23,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changelens.llm import char_tagger
-from changelens.llm.tables import read
+from changelens.llm.tables import read, sampled_texts
+from changelens.llm.words import pieces
 
 KINDS = ("email", "ip", "card", "phone")
 Span = tuple[int, int, int]  # kind, start, end
 
 WINDOW = 64
 _STEP = WINDOW // 2
+#: Bytes of text searched at once.
+_PIECE = 1 << 19
 _SYMBOLS = " abcdefghijklmnopqrstuvwxyz0123456789@.+-_()%,:;\"'=/\n"
 _SYMBOL_OF = np.full(129, len(_SYMBOLS), dtype=np.int64)
 for _k, _c in enumerate(_SYMBOLS):
@@ -118,9 +122,10 @@ def examples(texts: list[str], limit: int = 4000, seed: int = 0) -> tuple[np.nda
 
 def fit(docs: DataFrame, sample: int = 2000, max_chars: int = 20_000) -> char_tagger.Params:
     """Train the tagger on spans that the rules find in at most ``sample`` texts of up to ``max_chars`` characters."""
-    hinted = docs.filter((F.length("text") <= max_chars) & F.col("text").rlike(r"[0-9]{2}|@")).select("text")
-    rows = hinted.orderBy(F.xxhash64("text"), "text").limit(sample).collect()
-    return char_tagger.train(*examples([r.text for r in rows]), symbols=len(_SYMBOLS) + 1, kinds=2 * len(KINDS) + 1)
+    hinted = docs.filter((F.length("text") <= max_chars) & F.col("text").rlike(r"[0-9]{2}|@"))
+    ids = [r[0] for r in hinted.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample).collect()]
+    texts = sampled_texts(hinted, ids)
+    return char_tagger.train(*examples([texts[i] for i in sorted(texts)]), symbols=len(_SYMBOLS) + 1, kinds=2 * len(KINDS) + 1)
 
 
 def _plausible(kind: int, value: str) -> bool:
@@ -129,33 +134,74 @@ def _plausible(kind: int, value: str) -> bool:
     return (kind == 0 and "@" in value and "." in value) or (kind == 1 and value.count(".") == 3 and digits >= 4) or (kind == 2 and 13 <= digits <= 19) or (kind == 3 and 9 <= digits <= 15)
 
 
-def tagged_spans(model: char_tagger.Params, texts: list[str]) -> list[list[Span]]:
-    """Spans that the tagger finds in each text."""
-    rows, places, marks = [], [], [np.zeros(0, dtype=np.int64)] * len(texts)
+@dataclass
+class _Stretch:
+    """Part of a text that windows cover without a gap: ``size`` characters from ``start`` on, scored at ``at``."""
+
+    text: int
+    start: int
+    size: int
+    at: int
+
+
+def _windows(texts: list[str]) -> tuple[np.ndarray, np.ndarray, list[_Stretch]]:
+    """Windows around everything that may hold a span, where their scores go, and the stretches they make up."""
+    rows, to, stretches, at = [], [], [], 0
     for k, text in enumerate(texts):
-        if not _HINT.search(text):
+        hints = np.unique(np.fromiter((m.start() // _STEP for m in _HINT.finditer(text)), dtype=np.int64))
+        if not len(hints):
             continue
+        blocks = np.unique(hints[:, None] + np.arange(-2, 2))
+        blocks = blocks[(blocks >= 0) & (blocks * _STEP < len(text))]
         symbols = np.pad(_symbols(text), (0, WINDOW + _STEP))
-        marks[k] = np.zeros(len(symbols), dtype=np.int64)
-        hints = np.unique([m.start() // _STEP for m in _HINT.finditer(text)])
-        for block in np.unique(np.concatenate([hints - 2, hints - 1, hints, hints + 1])):
-            if 0 <= block * _STEP < len(text):
-                rows.append(symbols[block * _STEP : block * _STEP + WINDOW])
-                places.append((k, block * _STEP))
-    for at in range(0, len(rows), 4096):
-        for (k, start), tags in zip(places[at : at + 4096], char_tagger.decode(model, np.array(rows[at : at + 4096])), strict=True):
-            a = 0 if start == 0 else _STEP // 2  # the middle half is this window's to decide
-            marks[k][start + a : start + WINDOW - _STEP // 2] = tags[a : WINDOW - _STEP // 2]
-    out = []
-    for text, mark in zip(texts, marks, strict=True):
-        if not mark.any():
-            out.append([])
-            continue
-        kind = np.where(mark > 0, (mark + 1) // 2, 0)
-        edges = np.flatnonzero(np.append(True, (np.diff(kind) != 0) | (mark[1:] % 2 == 1)))
-        spans = [(int(kind[a]) - 1, int(a), min(int(b), len(text))) for a, b in zip(edges, np.append(edges[1:], len(mark)), strict=True) if kind[a]]
-        out.append([s for s in spans if _plausible(s[0], text[s[1] : s[2]])])
-    return out
+        rows.append(np.lib.stride_tricks.sliding_window_view(symbols, WINDOW)[blocks * _STEP])
+        for run in np.split(blocks, np.flatnonzero(np.diff(blocks) > 1) + 1):
+            to.append(at + _STEP * np.arange(len(run)))
+            stretches.append(_Stretch(k, int(run[0]) * _STEP, _STEP * (len(run) - 1) + WINDOW, at))
+            at += stretches[-1].size
+    return np.concatenate([np.zeros((0, WINDOW), dtype=np.int64), *rows]), np.concatenate([np.zeros(0, dtype=np.int64), *to]), stretches
+
+
+def tagged_spans(model: char_tagger.Params, texts: list[str]) -> list[list[Span]]:
+    """Spans that the tagger finds in each text.
+
+    A character's scores are averaged over the windows it lies in, more so the
+    nearer it is to their middles; then the likeliest tags are found for whole
+    stretches, so no span is torn where windows meet.
+    """
+    rows, to, stretches = _windows(texts)
+    total = np.zeros((sum(s.size for s in stretches), 2 * len(KINDS) + 1), dtype=np.float32)
+    weights = np.zeros((len(total), 1), dtype=np.float32)
+    near = np.minimum(np.arange(1, WINDOW + 1), np.arange(WINDOW, 0, -1)).astype(np.float32)[:, None]
+    for a in range(0, len(rows), 512):
+        found = char_tagger.scores(model, rows[a : a + 512]) * near
+        for part in (slice(0, None, 2), slice(1, None, 2)):  # every other window, as those don't overlap
+            places = to[a : a + 512][part, None] + np.arange(WINDOW)
+            total[places] += found[part]
+            weights[places] += near
+    total /= np.maximum(weights, 1e-9)
+
+    out: list[list[Span]] = [[] for _ in texts]
+    stretches.sort(key=lambda s: s.size)
+    while stretches:  # the longest first, together with others while there is room
+        size = stretches[-1].size
+        group = stretches[-max(1, (1 << 18) // size) :]
+        del stretches[-len(group) :]
+        scores = np.full((len(group), size, total.shape[1]), -1e9, dtype=np.float32)
+        scores[:, :, 0] = 0  # nothing follows the end of a stretch
+        for row, s in zip(scores, group, strict=True):
+            row[: s.size] = total[s.at : s.at + s.size]
+        for tags, s in zip(char_tagger.decode(model, scores), group, strict=True):
+            if tags.any():
+                out[s.text] += _spans(tags, s.start, texts[s.text])
+    return [sorted(spans, key=lambda s: s[1]) for spans in out]
+
+
+def _spans(tags: np.ndarray, start: int, text: str) -> list[Span]:
+    kind = (tags.astype(np.int64) + 1) // 2
+    edges = np.flatnonzero(np.append(True, (np.diff(kind) != 0) | (tags[1:] % 2 == 1)))
+    spans = [(int(kind[a]) - 1, int(a) + start, min(int(b) + start, len(text))) for a, b in zip(edges, np.append(edges[1:], len(tags)), strict=True) if kind[a]]
+    return [s for s in spans if _plausible(s[0], text[s[1] : s[2]])]
 
 
 def _listed(spans: list[Span]) -> str:
@@ -174,8 +220,8 @@ def find_personal_data(docs: DataFrame, model: char_tagger.Params) -> DataFrame:
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, batch.num_rows, 500):
-                part = batch.slice(at, 500)
+            for a, b in pieces(batch.column("text"), _PIECE):
+                part = batch.slice(a, b - a)
                 texts = [t or "" for t in part.column("text").to_pylist()]
                 base = [rule_spans(t) for t in texts]
                 more = tagged_spans(shared.value, texts)

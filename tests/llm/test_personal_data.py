@@ -1,3 +1,4 @@
+import tracemalloc
 import re
 
 import numpy as np
@@ -58,6 +59,24 @@ def test_tagger_learns_spans_and_finds_other_spellings(spark):
     assert pd_.find_personal_data(odd.limit(0), model).count() == 0
 
 
+def test_no_span_is_torn_where_windows_meet(spark):
+    docs = spark.createDataFrame(list(enumerate(made_up_texts(1200, 1))), "doc_id long, text string")
+    model = pd_.fit(docs)
+    found = []
+    for shift in range(pd_.WINDOW):  # the same number at every position of a window
+        text = "of " * 30 + "x" * shift + " call (578) 555-6437 now " + "the " * 20
+        at = text.index("(")
+        found.append(any(kind == 3 and a <= at + 1 and b >= at + 13 for kind, a, b in pd_.tagged_spans(model, [text])[0]))
+    assert np.mean(found) > 0.9
+
+
+def test_long_texts_full_of_digits_take_bounded_memory():
+    tracemalloc.start()
+    pd_.tagged_spans(char_tagger.new_params(len(pd_._SYMBOLS) + 1, 9), ["7 " * 200_000])
+    assert tracemalloc.get_traced_memory()[1] < 200e6
+    tracemalloc.stop()
+
+
 def test_slopes_equal_differences():
     rng = np.random.default_rng(0)
     rows, tags = rng.integers(0, 5, (3, 6)), rng.integers(0, 3, (3, 6))
