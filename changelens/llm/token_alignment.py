@@ -58,6 +58,7 @@ class Side:
 
 @lru_cache(maxsize=1)  # kept by a Python worker from task to task
 def _sides(byte_json: str, piece_model: bytes) -> tuple[Side, Side, pa.Array]:
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one worker a core, and each thread would keep memory of its own
     from sentencepiece import SentencePieceProcessor
     from tokenizers import Tokenizer
 
@@ -205,7 +206,7 @@ def aligned_texts(docs: DataFrame, byte_json: str, piece_model: str) -> DataFram
     shared = docs.sparkSession.sparkContext.broadcast(known)
 
     def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (b.slice(at, 500) for b in batches for at in range(0, b.num_rows, 500)):
             links = batch.column("links")
             first = np.concatenate([[0], np.cumsum(links.value_lengths().to_numpy(zero_copy_only=False))]).astype(np.int64)
             keys = links.flatten().to_numpy()
