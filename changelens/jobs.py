@@ -1,9 +1,9 @@
 """Runnable jobs: each takes a SparkSession and the folder holding the shop
 tables, reads what it needs with declared schemas and returns the result.
 
-Jobs whose output is a keyed view also upsert it into a keyed Parquet table
-under the session's checkpoint folder and return that table, so rerunning a
-job on the same input leaves the view unchanged.
+Jobs whose output is a served view also write it under the session's checkpoint
+folder and return what they wrote; rerunning a job on the same input leaves the
+view unchanged.
 """
 
 from __future__ import annotations
@@ -15,11 +15,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changelens import schemas, workspace
+from changelens.functions.columns import EVENT_ORDER, is_delete
 from changelens.operators import audits, changelog, history, ledger, monitoring
-from changelens.plans import customer360, customer360_state, enriched, fulfilment, revenue
+from changelens.plans import customer360, customer360_daily, enriched, fulfilment, revenue
 from changelens.sinks import documents
-from changelens.sinks.keyed import KeyedTable
+from changelens.sinks.upserts import UpsertTable
 from changelens.sources import dumps, tables, topics
+from changelens.streaming import live
 
 
 def _logs(spark: SparkSession, base_dir: str, *names: str) -> list[DataFrame]:
@@ -30,14 +32,18 @@ def _run_id() -> int:
     return time.time_ns() // 1000
 
 
-def upsert_view(spark: SparkSession, view: DataFrame, job: str, base_dir: str, key: list[str], obsolete: str = "keep") -> DataFrame:
-    """Upsert a freshly computed view into its keyed table and return the table.
+def upsert_view(spark: SparkSession, view: DataFrame, job: str, base_dir: str, key: list[str]) -> DataFrame:
+    """Upsert a freshly computed view by its key and return the stored one; keys that the view no longer has stay."""
+    table = UpsertTable(spark, workspace.job_dir(spark, job, base_dir), key, view.schema)
+    table.write_changes(view, _run_id())
+    return table.read()
 
-    With ``obsolete='remove'`` keys that the view no longer has leave the table.
-    """
-    table = KeyedTable(spark, workspace.job_dir(spark, job, base_dir), key)
-    table.merge(view, _run_id(), whole=True, obsolete=obsolete)
-    return table.read().select(*view.columns)
+
+def replace_view(spark: SparkSession, view: DataFrame, job: str, base_dir: str) -> DataFrame:
+    """Write a view that was recomputed as a whole into a folder of its own and return it."""
+    folder = f"{workspace.job_dir(spark, job, base_dir)}/run={_run_id()}"
+    view.write.parquet(folder)
+    return spark.read.schema(view.schema).parquet(folder)
 
 
 # -- current tables and histories ---------------------------------------------
@@ -45,16 +51,9 @@ def upsert_view(spark: SparkSession, view: DataFrame, job: str, base_dir: str, k
 
 def _current(spark: SparkSession, base_dir: str, log_name: str, columns: list[str], job: str) -> DataFrame:
     (log,) = _logs(spark, base_dir, log_name)
-    latest = changelog.latest_state(log).select(*columns, "__op", "__source_ts_ms", "__seq")
-    table = KeyedTable(spark, workspace.job_dir(spark, job, base_dir), ["id"])
-    table.merge(
-        latest,
-        _run_id(),
-        order=["__source_ts_ms", "__seq"],
-        delete=F.coalesce(F.col("__op") == "d", F.lit(False)),
-        drop=["__op"],
-        whole=True,
-    )
+    latest = changelog.latest_state(log).select(*columns, "__op", *EVENT_ORDER)
+    table = UpsertTable(spark, workspace.job_dir(spark, job, base_dir), ["id"], latest.drop("__op").schema, EVENT_ORDER)
+    table.write_changes(latest, _run_id(), gone=is_delete())
     return table.read().select(*columns)
 
 
@@ -166,9 +165,9 @@ def revenue_by_window_booked_view(spark: SparkSession, base_dir: str) -> DataFra
 
 
 def revenue_by_window_booked(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Booked order count, revenue and average per 5-minute window and category, upserted by (window_start, category)."""
+    """Booked order count, revenue and average per 5-minute window and category."""
     view = revenue_by_window_booked_view(spark, base_dir)
-    return upsert_view(spark, view, "revenue_by_window_booked", base_dir, ["window_start", "category"], obsolete="remove")
+    return replace_view(spark, view, "revenue_by_window_booked", base_dir)
 
 
 def revenue_by_window_literal(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -210,9 +209,9 @@ def customer_360_booked_view(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def customer_360_booked(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Lifetime spend, count, average, last order time and channel per customer from bookings, upserted by customer id."""
+    """Lifetime spend, count, average, last order time and channel per customer from bookings."""
     view = customer_360_booked_view(spark, base_dir)
-    return upsert_view(spark, view, "customer_360_booked", base_dir, ["customer_id"], obsolete="remove")
+    return replace_view(spark, view, "customer_360_booked", base_dir)
 
 
 def customer_360_literal(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -383,13 +382,14 @@ def reconcile_log_with_dumps(spark: SparkSession, base_dir: str) -> DataFrame:
 def customers_from_dump_and_log(spark: SparkSession, base_dir: str) -> DataFrame:
     """Load the latest dump as the initial keyed table, then merge the log from the dump time on."""
     d, log = _logs(spark, base_dir, "customer_dumps", "customer_log")
-    table = KeyedTable(spark, f"{workspace.job_dir(spark, 'customers_from_dump_and_log', base_dir)}/run={_run_id()}", ["id"])
-    table.merge(dumps.latest_dump(d), 0)
+    folder = f"{workspace.job_dir(spark, 'customers_from_dump_and_log', base_dir)}/run={_run_id()}"
+    loaded = dumps.latest_dump(d).select(*schemas.CUSTOMER_COLUMNS)
+    table = UpsertTable(spark, folder, ["id"], loaded.schema)
+    table.write(loaded, 0)
     since = dumps.dump_cutoff_ms(d)
     if since is not None:
-        tail = dumps.log_tail(log, since).select(*schemas.CUSTOMER_COLUMNS, "__op")
-        table.merge(tail, 1, delete=F.coalesce(F.col("__op") == "d", F.lit(False)), drop=["__op"])
-    return table.read().select(*schemas.CUSTOMER_COLUMNS)
+        table.write(dumps.log_tail(log, since), 1, gone=is_delete())
+    return table.read()
 
 
 # -- raw topics ----------------------------------------------------------------------------
@@ -464,7 +464,7 @@ def change_log_encode(spark: SparkSession, base_dir: str) -> DataFrame:
 def customer_360_daily_as_of(spark: SparkSession, base_dir: str) -> DataFrame:
     """Customer 360 as it stood at the end of each UTC day."""
     orders, customers = _logs(spark, base_dir, "order_log", "customer_log")
-    return customer360_state.customer_360_daily_as_of(orders, customers)
+    return customer360_daily.customer_360_daily_as_of(orders, customers)
 
 
 def customer_360_incremental(
@@ -477,11 +477,10 @@ def customer_360_incremental(
     orders, customers = _logs(spark, base_dir, "order_log", "customer_log")
     t = int(cutoff.timestamp() * 1000)
     folder = f"{workspace.job_dir(spark, 'customer_360_incremental', base_dir)}/run={_run_id()}"
-    state = customer360_state.Customer360State(spark, folder)
-    before, after = F.col("__source_ts_ms") < F.lit(t), F.col("__source_ts_ms") >= F.lit(t)
-    state.apply(orders.filter(before), customers.filter(before), 0)
-    state.apply(orders.filter(after), customers.filter(after), 1)
-    return state.read()
+    views = live.LiveViews(spark, folder, [live.CUSTOMERS])
+    for batch, part in enumerate((F.col("__source_ts_ms") < t, F.col("__source_ts_ms") >= t)):
+        views.apply(batch, orders.filter(part), customers.filter(part))
+    return views.read(live.CUSTOMERS)
 
 
 # -- fulfilment and tier reports -----------------------------------------------------------

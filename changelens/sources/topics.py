@@ -22,7 +22,7 @@ from changelens.functions.wire import (
     decode_number_decimal,
     encode_base64_decimal,
 )
-from changelens.schemas import DECODED_CHANGE_LOG, IMAGE_COLUMNS
+from changelens.schemas import DECODED_CHANGE_LOG, IMAGE_COLUMNS, TABLE_SCHEMAS
 
 DATA_TOPICS = ["cdc.ecommerce.orders", "cdc.ecommerce.customers", "cdc.ecommerce.products"]
 TOPIC_PREFIX = "cdc.ecommerce."
@@ -121,12 +121,33 @@ def _reject_reason() -> Column:
     return F.when(F.col("__keys").isNull(), F.lit("unparseable")).when(F.col("__id").isNull(), F.lit("missing_id"))
 
 
-def classified_records(records: DataFrame, decimals: str = "base64") -> DataFrame:
+def classified_records(records: DataFrame, decimals: str = "base64", keep: tuple[str, ...] = ()) -> DataFrame:
     """Every data-topic record parsed once: the columns of the typed log, then
-    ``reason`` and the raw ``value``, which are null unless the record can't be decoded."""
+    ``reason`` and the raw ``value``, which are null unless the record can't be
+    decoded, and the raw record columns named in ``keep``."""
     p = parse_records(records).withColumn("reason", _reject_reason())
     raw = F.when(F.col("reason").isNotNull(), F.col("value"))
-    return _typed_log(p.withColumn("value", raw), decimals, keep=("reason", "value"))
+    return _typed_log(p.withColumn("value", raw), decimals, keep=("reason", "value", *keep))
+
+
+def change_logs(decoded: DataFrame) -> dict[str, DataFrame]:
+    """The typed log (with the broker time ``ts``) as the change logs of its topics, one for each source table.
+
+    ``__seq`` follows the offset, then the partition. An event without a commit
+    time takes the broker's, and an order without a reference an empty one.
+    """
+    events = decoded.withColumns(
+        {
+            "__op": F.col("op"),
+            "__table": F.col("source_table"),
+            "__source_ts_ms": F.coalesce("source_ts_ms", F.unix_millis("ts")),
+            "__deleted": F.when(F.col("op").isNotNull(), (F.col("op") == "d").cast("string")),
+            "__seq": F.col("offset") * 65_536 + F.col("partition"),
+            "order_ref": F.coalesce("order_ref", F.lit("")),
+        }
+    )
+    tables = {"order_log": "orders", "customer_log": "customers", "product_log": "products"}
+    return {log: events.filter(F.col("topic") == TOPIC_PREFIX + t).select(*TABLE_SCHEMAS[log].names) for log, t in tables.items()}
 
 
 def field_history(records: DataFrame) -> DataFrame:

@@ -8,11 +8,12 @@ checkpoint directory; running a job again resumes from its checkpoint.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from changelens import schemas, workspace
-from changelens.sinks.keyed import KeyedTable
+from changelens.sinks.upserts import stored_rows
 from changelens.sources.tables import table_path
-from changelens.streaming import views
+from changelens.streaming import live, views
 from changelens.streaming.runner import await_done, change_stream
 
 
@@ -28,25 +29,45 @@ def current_orders_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """Keep the current orders table from the order log read as a stream: upserts, deletes, replays skipped."""
     folder = workspace.job_dir(spark, "current_orders_stream", base_dir)
     await_done(views.current_table_query(spark, _log_stream(spark, base_dir, "order_log"), folder, schemas.ORDER_COLUMNS))
-    return views.read_current_table(spark, folder, schemas.ORDER_COLUMNS)
+    return views.read_current_table(spark, folder, schemas.ORDER_LOG, schemas.ORDER_COLUMNS)
+
+
+def _live_view(spark: SparkSession, base_dir: str, job: str, view: str) -> DataFrame:
+    folder = workspace.job_dir(spark, job, base_dir)
+    logs = {n: _log_stream(spark, base_dir, n) for n in ("order_log", "customer_log")}
+    await_done(views.live_views_query(spark, logs, folder, [view]))
+    return live.LiveViews(spark, folder, [view]).read(view)
 
 
 def enriched_orders_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """Keep the enriched orders view from the order and customer logs read as streams."""
-    folder = workspace.job_dir(spark, "enriched_orders_stream", base_dir)
-    orders = _log_stream(spark, base_dir, "order_log")
-    customers = _log_stream(spark, base_dir, "customer_log")
-    await_done(views.enriched_orders_query(spark, orders, customers, folder))
-    return views.read_enriched_orders(spark, folder)
+    return _live_view(spark, base_dir, "enriched_orders_stream", live.ENRICHED)
 
 
 def customer_360_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """Keep customer 360 from the order and customer logs read as streams, rewriting touched customers."""
-    folder = workspace.job_dir(spark, "customer_360_stream", base_dir)
-    orders = _log_stream(spark, base_dir, "order_log")
-    customers = _log_stream(spark, base_dir, "customer_log")
-    await_done(views.customer_360_query(spark, orders, customers, folder))
-    return views.read_customer_360(spark, folder)
+    return _live_view(spark, base_dir, "customer_360_stream", live.CUSTOMERS)
+
+
+def live_views_from_topics(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Keep enriched orders, windowed revenue and customer 360 straight from the raw
+    topics, until all records are taken up; ``view_name`` tells their rows apart."""
+    folder = workspace.job_dir(spark, "live_views_from_topics", base_dir)
+    query = views.live_topics_query(spark, _log_stream(spark, base_dir, "topic_records"), folder)
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    return served_views(live.LiveViews(spark, folder))
+
+
+def served_views(kept: live.LiveViews) -> DataFrame:
+    """All kept views as one table; columns that a view lacks are null."""
+    out = None
+    for name in kept.views:
+        rows = kept.read(name).select(F.lit(name).alias("view_name"), "*")
+        out = rows if out is None else out.unionByName(rows, allowMissingColumns=True)
+    return out
 
 
 def revenue_by_window_stream(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -55,7 +76,7 @@ def revenue_by_window_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     orders = _log_stream(spark, base_dir, "order_log")
     products = _log_stream(spark, base_dir, "product_log")
     await_done(views.booked_category_query(spark, orders, products, folder))
-    if not KeyedTable(spark, f"{folder}/bookings", ["id"]).exists():
+    if not stored_rows(spark, f"{folder}/booked", views.BOOKED).take(1):
         return spark.createDataFrame([], views.WINDOW_SCHEMA)
     await_done(views.window_revenue_query(spark, folder))
     return spark.read.schema(views.WINDOW_SCHEMA).parquet(f"{folder}/windows")

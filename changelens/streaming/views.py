@@ -9,20 +9,22 @@ uncommitted batch) neither loses nor duplicates rows.
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StringType, StructField, StructType
 
 from changelens import schemas
-from changelens.functions.columns import EVENT_ORDER, is_booking_event, not_delete
+from changelens.functions.columns import EVENT_ORDER, is_booking_event, is_delete, not_delete
+from changelens.operators.asof import asof_lookup
 from changelens.operators.changelog import first_per_key, last_per_key
-from changelens.plans.customer360_state import Customer360State
-from changelens.plans.enriched import ENRICHED_COLUMNS, _document_columns, _with_customer
 from changelens.plans.revenue import UNKNOWN
-from changelens.operators.asof import asof_lookup
-from changelens.sinks.keyed import KeyedTable
+from changelens.sinks.upserts import UpsertTable
 from changelens.sources import topics
+from changelens.streaming import live
 from changelens.streaming.runner import run_batches, tagged_union
 
 ORDER = list(EVENT_ORDER)
@@ -41,81 +43,66 @@ def current_table_query(
     """Keep a table current from its change log: each batch's last event per key
     is merged newest-wins by (commit time, offset); deletes stay as tombstones so
     a late older event cannot bring a deleted key back."""
-    table = KeyedTable(spark, f"{folder}/table", [key])
+    table = _current(spark, folder, log.schema, columns, key)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        latest = last_per_key(batch, [key]).select(*columns, "__op", *ORDER)
-        table.merge(
-            latest, batch_id, order=ORDER, delete=F.coalesce(F.col("__op") == "d", F.lit(False)), drop=["__op"]
-        )
+        table.write(last_per_key(batch, [key]), batch_id, gone=is_delete())
 
     return run_batches(log, handle, f"{folder}/checkpoint", trigger)
 
 
-def read_current_table(spark: SparkSession, folder: str, columns: list[str], key: str = "id") -> DataFrame:
-    return KeyedTable(spark, f"{folder}/table", [key]).read().select(*columns)
+def _current(spark: SparkSession, folder: str, log: StructType, columns: list[str], key: str) -> UpsertTable:
+    return UpsertTable(spark, f"{folder}/table", [key], StructType([log[c] for c in (*columns, *ORDER)]), ORDER)
 
 
-# -- enriched orders --------------------------------------------------------------------
+def read_current_table(spark: SparkSession, folder: str, log: StructType, columns: list[str], key: str = "id") -> DataFrame:
+    return _current(spark, folder, log, columns, key).read().select(*columns)
 
-_CUSTOMER_HISTORY = ["id", "email", "first_name", "last_name", "city", "country", "tier", "__op", *ORDER]
 
+# -- served views ----------------------------------------------------------------------
 
-def enriched_orders_query(
-    spark: SparkSession, orders: DataFrame, customers: DataFrame, folder: str, trigger: dict | None = None
-) -> StreamingQuery:
-    """Keep the enriched orders view current from the order and customer streams.
 
-    Each batch first adds its customer events to a keyed customer history
-    (key: id and offset, so redelivery is a no-op; bucketed by id), then
-    enriches the batch's last non-delete event per order with the as-of
-    customer state, reading only the history buckets of the batch's
-    customers, and upserts the documents newest-wins by order event position.
-    """
-    history = KeyedTable(spark, f"{folder}/customer_history", ["id", "__seq"], bucket_by=["id"])
-    view = KeyedTable(spark, f"{folder}/view", ["order_id"])
-    stream = tagged_union({"o": orders, "c": customers})
+def live_views_query(
+    spark: SparkSession,
+    streams: dict[str, DataFrame],
+    folder: str,
+    names: Collection[str] = tuple(live.VIEW_KEYS),
+    trigger: dict | None = None,
+) -> StreamingQuery:
+    """Keep the named views current from streams of ``order_log``, ``customer_log`` and ``product_log`` events."""
+    views = live.LiveViews(spark, folder, names)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if batch_id in view.committed_batches():
-            return
-        history.merge(_side(batch, "c", _CUSTOMER_HISTORY), batch_id)
-        order_rows = _side(batch, "o", [f.name for f in schemas.ORDER_LOG.fields])
-        last = last_per_key(order_rows.filter(not_delete("__op")), ["id"])
-        customers_seen = history.read_for(last.select(F.col("customer_id").alias("id")).filter(F.col("id").isNotNull()))
-        looked = _with_customer(last, customers_seen, bucket_ms=3_600_000, dedupe=False)
-        docs = looked.select(*_document_columns(looked), *ORDER)
-        view.merge(docs, batch_id, order=ORDER, keep="newest")
+        views.apply(batch_id, *(_side(batch, n, schemas.TABLE_SCHEMAS[n].names) if n in streams else None for n in LOGS))
 
-    return run_batches(stream, handle, f"{folder}/checkpoint", trigger)
+    return run_batches(tagged_union(streams), handle, f"{folder}/checkpoint", trigger)
 
 
-def read_enriched_orders(spark: SparkSession, folder: str) -> DataFrame:
-    return KeyedTable(spark, f"{folder}/view", ["order_id"]).read().select(*ENRICHED_COLUMNS)
+def live_topics_query(spark: SparkSession, records: DataFrame, folder: str, trigger: dict | None = None) -> StreamingQuery:
+    """Keep all views current straight from raw capture-topic records.
 
+    Records that can't be decoded go to ``dead_letter``. By default the query
+    takes up new records until it is stopped.
+    """
+    views = live.LiveViews(spark, folder)
 
-# -- customer 360 ---------------------------------------------------------------------------
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        parsed = topics.classified_records(batch, keep=("ts",)).persist()
+        rejected = parsed.filter(F.col("reason").isNotNull()).select(*DEAD_LETTER.names)
+        dead_letters(spark, folder).write(rejected, batch_id)
+        logs = topics.change_logs(parsed.filter(F.col("reason").isNull()))
+        views.apply(batch_id, *(logs[n] for n in LOGS))
+        parsed.unpersist()
 
+    return run_batches(records, handle, f"{folder}/checkpoint", trigger or {"processingTime": "1 second"})
 
-def customer_360_query(
-    spark: SparkSession, orders: DataFrame, customers: DataFrame, folder: str, trigger: dict | None = None
-) -> StreamingQuery:
-    """Keep customer 360 current: per-order bookings and per-customer totals are
-    checkpointed keyed state, and each batch rewrites the customers it touches
-    through either side."""
-    state = Customer360State(spark, f"{folder}/state")
-    stream = tagged_union({"o": orders, "c": customers})
-    order_cols = [f.name for f in schemas.ORDER_LOG.fields]
-    customer_cols = [f.name for f in schemas.CUSTOMER_LOG.fields]
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        state.apply(_side(batch, "o", order_cols), _side(batch, "c", customer_cols), batch_id)
-
-    return run_batches(stream, handle, f"{folder}/checkpoint", trigger)
+LOGS = ("order_log", "customer_log", "product_log")
+DEAD_LETTER = StructType([*schemas.TOPIC_RECORDS.fields[:3], StructField("value", StringType()), StructField("reason", StringType())])
 
 
-def read_customer_360(spark: SparkSession, folder: str) -> DataFrame:
-    return Customer360State(spark, f"{folder}/state").read()
+def dead_letters(spark: SparkSession, folder: str) -> UpsertTable:
+    return UpsertTable(spark, f"{folder}/dead_letter", ["topic", "partition", "offset"], DEAD_LETTER)
 
 
 # -- windowed revenue ---------------------------------------------------------------------------
@@ -129,27 +116,21 @@ def booked_category_query(
     """First stage of streaming revenue: append each newly booked order with the
     category its product had at booking time.
 
-    An order books at its first qualifying event seen; a keyed bookings table
+    An order books at its first qualifying event seen; a table of bookings
     makes later events of the order (and redeliveries) no-ops. Product events
-    are kept in a keyed history bucketed by product id; each batch reads only
-    the buckets of the products it books.
+    are kept as they come.
     """
-    history = KeyedTable(spark, f"{folder}/product_history", ["id", "__seq"], bucket_by=["id"])
-    bookings = KeyedTable(spark, f"{folder}/bookings", ["id"])
+    bookings = UpsertTable(spark, f"{folder}/bookings", ["id"], BOOKED)
     stream = tagged_union({"o": orders, "p": products})
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if batch_id in bookings.committed_batches():
-            return
-        history.merge(_side(batch, "p", _PRODUCT_HISTORY), batch_id)
+        _side(batch, "p", _PRODUCT_HISTORY).write.mode("append").parquet(f"{folder}/product_history")
         order_rows = _side(batch, "o", [f.name for f in schemas.ORDER_LOG.fields])
         cand = first_per_key(order_rows.filter(is_booking_event()), ["id"])
-        if bookings.exists(before=batch_id):
-            seen = bookings.read_for(cand.select("id"), before=batch_id).select("id")
-            cand = cand.join(seen, "id", "left_anti")
+        cand = cand.join(bookings.read(before=batch_id).select("id"), "id", "left_anti")
         looked = asof_lookup(
             cand,
-            history.read_for(cand.select(F.col("product_id").alias("id")).filter(F.col("id").isNotNull())),
+            spark.read.schema(StructType([schemas.PRODUCT_LOG[c] for c in _PRODUCT_HISTORY])).parquet(f"{folder}/product_history"),
             fact_key="product_id",
             fact_time_ms="__source_ts_ms",
             dim_columns=["category", "__op"],
@@ -167,21 +148,17 @@ def booked_category_query(
         try:
             # An interrupted attempt may have left none, some or all of these rows
             # (they depend only on state before the batch), so the rest is added.
-            landed = spark.read.schema(BOOKED_SCHEMA).parquet(path).select("id")
+            landed = spark.read.schema(BOOKED).parquet(path).select("id")
             booked = booked.join(landed, "id", "left_anti")
         except AnalysisException:
             pass
         booked.write.mode("append").parquet(path)
-        written = spark.read.schema(BOOKED_SCHEMA).parquet(path)
-        bookings.merge(written, batch_id)
+        bookings.write(spark.read.schema(BOOKED).parquet(path), batch_id)
 
     return run_batches(stream, handle, f"{folder}/checkpoint_bookings", trigger)
 
 
-BOOKED_SCHEMA = (
-    "id bigint, created_at timestamp, total_amount decimal(12,2), category string, "
-    "__source_ts_ms bigint, __seq bigint"
-)
+BOOKED = StructType([schemas.ORDER_LOG[c] for c in ("id", "created_at", "total_amount")] + [schemas.PRODUCT_LOG[c] for c in ("category", *ORDER)])
 
 
 def window_revenue_query(
@@ -189,7 +166,7 @@ def window_revenue_query(
 ) -> StreamingQuery:
     """Second stage: tumbling event-time windows over the booked stream with a
     watermark, each window emitted once when the watermark passes its end."""
-    booked = spark.readStream.schema(BOOKED_SCHEMA).parquet(f"{folder}/booked")
+    booked = spark.readStream.schema(BOOKED).parquet(f"{folder}/booked")
     totals = (
         booked.withWatermark("created_at", watermark)
         .groupBy(F.window("created_at", size), "category")

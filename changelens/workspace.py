@@ -19,7 +19,7 @@ _LOCAL_ROOTS: dict[int, str] = {}
 
 # Version of the on-disk layout of views, state and checkpoints. Folders of
 # another layout are left alone and never mixed with this one.
-LAYOUT = "layout2"
+LAYOUT = "layout3"
 
 
 def _context(spark: SparkSession):

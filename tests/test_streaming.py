@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from changelens import jobs, schemas
-from changelens.streaming import views
+from changelens.streaming import live, views
 from changelens.streaming.runner import await_done, change_stream
 from tests.conftest import data_dir
 
@@ -46,40 +46,42 @@ def test_current_orders_stream_restart_and_replay(spark, scratch_dir):
     split_log(base, "order_log", src, parts=6, first=3)
     _drop_last_commit(f"{out}/checkpoint")
     await_done(views.current_table_query(spark, _stream(spark, src, "order_log"), out, schemas.ORDER_COLUMNS))
-    got = sorted(tuple(r) for r in views.read_current_table(spark, out, schemas.ORDER_COLUMNS).collect())
+    got = sorted(tuple(r) for r in views.read_current_table(spark, out, schemas.ORDER_LOG, schemas.ORDER_COLUMNS).collect())
     want = sorted(tuple(r) for r in jobs.current_orders(spark, base).collect())
     assert got == want
 
 
-def test_customer_360_stream_equals_batch(spark, scratch_dir):
-    src, out = f"{scratch_dir}/src", f"{scratch_dir}/out"
-    os.makedirs(src)
-    base = data_dir("odd")
-    split_log(base, "order_log", src, parts=4)
-    split_log(base, "customer_log", src, parts=2)
-    q = views.customer_360_query(spark, _stream(spark, src, "order_log"), _stream(spark, src, "customer_log"), out)
-    await_done(q)
-    _drop_last_commit(f"{out}/checkpoint")
-    q = views.customer_360_query(spark, _stream(spark, src, "order_log"), _stream(spark, src, "customer_log"), out)
-    await_done(q)
-    got = sorted(tuple(r)[:-1] for r in views.read_customer_360(spark, out).collect())
-    want = sorted(tuple(r)[:-1] for r in jobs.customer_360_booked(spark, base).collect())
-    assert got == want
+BATCH_VIEWS = {live.ENRICHED: jobs.enriched_orders, live.REVENUE: jobs.revenue_by_window_booked, live.CUSTOMERS: jobs.customer_360_booked}
 
 
-def test_enriched_orders_stream_with_customers_first(spark, scratch_dir):
+def _sorted(df) -> list[str]:
+    """Rows as text, money rounded, as partial sums may differ in the last digit."""
+    rows = df.drop("computed_at").collect()
+    return sorted(str([round(v, 6) if isinstance(v, float) else v for v in r]) for r in rows)
+
+
+@pytest.mark.parametrize("parts", [(3, 2, 1)])
+def test_live_views_equal_batch_views_whatever_the_batches(spark, scratch_dir, parts):
+    """Half of the customers and products arrive after their orders; the query is stopped, and its last batch repeated."""
     src, out = f"{scratch_dir}/src", f"{scratch_dir}/out"
     os.makedirs(src)
-    base = data_dir("sf0.001")
-    split_log(base, "customer_log", src, parts=1)
-    split_log(base, "order_log", src, parts=3)
-    customers = change_stream(spark, src, schemas.CUSTOMER_LOG, "customer_log-*.parquet")
-    orders = _stream(spark, src, "order_log")
-    # the customer file and the first order file arrive together in batch 0
-    await_done(views.enriched_orders_query(spark, orders, customers, out))
-    got = sorted(tuple(r) for r in views.read_enriched_orders(spark, out).collect())
-    want = sorted(tuple(r) for r in jobs.enriched_orders(spark, base).collect())
-    assert got == want
+    base = data_dir("odd")
+    counts = dict(zip(views.LOGS, parts, strict=True))
+
+    def run():
+        await_done(views.live_views_query(spark, {n: _stream(spark, src, n) for n in views.LOGS}, out))
+
+    split_log(base, "order_log", src, counts["order_log"])
+    for half in (0, 1):
+        for name in ("customer_log", "product_log"):
+            n = 2 * counts[name]
+            split_log(base, name, src, n, first=half * n // 2, last=(half + 1) * n // 2)
+        run()
+        _drop_last_commit(f"{out}/checkpoint")
+    run()
+    kept = live.LiveViews(spark, out)
+    for name, job in BATCH_VIEWS.items():
+        assert _sorted(kept.read(name)) == _sorted(job(spark, base)), name
 
 
 def test_landing_stream_equals_decode(spark, scratch_dir):

@@ -1,4 +1,4 @@
-"""Keyed Parquet sink semantics, and the as-of join against a brute-force lookup."""
+"""Upsert table semantics, and the as-of join against a brute-force lookup."""
 
 import random
 
@@ -6,39 +6,48 @@ from pyspark.sql import functions as F
 
 from changelens.operators.asof import asof_lookup
 from changelens.operators.ledger import apply_stock_moves
-from changelens.sinks.keyed import KeyedTable
+from changelens.sinks.upserts import UpsertTable
 
 
-def _rows(table):
-    return sorted(tuple(r) for r in table.read().collect())
+EVENTS = "id bigint, v string, ts bigint, seq bigint, op string"
 
 
-def test_merge_is_idempotent_and_newest_wins(spark, scratch_dir):
-    t = KeyedTable(spark, f"{scratch_dir}/t", ["id"], buckets=4)
-    schema = "id bigint, v string, ts bigint, seq bigint, op string"
-    b0 = spark.createDataFrame([(1, "a", 10, 1, "c"), (2, "b", 10, 2, "c"), (3, "c", 10, 3, "c")], schema)
-    delete = F.col("op") == "d"
-    assert t.merge(b0, 0, order=["ts", "seq"], delete=delete, drop=["op"])
-    assert not t.merge(b0, 0, order=["ts", "seq"], delete=delete, drop=["op"])
-    # a newer update, a late older update that must lose, and a delete
-    b1 = spark.createDataFrame([(1, "a2", 20, 4, "u"), (2, "old", 5, 0, "u"), (3, "c", 30, 5, "d")], schema)
-    t.merge(b1, 1, order=["ts", "seq"], delete=delete, drop=["op"])
-    assert _rows(t) == [(1, "a2", 20, 4), (2, "b", 10, 2)]
-    # a late event older than the delete cannot bring the key back
-    b2 = spark.createDataFrame([(3, "zombie", 25, 6, "u")], schema)
-    t.merge(b2, 2, order=["ts", "seq"], delete=delete, drop=["op"])
-    assert _rows(t) == [(1, "a2", 20, 4), (2, "b", 10, 2)]
-    # as-of reads see earlier versions
-    assert sorted(tuple(r) for r in t.read(before=1).collect()) == [(1, "a", 10, 1), (2, "b", 10, 2), (3, "c", 10, 3)]
-    # a fresh handle on the same folder sees the same state
-    assert _rows(KeyedTable(spark, f"{scratch_dir}/t", ["id"], buckets=4)) == _rows(t)
+def _table(spark, folder, *order):
+    return UpsertTable(spark, f"{folder}/t", ["id"], spark.createDataFrame([], EVENTS).drop("op").schema, order)
 
 
-def test_replace_keys_removes_rows(spark, scratch_dir):
-    t = KeyedTable(spark, f"{scratch_dir}/r", ["k"], buckets=2)
-    t.merge(spark.createDataFrame([(1, 1), (2, 2)], "k bigint, v bigint"), 0)
-    t.merge(spark.createDataFrame([], "k bigint, v bigint"), 1, replace_keys=spark.createDataFrame([(2,)], "k bigint"))
-    assert _rows(t) == [(1, 1)]
+def _rows(df):
+    return sorted(tuple(r) for r in df.collect())
+
+
+def test_newest_event_wins_whatever_the_order_of_batches(spark, scratch_dir):
+    t = _table(spark, scratch_dir, "ts", "seq")
+    batches = [
+        [(1, "a", 10, 1, "c"), (2, "b", 10, 2, "c"), (3, "c", 10, 3, "c")],
+        # a newer update, a late older update that must lose, and a delete
+        [(1, "a2", 20, 4, "u"), (2, "old", 5, 0, "u"), (3, "c", 30, 5, "d")],
+        # a late event older than the delete cannot bring the key back
+        [(3, "zombie", 25, 6, "u")],
+    ]
+    for k, rows in enumerate(batches):
+        for _ in range(2):  # a repeated batch changes nothing
+            t.write(spark.createDataFrame(rows, EVENTS), k, gone=F.col("op") == "d")
+        if k == 1:
+            t.compact(2)
+    assert _rows(t.read()) == [(1, "a2", 20, 4), (2, "b", 10, 2)]
+    assert _rows(_table(spark, scratch_dir, "ts", "seq").read(of=spark.createDataFrame([(2,), (3,)], "id bigint"))) == [(2, "b", 10, 2)]
+
+
+def test_earlier_states_can_be_read_and_unchanged_rows_are_not_stored_again(spark, scratch_dir):
+    t = _table(spark, scratch_dir)
+    assert _rows(t.read()) == []
+    first = spark.createDataFrame([(1, "a", None, 1, "c"), (2, "b", 1, 1, "c")], EVENTS)
+    for batch in (0, 1):
+        t.write_changes(first, batch)
+    t.write_changes(spark.createDataFrame([(2, "b2", 1, 1, "u")], EVENTS), 2)
+    assert spark.read.parquet(f"{scratch_dir}/t/rows-0").count() == 3
+    assert _rows(t.read(before=2)) == [(1, "a", None, 1), (2, "b", 1, 1)]
+    assert _rows(t.read()) == [(1, "a", None, 1), (2, "b2", 1, 1)]
 
 
 def test_asof_lookup_matches_brute_force(spark):
@@ -106,24 +115,6 @@ def test_stock_floor_after_every_move(spark):
         assert got[pid].updated_at == want_updated
 
 
-def test_bucket_count_is_kept_by_the_table(spark, scratch_dir):
-    t = KeyedTable(spark, f"{scratch_dir}/b", ["k"], buckets=3)
-    t.merge(spark.createDataFrame([(i, i) for i in range(20)], "k bigint, v bigint"), 0)
-    reopened = KeyedTable(spark, f"{scratch_dir}/b", ["k"])
-    assert reopened.buckets == 3
-    reopened.merge(spark.createDataFrame([(1, 100)], "k bigint, v bigint"), 1)
-    rows = dict(tuple(r) for r in reopened.read().collect())
-    assert len(rows) == 20 and rows[1] == 100
-
-
-def test_read_for_reads_the_buckets_of_given_keys(spark, scratch_dir):
-    t = KeyedTable(spark, f"{scratch_dir}/h", ["id", "seq"], buckets=8, bucket_by=["id"])
-    t.merge(spark.createDataFrame([(i % 10, i) for i in range(100)], "id bigint, seq bigint"), 0)
-    got = t.read_for(spark.createDataFrame([(3,)], "id bigint")).collect()
-    assert {r.seq for r in got if r.id == 3} == {i for i in range(100) if i % 10 == 3}
-    assert len({r.id for r in got}) < 10
-
-
 def test_align_logs_reads_versions_as_one_table(spark):
     from changelens.operators.changelog import align_logs
     old = spark.createDataFrame([(1, "a")], "id bigint, status string")
