@@ -244,6 +244,14 @@ def customer_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     return documents.write_documents(spark, docs, folder)
 
 
+def search_bulk_requests(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All served views rendered as documents and packed into bulk requests of at most 2 MB, whose bodies are written too."""
+    docs = documents.order_documents(enriched_orders_view(spark, base_dir))
+    docs = docs.unionByName(documents.customer_documents(customer_360_booked_view(spark, base_dir)))
+    docs = docs.unionByName(documents.revenue_documents(revenue_by_window_booked_view(spark, base_dir)))
+    return documents.write_requests(spark, docs, f"{workspace.job_dir(spark, 'search_bulk_requests', base_dir)}/run={_run_id()}")
+
+
 def view_row_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Row counts of the three served views, the operational health check."""
     return monitoring.view_row_counts(

@@ -11,7 +11,7 @@ totals without emitting order x version pairs.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from changelens.functions.columns import (
@@ -103,6 +103,31 @@ def revenue_by_window_literal(order_log: DataFrame, product_log: DataFrame) -> D
     )
 
 
+def late_corrections(streamed: DataFrame, booked: DataFrame) -> DataFrame:
+    """What turns revenue windows as a stream emitted them into those of all bookings.
+
+    One row per window and category that only one side has, or whose figures
+    differ: an 'upsert' with the right figures, or a 'delete'.
+    """
+    figures = ["order_count", "total_revenue", "avg_order_value"]
+    keys = ["window_start", "window_end", "category"]
+    s, t = (df.select(*keys, F.struct(*figures).alias(side)) for df, side in ((streamed, "s"), (booked, "t")))
+
+    def near(figure: str) -> Column:
+        a, b = F.col(f"s.{figure}").cast("double"), F.col(f"t.{figure}").cast("double")
+        return a.eqNullSafe(b) | F.coalesce(F.abs(a - b) <= 1e-9 * F.greatest(F.abs(a), F.abs(b)), F.lit(False))
+
+    same = F.col("s").isNotNull() & F.col("t").isNotNull() & near("order_count") & near("total_revenue") & near("avg_order_value")
+    return s.join(t, keys, "full_outer").filter(~same).select(
+        *keys[:2],
+        "category",
+        F.when(F.col("t").isNull(), "delete").otherwise("upsert").alias("action"),
+        *[F.col(f"t.{f}").alias(f) for f in figures],
+        F.col("s.order_count").alias("streamed_count"),
+        F.col("s.total_revenue").alias("streamed_revenue"),
+    )
+
+
 def revenue_by_category(revenue_windows: DataFrame) -> DataFrame:
     """Totals per category across all windows of the windowed revenue view."""
     return revenue_windows.groupBy("category").agg(

@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changelens import schemas, workspace
+from changelens.plans import revenue
 from changelens.sinks.upserts import stored_rows
-from changelens.sources.tables import table_path
+from changelens.sources.tables import read_table, table_path
 from changelens.streaming import live, views
 from changelens.streaming.runner import await_done, change_stream
 
@@ -82,6 +83,19 @@ def revenue_by_window_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.schema(views.WINDOW_SCHEMA).parquet(f"{folder}/windows")
 
 
+def revenue_late_corrections(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Upserts and deletes that correct the closed windows of ``revenue_by_window_stream``, which late and reordered orders made wrong."""
+    streamed = revenue_by_window_stream(spark, base_dir)
+    folder = workspace.job_dir(spark, "revenue_by_window_stream", base_dir)
+    newest = stored_rows(spark, f"{folder}/booked", views.BOOKED).agg(F.unix_millis(F.max("created_at"))).first()[0]
+    orders, products = (read_table(spark, base_dir, n) for n in ("order_log", "product_log"))
+    booked = revenue.revenue_by_window_booked(orders, products)
+    if newest is None:
+        return revenue.late_corrections(streamed, booked.limit(0))
+    closed = F.col("window_end") <= F.timestamp_millis(F.lit(newest - 1000 * views.WATERMARK_SECONDS))
+    return revenue.late_corrections(streamed.filter(closed), booked.filter(closed))
+
+
 def change_topic_landing_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """Land raw topic records as a typed change log partitioned by table and day, and rejects in a dead-letter folder, exactly once."""
     folder = workspace.job_dir(spark, "change_topic_landing_stream", base_dir)

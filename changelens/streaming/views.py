@@ -28,6 +28,8 @@ from changelens.streaming import live
 from changelens.streaming.runner import run_batches, tagged_union
 
 ORDER = list(EVENT_ORDER)
+#: How long revenue windows wait for late orders before they close.
+WATERMARK_SECONDS = 5
 
 
 def _side(batch: DataFrame, side: str, columns: list[str]) -> DataFrame:
@@ -162,7 +164,7 @@ BOOKED = StructType([schemas.ORDER_LOG[c] for c in ("id", "created_at", "total_a
 
 
 def window_revenue_query(
-    spark: SparkSession, folder: str, watermark: str = "5 seconds", size: str = "5 minutes", trigger: dict | None = None
+    spark: SparkSession, folder: str, watermark: str = f"{WATERMARK_SECONDS} seconds", size: str = "5 minutes", trigger: dict | None = None
 ) -> StreamingQuery:
     """Second stage: tumbling event-time windows over the booked stream with a
     watermark, each window emitted once when the watermark passes its end."""
