@@ -56,7 +56,7 @@ def _with_customer(
     )
 
 
-def _document_columns(df: DataFrame) -> list:
+def document_columns(df: DataFrame) -> list:
     known = F.col("cust").isNotNull() & not_delete("cust.__op")
 
     def attr(name: str):
@@ -94,7 +94,7 @@ def enriched_orders(
         last, live = last.filter(during), live.filter(during)
     # every non-delete event covers the (customer, bucket) pairs of the last ones
     looked = _with_customer(last, customer_log, bucket_ms, dedupe=False, probe_source=live)
-    return looked.select(*_document_columns(looked))
+    return looked.select(*document_columns(looked))
 
 
 def enriched_order_events(
@@ -102,7 +102,7 @@ def enriched_order_events(
 ) -> DataFrame:
     """Every enriched document as emitted: one per non-delete order event."""
     looked = _with_customer(order_log.filter(not_delete("__op")), customer_log, bucket_ms, dedupe=True)
-    return looked.select(F.col("__seq").alias("seq"), *_document_columns(looked))
+    return looked.select(F.col("__seq").alias("seq"), *document_columns(looked))
 
 
 def orders_by_tier(enriched: DataFrame, tier: str = "GOLD") -> DataFrame:

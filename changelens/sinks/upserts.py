@@ -35,7 +35,8 @@ class UpsertTable:
     with ``order`` it outlasts older rows that arrive after it.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], schema: T.StructType, order: Sequence[str] = ()):
+    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], schema: T.StructType | str, order: Sequence[str] = ()):
+        schema = spark.createDataFrame([], schema).schema
         self.spark, self.path, self.key, self.schema = spark, path.rstrip("/"), list(key), schema
         self.order = [*order, _BATCH]
         self._stored = T.StructType([*schema.fields, T.StructField(_BATCH, T.LongType()), T.StructField(_GONE, T.BooleanType())])

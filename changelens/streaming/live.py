@@ -58,9 +58,7 @@ class LiveViews:
     def __init__(self, spark: SparkSession, folder: str, names: Collection[str] = tuple(VIEW_KEYS), compact_every: int = 100):
         self.spark, self.folder, self.compact_every = spark, folder.rstrip("/"), compact_every
         self.orders = UpsertTable(spark, f"{self.folder}/orders", ["id"], _ORDER_STATE)
-        self.views = {
-            n: UpsertTable(spark, f"{self.folder}/{n}", VIEW_KEYS[n], T._parse_datatype_string(VIEW_SCHEMAS[n])) for n in names
-        }
+        self.views = {n: UpsertTable(spark, f"{self.folder}/{n}", VIEW_KEYS[n], VIEW_SCHEMAS[n]) for n in names}
 
     def read(self, name: str) -> DataFrame:
         return self.views[name].read()

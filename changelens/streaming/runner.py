@@ -2,9 +2,8 @@
 
 Sources are folders of change files read with a declared schema (the same
 code reads a Kafka topic once its ``value`` is decoded); sinks are
-``foreachBatch`` functions that merge each micro-batch into keyed tables and
-skip batch ids they have already committed, so a replay after a failure
-changes nothing.
+``foreachBatch`` functions that append each micro-batch to upsert tables under
+its batch id, so a replay after a failure changes nothing.
 """
 
 from __future__ import annotations
@@ -48,18 +47,23 @@ def run_batches(
     checkpoint: str,
     trigger: dict | None = None,
     name: str | None = None,
+    output_mode: str = "append",
+    reused: bool = True,
 ) -> StreamingQuery:
     """Start a foreachBatch query; with the default trigger it processes all
-    available input and stops (``availableNow``)."""
+    available input and stops (``availableNow``). ``reused`` tells whether
+    ``handle`` reads a batch more than once, so that it is worth keeping."""
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
+        if not reused:
+            return handle(batch, batch_id)
         batch.persist()
         try:
             handle(batch, batch_id)
         finally:
             batch.unpersist()
 
-    writer = stream.writeStream.foreachBatch(on_batch).option("checkpointLocation", checkpoint)
+    writer = stream.writeStream.foreachBatch(on_batch).option("checkpointLocation", checkpoint).outputMode(output_mode)
     if name:
         writer = writer.queryName(name)
     writer = writer.trigger(**(trigger or {"availableNow": True}))
