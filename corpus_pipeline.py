@@ -20,10 +20,12 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near duplicates; rows of one id stay or go together."""
+    """One row for each group of near duplicates: that with the smallest id, or one of those that share it."""
     groups = near_duplicates.near_duplicates(docs, shingle_words=4, max_bits=4)
-    first = groups.filter(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("first")).distinct()
-    return docs.join(first, F.col("doc_id").eqNullSafe(F.col("first")), "left_semi")
+    first = groups.filter(F.col("doc_id").eqNullSafe(F.col("component_id"))).groupBy(F.col("doc_id").alias("id")).count()
+    first = written(first, "first_of_groups")
+    single, repeated = (docs.join(ids, docs["doc_id"].eqNullSafe(ids["id"]), "left_semi") for ids in (first.filter("count = 1"), first.filter("count > 1")))
+    return single.unionByName(repeated.dropDuplicates(["doc_id"]))  # texts of single rows aren't shuffled
 
 
 def drop_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
