@@ -74,8 +74,12 @@ def host_links(pages: DataFrame) -> DataFrame:
     return found.union(owned).filter("a != b and a != '' and b != ''").groupBy("a", "b").agg(F.sum("n").cast("double").alias("n"))
 
 
-def spread_trust(links: DataFrame, seeds: DataFrame, damping: float = 0.85, rounds: int = 10) -> DataFrame:
-    """(host, trust, distrust) from ``seeds`` (host, trusted, blocked), page counts that set where each rank starts."""
+def spread_trust(links: DataFrame, seeds: DataFrame, damping: float = 0.85, settled: float = 0.02) -> DataFrame:
+    """(host, trust, distrust) from ``seeds`` (host, trusted, blocked), page counts that set where each rank starts.
+
+    Ranks go on until they reach no new host and change by less than
+    ``settled`` in all, of a total of 2.
+    """
     ways = links.select(F.lit("trust").alias("kind"), "a", "b", "n").union(links.select(F.lit("distrust"), "b", "a", "n"))
     out = ways.groupBy("kind", "a").agg(F.sum("n").alias("all"))
     ways = written(ways.join(out, ["kind", "a"]).select("kind", "a", "b", (F.col("n") / F.col("all")).alias("part")), "host_links")
@@ -83,11 +87,16 @@ def spread_trust(links: DataFrame, seeds: DataFrame, damping: float = 0.85, roun
     start = F.explode(F.create_map(F.lit("trust"), F.col("trusted") / float(total.trust or 1), F.lit("distrust"), F.col("blocked") / float(total.distrust or 1)))
     start = written(seeds.select("host", start.alias("kind", "start")).filter("start > 0"), "seeds")
     ranks = start.select("kind", "host", F.col("start").alias("rank"))
-    for _ in range(rounds):
+    new, change = 1, 1.0
+    while new or change >= settled:
+        before = ranks
         passed = ranks.join(ways, (ranks.kind == ways.kind) & (ranks.host == ways.a))
         passed = passed.select(ways.kind, F.col("b").alias("host"), (F.col("rank") * F.col("part") * damping).alias("rank"))
         restart = start.select("kind", "host", (F.col("start") * (1 - damping)).alias("rank"))
         ranks = written(passed.union(restart).groupBy("kind", "host").agg(F.sum("rank").alias("rank")), "ranks")
+        # A host that was reached stays so; one that stands in a single round is new.
+        moved = ranks.union(before.select("kind", "host", -F.col("rank"))).groupBy("kind", "host").agg(F.sum("rank").alias("by"), F.count(F.lit(1)).alias("n"))
+        new, change = moved.agg(F.count_if(F.col("n") == 1), F.coalesce(F.sum(F.abs("by")), F.lit(0.0))).first()
     of = lambda kind: F.sum(F.when(F.col("kind") == kind, F.col("rank")).otherwise(0.0)).alias(kind)
     return ranks.groupBy("host").agg(of("trust"), of("distrust"))
 

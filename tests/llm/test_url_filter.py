@@ -44,3 +44,11 @@ def test_links_carry_trust_and_distrust(spark):
     got = sorted((r.page_id, r.verdict) for r in uf.judge_pages(pages, rules).collect())
     assert got == [(1, "allow"), (2, "block"), (3, "allow"), (4, "block"), (5, "allow"), (5, "allow")]
     assert uf.judge_pages(pages.limit(0), rules).count() == 0
+
+
+def test_distrust_follows_long_chains(spark):
+    """Forty made-up hosts, each linking to the next; the last is blocked."""
+    rows = [(k, f"http://h{k}.test/", f'<a href="http://h{k + 1}.test/">') for k in range(40)] + [(40, "http://h40.test/no/", ""), (41, "http://free.test/", "")]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    got = {r.page_id: r.verdict for r in uf.judge_pages(pages, uf.rule_table(spark, [("block", "h40.test", "/no/")])).collect()}
+    assert got == dict.fromkeys(range(41), "block") | {41: "allow"}
