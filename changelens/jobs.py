@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from changelens import schemas, workspace
 from changelens.functions.columns import EVENT_ORDER, is_delete
-from changelens.operators import audits, changelog, history, ledger, monitoring
+from changelens.operators import accounts, audits, changelog, history, ledger, monitoring
 from changelens.plans import customer360, customer360_daily, enriched, fulfilment, revenue
 from changelens.sinks import documents
 from changelens.sinks.upserts import UpsertTable
@@ -510,3 +510,29 @@ def product_stock_daily(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each product's logged stock at the end of every UTC day while it exists."""
     (products,) = _logs(spark, base_dir, "product_log")
     return fulfilment.product_stock_daily(products)
+
+
+# -- customer accounts -----------------------------------------------------------------------
+
+
+def merge_customer_accounts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The person behind each customer account, found through email addresses that accounts share or shared."""
+    (customers,) = _logs(spark, base_dir, "customer_log")
+    return accounts.merged_accounts(customers)
+
+
+def erase_deleted_customers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the customer log and dumps anew without the personal data of deleted customers, and return all rows.
+
+    Only the new tables are free of it. Whoever owns the old ones, and those of
+    earlier runs, has to delete them.
+    """
+    names = ("customer_log", "customer_dumps")
+    stored = dict(zip(names, _logs(spark, base_dir, *names), strict=True))
+    folder = f"{workspace.job_dir(spark, 'erase_deleted_customers', base_dir)}/run={_run_id()}"
+    erased = accounts.erased_customers(stored["customer_log"])
+    out = []
+    for name, rows in stored.items():
+        accounts.without_personal_data(rows, erased).write.parquet(f"{folder}/{name}.parquet")
+        out.append(tables.read_table(spark, folder, name).withColumn("store", F.lit(name)))
+    return out[0].unionByName(out[1], allowMissingColumns=True).select("store", "dump_date", *schemas.CUSTOMER_LOG.names)

@@ -31,6 +31,9 @@ _FILES = {
     "price_order_requests": "operators/price_order_requests.sql",
     "advance_order_status": "operators/advance_order_status.sql",
     "apply_stock_moves": "operators/apply_stock_moves.sql",
+    "merge_customer_accounts": "operators/merge_customer_accounts.sql",
+    "erase_deleted_customers": "operators/erase_deleted_customers.sql",
+    "hold_early_orders_stream": "streaming/hold_early_orders.sql",
     "enriched_orders": "plans/enriched_orders.sql",
     "enriched_order_events": "plans/enriched_order_events.sql",
     "revenue_by_window_booked": "plans/revenue_by_window_booked.sql",

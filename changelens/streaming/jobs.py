@@ -14,7 +14,7 @@ from changelens import schemas, workspace
 from changelens.plans import revenue
 from changelens.sinks.upserts import stored_rows
 from changelens.sources.tables import read_table, table_path
-from changelens.streaming import live, views
+from changelens.streaming import early_orders, live, views
 from changelens.streaming.runner import await_done, change_stream
 
 
@@ -50,6 +50,14 @@ def customer_360_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     return _live_view(spark, base_dir, "customer_360_stream", live.CUSTOMERS)
 
 
+def hold_early_orders_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Hold orders booked before their customer or product exists, and release them when it appears within 24 hours."""
+    folder = workspace.job_dir(spark, "hold_early_orders_stream", base_dir)
+    logs = [_log_stream(spark, base_dir, n) for n in views.LOGS]
+    await_done(early_orders.early_orders_query(spark, *logs, folder))
+    return early_orders.EarlyOrders(spark, folder).read()
+
+
 def live_views_from_topics(spark: SparkSession, base_dir: str) -> DataFrame:
     """Keep enriched orders, windowed revenue and customer 360 straight from the raw
     topics, until all records are taken up; ``view_name`` tells their rows apart."""

@@ -11,9 +11,10 @@ from __future__ import annotations
 
 import hashlib
 import tempfile
+import uuid
 
 from pyspark.errors import PySparkNotImplementedError
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _LOCAL_ROOTS: dict[int, str] = {}
 
@@ -50,3 +51,19 @@ def job_dir(spark: SparkSession, job: str, source: str) -> str:
     """A folder for one job over one input, stable across reruns of that input."""
     token = hashlib.sha1(source.encode("utf-8")).hexdigest()[:12]
     return f"{checkpoint_root(spark)}/changelens/{LAYOUT}/{job}/{token}"
+
+
+def fresh_dir(spark: SparkSession, name: str) -> str:
+    """A new folder on the storage that all executors share."""
+    return f"{checkpoint_root(spark)}/changelens/work/{name}-{uuid.uuid4().hex}"
+
+
+def written(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to shared storage and read back.
+
+    Cuts the lineage: later jobs read the files instead of repeating the work,
+    also after executors are lost.
+    """
+    path = fresh_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+from collections.abc import Sequence
 from decimal import Decimal
 
 import duckdb
@@ -51,18 +52,18 @@ def _same(a, b) -> bool:
     return a == b
 
 
-def duckdb_rows(sql: str, folder: str) -> tuple[list[str], list[tuple]]:
+def duckdb_rows(sql: str, folder: str, tables: Sequence[str] = TABLES) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for t in TABLES:
+    for t in tables:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
     rel = con.sql(sql)
     cols = rel.columns
     return cols, [tuple(_norm(v) for v in r) for r in rel.fetchall()]
 
 
-def assert_same_rows(spark_df, sql: str, folder: str) -> None:
-    cols, expected = duckdb_rows(sql, folder)
+def assert_same_rows(spark_df, sql: str, folder: str, tables: Sequence[str] = TABLES) -> None:
+    cols, expected = duckdb_rows(sql, folder, tables)
     got_df = spark_df.select(*cols)
     got = [tuple(_norm(v) for v in r) for r in got_df.collect()]
     assert len(got) == len(expected), f"row count {len(got)} != {len(expected)}"
