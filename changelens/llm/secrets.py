@@ -75,6 +75,19 @@ def _random(text: Column) -> Column:
     return ~text.rlike(ALLOWED) & (window_entropy(text) >= limit)
 
 
+def _outside(span: Column, known: str) -> Column:
+    """The parts of a span that no known one covers, if they are as long as a window."""
+    place = lambda a, b: F.struct(a.alias("start"), F.lit(len(KINDS)).alias("rank"), b.alias("stop"))
+    none = F.expr(f"cast(array() as {_SPANS})")
+    cuts = F.concat(F.filter(known, lambda b: (b.start < span.stop) & (span.start < b.stop)), F.array(place(span.stop, span.stop)))
+
+    def cut(state: Column, by: Column) -> Column:
+        part = F.when(by.start - state["at"] >= WINDOW, F.array(place(state["at"], by.start))).otherwise(none)
+        return F.struct(F.greatest(state["at"], by.stop).alias("at"), F.concat(state.out, part).alias("out"))
+
+    return F.aggregate(cuts, F.struct(span.start.alias("at"), none.alias("out")), cut, lambda state: state.out)
+
+
 def _listed(spans: str) -> Column:
     names = ", ".join(f"'{k}'" for k in (*(k for k, *_ in KINDS), "entropy"))
     return F.expr(f"array_join(transform({spans}, s -> concat_ws(':', array({names})[s.rank], s.start, s.stop)), ',')")
@@ -84,9 +97,9 @@ def find_secrets(docs: DataFrame) -> DataFrame:
     """(doc_id, n_assign, n_access, n_hex, n_entropy, base_sha256, spans) for every row of ``docs`` (doc_id, text).
 
     Spans are kind:start:end in characters, end exclusive, by start, joined by
-    commas; ``base_sha256`` digests those found by patterns alone. A string
-    found by a pattern isn't reported again for its randomness. A null or empty
-    text has none. Repeated rows stay repeated; an empty table stays empty.
+    commas; ``base_sha256`` digests those found by patterns alone. What a
+    pattern found isn't reported again for its randomness, but the rest of the
+    string around it is judged on its own. A null or empty text has none. Repeated rows stay repeated; an empty table stays empty.
     """
     out = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     patterns = [*KINDS, ("entropy", CANDIDATE, 0, WINDOW)]
@@ -105,7 +118,8 @@ def find_secrets(docs: DataFrame) -> DataFrame:
     out = out.withColumns({f"{k}_at": where for k, (where, _) in spans.items()})
     out = out.withColumns({k: F.expr(keep.replace("_all,", f"{k}_at,", 1)) for k, (_, keep) in spans.items() if k != "entropy"})
     out = out.withColumn("base", F.array_sort(F.concat(*[k for k, *_ in KINDS])))
-    fresh = F.filter("entropy_at", lambda s, i: ~F.exists("base", lambda b: (b.start < s.stop) & (s.start < b.stop)) & _random(F.col("entropy_all")[i]))
+    inner = lambda s, i: lambda part: _random(F.substring(F.col("entropy_all")[i], part.start - s.start + 1, part.stop - part.start))
+    fresh = F.flatten(F.transform("entropy_at", lambda s, i: F.filter(_outside(s, "base"), inner(s, i))))
     out = out.withColumn("entropy", fresh).withColumn("every", F.array_sort(F.concat("base", "entropy")))
     counts = [F.size(k).cast("long").alias(f"n_{k}") for k in (*(k for k, *_ in KINDS), "entropy")]
     return out.select("doc_id", *counts, F.sha2(_listed("base"), 256).alias("base_sha256"), _listed("every").alias("spans"))

@@ -1,36 +1,17 @@
-"""Tables the text operators read, and intermediate results they write once and read again."""
+"""Tables and texts that the text operators read."""
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changelens.sources.tables import table_path
-from changelens.workspace import checkpoint_root
 
 
 def read(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base_dir, name))
 
 
-def fresh_dir(spark: SparkSession, name: str) -> str:
-    """A new folder on the storage that all executors share."""
-    return f"{checkpoint_root(spark)}/changelens/llm/{name}-{uuid.uuid4().hex}"
-
-
-def written(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written to shared storage and read back.
-
-    Cuts the lineage: later jobs read the files instead of repeating the work,
-    also after executors are lost.
-    """
-    path = fresh_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def sampled_texts(docs: DataFrame, ids: list[int]) -> dict[int, str]:
     """The texts of a bounded list of doc_ids, of several rows with one id the first text in order."""
     rows = docs.filter(F.col("doc_id").isin(ids)).groupBy("doc_id").agg(F.min("text").alias("text"))

@@ -6,7 +6,8 @@ bits; the digest is added to one cell in each of three rows of cells. Taking
 one table from another leaves the digests that differ: a cell with a single
 one shows it by its check bits, it is taken out everywhere (peeled), and that
 frees others. If peeling gets stuck, the digests are divided over several such
-tables, and over four times as many if need be.
+tables, and those of a table that is stuck still over four times as many, until
+all are recovered.
 
 Everything is a column expression, evaluated row by row in the executors' JVMs.
 """
@@ -19,14 +20,16 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from changelens.llm.tables import read
+from changelens.operators.changelog import first_per_key
+from changelens.workspace import written
 
 #: Cells in each of the three rows of a table, a power of two.
 WIDTH = 16
 #: Digests that one table is meant to recover when a larger number is divided over several.
 LOAD = 12
 ROUNDS = 16
-#: Documents are put in order within ranges of so many ids.
-RANGE = 1 << 16
+#: How often digests that got stuck are divided over more tables.
+RETRIES = 12
 
 _MASK = (1 << 62) - 1  # cells add modulo 2**62, so that sums never overflow
 _CHECK = (1 << 20) - 1
@@ -110,33 +113,33 @@ def peel(cells: Column) -> Column:
     return F.aggregate(F.sequence(F.lit(1), F.lit(ROUNDS)), start, round_, empty)
 
 
-def _divided(a: Column, b: Column, times: int) -> Column:
-    """Differing digests from several tables, each for a part of them; null if one of those gets stuck."""
-    wanted = F.ceil((F.size(a) + F.size(b)) * times / LOAD).cast("int")
-    # Both lists in one, in the order of the parts, so that each part is a slice.
-    tagged = lambda parts, side: lambda d: F.struct((F.shiftrightunsigned(d, 44) % parts).alias("part"), F.lit(side).alias("side"), d.alias("d"))
+def _divided(a: Column, b: Column, parts: Column, salt: Column, one: Callable[[Column, Column], Column]) -> Column:
+    """The sum of ``one`` over both lists of digests divided into so many parts; null if it is null for any part."""
+    tagged = lambda side: lambda d: F.struct(F.pmod(F.xxhash64(d, salt), parts).alias("part"), F.lit(side).alias("side"), d.alias("d"))
 
-    def count(parts: Column) -> Column:
-        both = F.array_sort(F.concat(F.transform(a, tagged(parts, 0)), F.transform(b, tagged(parts, 1))))
-        return _let(both, slices)
-
-    def slices(both: Column) -> Column:
+    def slices(both: Column) -> Column:  # both lists in one, in the order of the parts
         first = F.filter(F.sequence(F.lit(1), F.size(both)), lambda i: (i == 1) | (both[i - 1].part != both[F.greatest(i - 2, F.lit(0))].part))
         side = lambda part, k: F.transform(F.filter(part, lambda x: x.side == k), lambda x: x.d)
-        one = lambda part: peel(subtract(table(side(part, 0)), table(side(part, 1))))
         length = lambda starts, i, k: F.coalesce(F.get(starts, k + 1), F.size(both) + 1) - i
-        found = lambda starts: F.transform(starts, lambda i, k: _let(F.slice(both, i, length(starts, i, k)), one))
+        found = lambda starts: F.transform(starts, lambda i, k: _let(F.slice(both, i, length(starts, i, k)), lambda part: one(side(part, 0), side(part, 1))))
         return F.aggregate(_let(first, found), F.lit(0), lambda total, n: total + n)
 
-    return _let(wanted, count)
+    return _let(F.array_sort(F.concat(F.transform(a, tagged(0)), F.transform(b, tagged(1)))), slices)
+
+
+def _retried(a: Column, b: Column) -> Column:
+    """How many of a few digests differ, from one table, else from four times as many each time."""
+    single = lambda a, b: peel(subtract(table(a), table(b)))
+    again = lambda found, k: F.coalesce(found, _divided(a, b, F.pow(F.lit(4), k).cast("long"), k, single))
+    return F.aggregate(F.sequence(F.lit(0), F.lit(RETRIES)), F.lit(None).cast("int"), again)
 
 
 def likeness(a: str, b: str) -> Column:
     """Share of common paragraphs, from 0 to 1, of two versions with columns ``a`` and ``b``
     (digests) and ``a_table`` and ``b_table`` (their tables)."""
     x, y = F.col(a), F.col(b)
-    plain = F.size(F.array_except(x, y)) + F.size(F.array_except(y, x))  # if even the largest tables get stuck
-    differ = F.coalesce(peel(subtract(F.col(f"{a}_table"), F.col(f"{b}_table"))), _divided(x, y, 1), _divided(x, y, 4), plain)
+    parts = F.ceil((F.size(x) + F.size(y)) / LOAD)
+    differ = F.coalesce(peel(subtract(F.col(f"{a}_table"), F.col(f"{b}_table"))), _divided(x, y, parts, F.lit(-1), _retried))
     return F.greatest(1 - differ / (F.size(x) + F.size(y)), F.lit(0.0))
 
 
@@ -144,16 +147,22 @@ def _printed(cells: str) -> Column:
     return F.array_join(F.transform(cells, lambda c: F.lower(F.hex(c))), ".")
 
 
-def neighbours(docs: DataFrame) -> DataFrame:
-    """(doc_id, before, n_before): the document before each in the order of doc_id, and its length; the last one precedes the first."""
-    sized = docs.select("doc_id", F.length("text").alias("n"), F.floor(F.col("doc_id") / RANGE).alias("range"))
-    here = F.struct("doc_id", "n")
-    last = sized.groupBy("range").agg(F.max(here).alias("last"))
-    # One row for tens of thousands of documents, so these few can be put in order in one place.
-    ranges = last.select("range", F.coalesce(F.lag("last").over(Window.orderBy("range")), F.max("last").over(Window.partitionBy())).alias("earlier"))
-    inside = sized.withColumn("b", F.lag(here).over(Window.partitionBy("range").orderBy("doc_id"))).join(ranges, "range")
+def neighbours(texts: DataFrame) -> DataFrame:
+    """(id, hash, before, n_before) for every different row: which one is before it in the order of id, and its length.
+
+    The last one precedes the first. Rows are sorted in partitions of about
+    equal size, whatever their ids.
+    """
+    sized = texts.groupBy("id", "hash").agg(F.first("n").alias("n")).repartitionByRange("id", "hash").sortWithinPartitions("id", "hash")
+    sized = written(sized.withColumn("place", F.monotonically_increasing_id()), "order_of_documents")
+    sized = sized.withColumn("part", F.shiftright("place", 33))
+    here = F.struct("id", "hash", "n")
+    last = sized.groupBy("part").agg(F.max_by(here, "place").alias("last"))
+    # One row for each partition, so these few can be put in order in one place.
+    parts = last.select("part", F.coalesce(F.lag("last").over(Window.orderBy("part")), F.max_by("last", "part").over(Window.partitionBy())).alias("earlier"))
+    inside = sized.withColumn("b", F.lag(here).over(Window.partitionBy("part").orderBy("place"))).join(parts, "part")
     before = F.coalesce("b", "earlier")
-    return inside.select("doc_id", before["doc_id"].alias("before"), before["n"].alias("n_before"))
+    return inside.select("id", "hash", before.alias("before"), before["n"].alias("n_before"))
 
 
 def edited_sketches(docs: DataFrame) -> DataFrame:
@@ -162,19 +171,25 @@ def edited_sketches(docs: DataFrame) -> DataFrame:
     The edit replaces the last half of the characters by as many from the
     start of the next document in the order of doc_id, or all it has; the first
     follows the last. A null text counts as empty, which is one empty
-    paragraph. Rows without a doc_id are left out, as they have no place in the
-    order; rows that share an id follow one another in no fixed order. An empty table gives an empty result.
+    paragraph. Rows without a doc_id come last. Rows that share an id follow one
+    another in the order of a hash of their texts, and rows that share the text
+    too are copies of one document with equal results. An empty table gives an
+    empty result.
     """
-    texts = docs.filter("doc_id is not null").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    placed = texts.join(neighbours(texts), "doc_id")
+    text = F.coalesce("text", F.lit(""))
+    key = F.coalesce(F.col("doc_id").cast("long"), F.lit((1 << 63) - 1))
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text.alias("text"), key.alias("id"), F.xxhash64(text).alias("hash"))
+    placed = texts.join(neighbours(texts.select("id", "hash", F.length("text").alias("n"))), ["id", "hash"])
     after = placed.select(
-        F.col("before").alias("doc_id"),
+        F.col("before.id").alias("id"),
+        F.col("before.hash").alias("hash"),
         F.substring("text", F.lit(1), F.floor(F.col("n_before") / 2).cast("int")).alias("insert"),
         paragraph_digests(F.col("text")).alias("next"),
     )
+    after = first_per_key(after, ["id", "hash"], ["hash"])  # any copy will do
     n = F.length("text")
     edited = F.concat(F.substring("text", F.lit(1), (n - F.floor(n / 2)).cast("int")), F.col("insert"))
-    out = placed.select("doc_id", "text").join(after, "doc_id").select("doc_id", n.cast("long").alias("n_chars"), "text", edited.alias("edit"), "next")
+    out = texts.join(after, ["id", "hash"]).select("doc_id", n.cast("long").alias("n_chars"), "text", edited.alias("edit"), "next")
     out = out.select("doc_id", "n_chars", F.sha2("edit", 256).alias("edited_sha256"), paragraph_digests(F.col("text")).alias("own"), paragraph_digests(F.col("edit")).alias("edit"), "next")
     out = out.withColumns({f"{k}_table": table(F.col(k)) for k in ("own", "edit", "next")})
     return out.select(

@@ -40,6 +40,24 @@ def test_peeling_reports_when_it_gets_stuck(spark):
     assert row.n is None and row.near == 0
 
 
+def test_repeated_and_missing_ids_keep_their_rows(spark):
+    rows = [(7, "a\nb"), (7, "a\nb"), (7, "c"), (None, "d"), (None, None), (1 << 40, "e"), (-5, "ff"), (7, "a\nb")]
+    got = ts.edited_sketches(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert Counter((r.doc_id, r.n_chars) for r in got) == Counter((i, len(t or "")) for i, t in rows)
+    assert len({r for r in got if (r.doc_id, r.n_chars) == (7, 3)}) == 1
+    assert next(r for r in got if r.doc_id == 1 << 40).edited_sha256 == hashlib.sha256(b"e").hexdigest()
+
+
+def test_stuck_tables_are_retried_until_all_is_recovered(spark):
+    # These digests share all three cells, so that no table that holds two of them can be peeled.
+    digests = [d for h in range(40_000) if (d := (h << 42 | 0x5 << 36 | 0x5 << 28 | 0x5 << 20)) < 1 << 62][:20]
+    df = spark.createDataFrame([(digests,)], "raw array<long>")
+    valid = F.transform("raw", lambda d: d.bitwiseOR(F.xxhash64(F.shiftrightunsigned(d, 20)).bitwiseAND(F.lit((1 << 20) - 1))))
+    df = df.select(F.array_sort(valid).alias("a"), F.expr("cast(array() as array<bigint>)").alias("b"))
+    one = df.select(ts.peel(ts.subtract(ts.table(F.col("a")), ts.table(F.col("b")))).alias("n"), ts._retried(F.col("a"), F.col("b")).alias("all")).first()
+    assert one.n is None and getattr(one, "all") == len(digests)
+
+
 def test_one_row_and_no_rows(spark):
     docs = spark.createDataFrame([(5, "ab\ncd")], "doc_id long, text string")
     row = ts.edited_sketches(docs).first()
