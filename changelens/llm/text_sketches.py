@@ -183,13 +183,15 @@ def edited_sketches(docs: DataFrame) -> DataFrame:
     after = placed.select(
         F.col("before.id").alias("id"),
         F.col("before.hash").alias("hash"),
+        "doc_id",
         F.substring("text", F.lit(1), F.floor(F.col("n_before") / 2).cast("int")).alias("insert"),
         paragraph_digests(F.col("text")).alias("next"),
     )
-    after = first_per_key(after, ["id", "hash"], ["hash"])  # any copy will do
+    # Any copy will do. Ordering by doc_id makes both uses of the texts need the same columns, so that they are shuffled once.
+    after = first_per_key(after, ["id", "hash"], ["doc_id"]).drop("doc_id")
     n = F.length("text")
     edited = F.concat(F.substring("text", F.lit(1), (n - F.floor(n / 2)).cast("int")), F.col("insert"))
-    out = texts.join(after, ["id", "hash"]).select("doc_id", n.cast("long").alias("n_chars"), "text", edited.alias("edit"), "next")
+    out = placed.select("id", "hash", "doc_id", "text").join(after, ["id", "hash"]).select("doc_id", n.cast("long").alias("n_chars"), "text", edited.alias("edit"), "next")
     out = out.select("doc_id", "n_chars", F.sha2("edit", 256).alias("edited_sha256"), paragraph_digests(F.col("text")).alias("own"), paragraph_digests(F.col("edit")).alias("edit"), "next")
     out = out.withColumns({f"{k}_table": table(F.col(k)) for k in ("own", "edit", "next")})
     return out.select(
