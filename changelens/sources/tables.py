@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from changelens import schemas
 
@@ -43,3 +44,13 @@ def product_log(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def topic_records(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "topic_records")
+
+
+def stored_versions_schema(spark: SparkSession, folder: str) -> StructType:
+    """All columns that any Parquet file of a folder has, whichever version of the table wrote it.
+
+    A column must keep its type. Give this schema to a batch reader, or to a
+    stream that starts again after columns were added: files from before read
+    as null in them.
+    """
+    return spark.read.option("mergeSchema", True).parquet(folder).schema
