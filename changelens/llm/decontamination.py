@@ -5,9 +5,12 @@ frequencies from the whole corpus, and factorised by randomised SVDs in Spark
 tasks. Each latent space has as many directions as passages, so none of them
 loses weight however large the benchmark is. Every passage of the corpus is
 folded into the spaces that share enough words with it, and those with a high
-cosine to a benchmark passage are candidates. A candidate counts if the longest common subsequence of words
-covers most of the item, and, unless the copy is nearly complete, if the
-item's answer is there as well.
+cosine to a benchmark passage are candidates. What a corpus passage weighs
+beyond the benchmark's isn't held against it, so an item of few or common words
+is also found among rare ones. A candidate counts if the longest common
+subsequence of words covers most of the item, and, unless the copy is nearly
+complete, if the item's answer is there as well. Items of a few words count
+only where they stand word for word.
 
 A benchmark of any size is worked off in blocks of items, so what tasks receive
 is bounded. The corpus is never shuffled.
@@ -31,10 +34,14 @@ STEP = 16
 #: Passages, and so directions at most, of one latent space.
 RANK = 256
 COSINE = 0.4
+#: Cosine of a short item that is there as a whole, less rounding.
+WHOLE = 0.99
 #: Share of the item's words that must appear in order, and the share from which the answer needn't be checked.
 COMMON, COMPLETE = 0.6, 0.9
 #: Items with fewer words are found everywhere and are left out.
 LEAST_WORDS = 5
+#: Items with fewer words must be there word for word, as parts of them are common phrases.
+SHORT_WORDS = 12
 BLOCK_ITEMS = 5000
 
 
@@ -46,6 +53,10 @@ class Space:
     latent: np.ndarray
     passages: np.ndarray
     item_of: np.ndarray
+    #: Squared weight of each passage, the cosine asked of it, and the least squared weight that any match shares.
+    weights: np.ndarray
+    limits: np.ndarray
+    least: float
 
 
 @dataclass
@@ -108,7 +119,7 @@ def _document_frequencies(docs: DataFrame, block: Block) -> tuple[np.ndarray, in
 
 def _passage_terms(block: Block) -> tuple[list[np.ndarray], list[int]]:
     terms, item_of = [], []
-    for k, item in enumerate(block.items):
+    for k, item in sorted(enumerate(block.items), key=lambda x: len(x[1]) >= SHORT_WORDS):  # light passages share spaces
         for at in range(0, max(1, len(item) - STEP), STEP):
             terms.append(block.look_up(item[at : at + 2 * STEP]))
             item_of.append(k)
@@ -146,7 +157,11 @@ def _spaces(spark: SparkSession, block: Block) -> list[Space]:
     for r in sorted(given.mapInArrow(factorise, "space long, latent binary, folded binary").collect()):  # bounded by the block
         latent = np.frombuffer(r.latent, dtype=np.float32).reshape(len(terms[r.space]), -1)
         folded = np.frombuffer(r.folded, dtype=np.float32).reshape(-1, latent.shape[1])
-        out.append(Space(terms[r.space], latent, folded, np.array(item_of[r.space * RANK :][:RANK])))
+        part, items = passages[r.space * RANK :][:RANK], np.array(item_of[r.space * RANK :][:RANK])
+        weights = np.array([((np.bincount(x) * block.idf[: x.max() + 1]) ** 2).sum() for x in part])
+        limits = np.array([WHOLE if len(block.items[k]) < SHORT_WORDS else COSINE for k in items])
+        least = min(limit**2 * (block.idf[x] ** 2).sum() for limit, x in zip(limits, part, strict=True))
+        out.append(Space(terms[r.space], latent, folded, items, weights, limits, float(least)))
     return out
 
 
@@ -193,18 +208,19 @@ class Finder:
         norm = energy + np.where(last, 0, np.append(energy[1:], 0))
         bound = known + np.where(last, 0, np.append(known[1:], 0))
         # The part of a passage in terms of the benchmark bounds its cosine, so most need no product.
-        near = np.flatnonzero((bound >= COSINE**2 * norm) & ~(last & (inner > 0)))
+        least = min(space.least for space, *_ in self.spaces)
+        near = np.flatnonzero((bound >= np.minimum(COSINE**2 * norm, least)) & ~(last & (inner > 0)))
         for part in np.array_split(near, len(near) // 500 + 1):
             at = begin[part][:, None] + np.arange(2 * STEP)
             inside = at < words.first[text[part] + 1][:, None]
             terms = np.where(inside, term[np.minimum(at, len(term) - 1)], -1)
             for space, row, table, square in self.spaces:
-                close = np.flatnonzero(square[terms].sum(axis=1) >= COSINE**2 * norm[part])
+                close = np.flatnonzero(square[terms].sum(axis=1) >= np.minimum(COSINE**2 * norm[part], space.least))
                 latent = table[row[terms[close]]].sum(axis=1)
-                cosine = latent @ space.passages.T / np.sqrt(norm[part[close]])[:, None]
-                for k, passage in np.argwhere(cosine >= COSINE):
+                cosine = latent @ space.passages.T / np.sqrt(np.minimum(norm[part[close], None], space.weights))
+                for k, passage in np.argwhere(cosine >= space.limits):
                     window = part[close[k]]
-                    yield int(text[window]), int(space.item_of[passage]), int(begin[window]), float(cosine[k, passage])
+                    yield int(text[window]), int(space.item_of[passage]), int(begin[window]), min(float(cosine[k, passage]), 1.0)
 
     def find(self, texts: pa.Array) -> dict[tuple[int, int], tuple[float, float]]:
         """(text, item) to (share of the item's words found in order, cosine)."""
@@ -220,6 +236,10 @@ class Finder:
             mine = self.block.items[item]
             a, b = max(begin - len(mine), words.first[text]), min(begin + 2 * STEP + len(mine), words.first[text + 1])
             around = hashes[a:b]
+            if len(mine) < SHORT_WORDS:
+                if len(around) >= len(mine) and (np.lib.stride_tricks.sliding_window_view(around, len(mine)) == mine).all(axis=1).any():
+                    found[text, item] = (1.0, cosine)
+                continue
             shared = [word for word in around.tolist() if word in self.masks[item]]
             if len(shared) < COMMON * len(mine):
                 continue
@@ -264,7 +284,8 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     ``common`` is the share of the item's words found in order. ``benchmark``
     has item_id and text, and may have answer. Items with a null text or fewer
-    than five words are left out; null and empty documents contain nothing;
+    than five words are left out, and those of fewer than twelve must be there word
+    for word; null and empty documents contain nothing;
     repeated rows are reported each; with either table empty so is the result.
     """
     schema = f"doc_id long, item_id {dict(benchmark.dtypes)['item_id']}, common double, cosine double"

@@ -60,6 +60,20 @@ def test_exact_copies_of_a_large_benchmark_are_found(spark):
     assert not {r.doc_id for r in dc.without_benchmark(docs, benchmark).collect()} & set(copied)
 
 
+def test_short_items_are_found_word_for_word(spark):
+    rng = np.random.default_rng(9)
+    text = lambda n: " ".join(f"r{k}" for k in rng.integers(100_000, size=n))
+    common = ["who", "was", "the", "first", "to", "see", "it", "from", "above", "and", "when"]
+    items = {n: " ".join(common[:n]) for n in range(5, 12)} | {20: " ".join(common[::-1] + common[:9:2] + common[1:9:2])}
+    docs = [(n, f"{text(200 + 3 * n)} {item.upper()} {text(190)}") for n, item in items.items()]
+    docs += [(100, text(50) + " who was not the first to see it"), (101, items[5]), (102, "x " + items[5]), (103, " ".join(common[1:5]))]
+    docs += [(1000 + i, f"{text(30)} {' '.join(rng.permutation(common))}") for i in range(300)]  # the same words in other orders
+    docs = spark.createDataFrame(docs, "doc_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in dc.benchmark_matches(docs, spark.createDataFrame(list(items.items()), "item_id long, text string")).collect()}
+    assert {x for x in found if x[0] < 1000 and x[1] < 12} == {(n, k) for n in range(5, 12) for k in range(5, n + 1)} | {(101, 5), (102, 5)}
+    assert (20, 20) in found
+
+
 def test_empty_tables(tables):
     docs, benchmark, _ = tables
     assert dc.benchmark_matches(docs.limit(0), benchmark).count() == 0
