@@ -10,6 +10,10 @@ document of each.
 Stretches that repeat within a batch of texts are settled there, and only the
 smallest document's copy travels on, so a passage that a third of all
 documents share reaches its bucket once for each batch.
+
+A run of words that is common everywhere would draw far more than one bucket's
+share. All texts are weighed for such minimisers first; their windows travel
+one by one, each to the bucket of its own hash, where equal ones still meet.
 """
 
 from __future__ import annotations
@@ -31,6 +35,8 @@ CORE = 3
 #: Windows of one packed string at most, and bytes of text for each bucket.
 STRETCH = 64
 BUCKET_BYTES = 4 << 20
+#: Minimisers are weighed in this many cells.
+CELLS = 1 << 20
 
 _PACKED = "bucket long, doc_ids binary, starts binary, sizes binary, words binary"
 _SPANS = "doc_id long, start long, stop long"
@@ -62,11 +68,54 @@ def _stretches(words: Words, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return window[begin], window[np.append(begin[1:], len(window)) - 1], least[begin]
 
 
-def _pack(doc_ids: np.ndarray, texts: pa.Array, buckets: int) -> pa.RecordBatch:
+def _cell(minimiser: np.ndarray) -> np.ndarray:
+    return (minimiser % np.uint64(CELLS)).astype(np.int64)
+
+
+def _weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Bytes of stretches in the cells that stand out among these texts; cell -1 has the bytes of all texts."""
+    total, weight = 0, np.zeros(CELLS)
+    for batch in batches:
+        texts = batch.column("text")
+        for a, b in pieces(texts):
+            words = words_of(texts.slice(a, b - a))
+            total += len(words.data)
+            if len(words.starts):
+                first, last, minimiser = _stretches(words, words.hashes())
+                np.add.at(weight, _cell(minimiser), words.ends[last + WINDOW - 1] - words.starts[first])
+    heavy = np.flatnonzero(weight > 8 * weight.mean() + 500)
+    yield pa.RecordBatch.from_arrays([pa.array(np.append(heavy, -1)), pa.array(np.append(weight[heavy], total).astype(np.int64))], ["cell", "bytes"])
+
+
+def _load(docs: DataFrame) -> tuple[int, np.ndarray]:
+    """The number of buckets, and for each cell whether it would overfill one."""
+    cells = docs.select("text").mapInArrow(_weigh, "cell long, bytes long").groupBy("cell").agg(F.sum("bytes").alias("bytes"))
+    found = cells.filter((F.col("bytes") > BUCKET_BYTES) | (F.col("cell") < 0)).toArrow()  # at most one row for each cell
+    cell, size = found.column("cell").to_numpy(), found.column("bytes").to_numpy()
+    total = int(size[cell < 0].sum())
+    common = np.zeros(CELLS, dtype=bool)
+    common[cell[(cell >= 0) & (size > 8 * total / CELLS)]] = True
+    return total // BUCKET_BYTES + 1, common
+
+
+def _split(hashes: np.ndarray, first: np.ndarray, last: np.ndarray, minimiser: np.ndarray, common: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The same stretches, but those of common minimisers cut into single windows that go by their own hash."""
+    alone = common[_cell(minimiser)]
+    windows = np.where(alone, last - first + 1, 1)
+    alone, last, minimiser = (np.repeat(x, windows) for x in (alone, last, minimiser))
+    first = np.repeat(first - np.cumsum(windows) + windows, windows) + np.arange(len(alone))
+    last[alone] = first[alone]
+    minimiser[alone] = span_hashes(hashes, first[alone], first[alone] + WINDOW)
+    return first, last, minimiser
+
+
+def _pack(doc_ids: np.ndarray, texts: pa.Array, buckets: int, common: np.ndarray) -> pa.RecordBatch:
     """Packed stretches by bucket; spans already known to repeat go along without words."""
     words = words_of(texts).joined()
     hashes = words.hashes() if len(words.starts) else np.zeros(0, np.uint64)
     first, last, minimiser = _stretches(words, hashes)
+    if len(first):
+        first, last, minimiser = _split(hashes, first, last, minimiser, common)
     stop = last + WINDOW
     doc = doc_ids[words.text_of_word()[first]] if len(first) else np.zeros(0, np.int64)
     inside = first - words.first[:-1][words.text_of_word()[first]] if len(first) else first
@@ -144,19 +193,24 @@ def _judge(table: pa.Table) -> pa.Table:
     return pa.table(dict(zip(("doc_id", "start", "stop"), columns, strict=True)))
 
 
-def repeated_spans(docs: DataFrame) -> DataFrame:
-    """(doc_id, start, stop): ranges of words of ``docs`` covered by windows that a smaller doc_id has too."""
-    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    buckets = size // BUCKET_BYTES + 1
+def packed_stretches(docs: DataFrame) -> DataFrame:
+    """Stretches of windows, packed for the bucket where equal windows meet."""
+    buckets, common = _load(docs)
+    shared = docs.sparkSession.sparkContext.broadcast(common)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts, doc_ids = batch.column("text"), batch.column("doc_id").to_numpy()
             for a, b in pieces(texts):
-                yield _pack(doc_ids[a:b], texts.slice(a, b - a), buckets)
+                yield _pack(doc_ids[a:b], texts.slice(a, b - a), buckets, shared.value)
 
     known = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").filter("doc_id is not null and text is not null")
-    return known.mapInArrow(pack, _PACKED).groupBy("bucket").applyInArrow(_judge, _SPANS)
+    return known.mapInArrow(pack, _PACKED)
+
+
+def repeated_spans(docs: DataFrame) -> DataFrame:
+    """(doc_id, start, stop): ranges of words of ``docs`` covered by windows that a smaller doc_id has too."""
+    return packed_stretches(docs).groupBy("bucket").applyInArrow(_judge, _SPANS)
 
 
 def without_repeats(docs: DataFrame) -> DataFrame:

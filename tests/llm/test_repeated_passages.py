@@ -2,7 +2,9 @@ import hashlib
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from changelens.llm import repeated_passages as rp
 
@@ -43,13 +45,31 @@ def test_equals_brute_force(spark, partitions, monkeypatch):
     assert sum(x[1] for x in got.values()) > 500
 
 
+def test_common_words_fill_no_bucket(spark, monkeypatch):
+    monkeypatch.setattr(rp, "BUCKET_BYTES", 20_000)
+    rng = np.random.default_rng(3)
+    cores = [f"so{k} it is" for k in range(3000)]
+    codes = rp.words_of(pa.array(cores)).hashes()
+    at = np.arange(0, len(codes), 3)
+    core = cores[int(rp.span_hashes(codes, at, at + 3).argmin())]  # the minimiser of nearly every window that has it
+    text = lambda n: " ".join(f"w{k}" for k in rng.integers(50_000, size=n))
+    passage = text(40)
+    rows = [(d, " ".join(f"{text(9)} {core}" for _ in range(20)) + (f" {passage} " if d % 3 == 0 else " ") + text(30)) for d in range(600)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    sizes = F.sum(F.octet_length("sizes") / 4)
+    load = sorted(r[0] for r in rp.packed_stretches(docs).groupBy("bucket").agg(sizes).collect())
+    assert len(load) > 50
+    assert load[-1] < 3 * load[len(load) // 2]
+    got = {r.doc_id: (r.n_words, r.n_removed, r.kept, r.kept_sha256) for r in rp.without_repeats(docs).collect()}
+    assert got == plain(rows)
+    assert sum(x[1] for x in got.values()) >= 199 * 40
+
+
 def test_windows_with_one_hash_are_told_apart(monkeypatch):
     rows = made_up_rows()[8:30]
     monkeypatch.setattr(rp, "span_hashes", lambda codes, a, b: (np.asarray(codes)[a] % np.uint64(3)) if len(a) else np.zeros(0, np.uint64))
-    import pyarrow as pa
-
     doc, texts = np.array([d for d, _ in rows]), pa.array([t for _, t in rows], pa.string())
-    packed = pa.Table.from_batches([rp._pack(doc, texts, 1)])
+    packed = pa.Table.from_batches([rp._pack(doc, texts, 1, np.zeros(rp.CELLS, dtype=bool))])
     gone = {(d, k) for d, a, b in zip(*rp._judge(packed).to_pydict().values(), strict=True) for k in range(a, b)}
     want = plain(rows)
     assert {d: len([1 for x, _ in gone if x == d]) for d in want} == {d: x[1] for d, x in want.items()}
