@@ -32,6 +32,8 @@ END = 2
 SHARD_TOKENS = 1 << 22
 #: Spellings remembered at a time, about 200 MB.
 KNOWN_WORDS = 1_000_000
+#: Texts or spellings encoded at once; the tokenizer's own results take much more room than ids.
+_ENCODED = 5000
 _BLOCK = 512  # bits between two running counts
 
 SHARD = "shard long, n_tokens long, levels int, planes binary, ones binary, doc_ids array<long>, ends array<long>"
@@ -150,13 +152,15 @@ def encoder(tokenizer_json: str) -> Callable[[pa.Array], tuple[np.ndarray, np.nd
     space, or letters with punctuation. For those, each spelling is encoded
     once, by itself, and then remembered. Others encode every text as a whole.
     """
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one worker a core, and each thread would keep memory of its own
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_str(tokenizer_json)
     known: dict[bytes, bytes] = {}
 
     def encode_all(texts: list[str]) -> list[bytes]:
-        return [array("I", e.ids).tobytes() for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        parts = (texts[at : at + _ENCODED] for at in range(0, len(texts), _ENCODED))
+        return [array("I", e.ids).tobytes() for part in parts for e in tokenizer.encode_batch_fast(part, add_special_tokens=False)]
 
     def encode_parts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         words = words_of(texts).cut_at_marks()

@@ -16,7 +16,8 @@ import pyarrow as pa
 
 #: Bytes of text handled at once; a longer single text forms a piece of its own.
 PIECE_BYTES = 2 << 20
-_HASHED_BYTES = 1 << 20
+#: Bytes whose codes or positions, eight times as large, are held at once.
+_PART_BYTES = 256 << 10
 
 _IS_SPACE = np.zeros(256, dtype=bool)
 _IS_SPACE[[0x20, *range(0x09, 0x0E)]] = True
@@ -71,25 +72,38 @@ class Words:
         first = np.searchsorted(starts, np.append(self.starts, len(self.data))[self.first])
         return Words(self.data, starts, np.flatnonzero(finishes), first)
 
+    def _parts(self) -> Iterator[tuple[int, int]]:
+        """Ranges of words that hold a bounded number of bytes, but for a longer single word."""
+        at = 0
+        while at < len(self.starts):
+            to = max(at + 1, int(np.searchsorted(self.ends, self.starts[at] + _PART_BYTES, side="right")))
+            yield at, to
+            at = to
+
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each word's bytes, equal for equal words."""
         out = np.empty(len(self.starts), dtype=np.uint64)
-        at = 0
-        while at < len(out):  # in parts, as the codes take eight times the room of the text
-            to = max(at + 1, int(np.searchsorted(self.ends, self.starts[at] + _HASHED_BYTES, side="right")))
+        for at, to in self._parts():
             a, b = self.starts[at], self.ends[to - 1]
             out[at:to] = span_hashes(_BYTE_CODES[self.data[a:b]], self.starts[at:to] - a, self.ends[at:to] - a)
-            at = to
         return out
 
+    def _spelt_like(self, others: np.ndarray) -> bool:
+        """Whether each word has the same bytes as the word whose number is given for it."""
+        length = self.ends - self.starts
+        if (length[others] != length).any():
+            return False
+        for at, to in self._parts():
+            size, start = length[at:to], self.starts[at:to]
+            mine = np.repeat(start - np.cumsum(size) + size, size) + np.arange(size.sum())
+            if (self.data[mine] != self.data[mine + np.repeat(self.starts[others[at:to]] - start, size)]).any():
+                return False
+        return True
+
     def distinct(self) -> tuple[np.ndarray, np.ndarray]:
         """One word of each spelling, and for every word the number of its spelling."""
         _, chosen, spelling = np.unique(self.hashes(), return_index=True, return_inverse=True)
-        length = self.ends - self.starts
-        same = chosen[spelling]
-        shift = np.repeat(self.starts[same] - self.starts, length)
-        mine = np.repeat(self.starts - np.cumsum(length) + length, length) + np.arange(length.sum())
-        if (length[same] != length).any() or (self.data[mine] != self.data[mine + shift]).any():  # two spellings share a hash
+        if not self._spelt_like(chosen[spelling]):  # two spellings share a hash
             raw = self.data.tobytes()
             spelt = np.array([raw[a:b] for a, b in zip(self.starts, self.ends, strict=True)], dtype=object)
             _, chosen, spelling = np.unique(spelt, return_index=True, return_inverse=True)
@@ -140,6 +154,7 @@ def pieces(texts: pa.Array, limit: int = PIECE_BYTES) -> Iterator[tuple[int, int
         to = min(max(to, at + 1), len(texts))
         yield at, to
         at = to
+    pa.default_memory_pool().release_unused()  # or a Python worker keeps the room of its largest batch
 
 
 def _large(texts: pa.Array) -> pa.Array:
