@@ -67,7 +67,8 @@ def mixed(docs: DataFrame, **options) -> DataFrame:
     """The rows of ``docs``, each as often as the mixture takes it, with the columns of ``docs``."""
     plan = mixture(docs, **options).select(F.col("source").alias("of"), "source_size", "target").distinct()
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
-    plan = plan.select("of", rate.alias("rate"))
+    # Read back, the plan has a known size: while it is small, texts stay where they are.
+    plan = written(plan.select("of", rate.alias("rate")), "rates")
     taken = docs.alias("d").join(plan.alias("p"), F.col("d.source").eqNullSafe(F.col("p.of")))
     times = F.array_repeat(F.lit(1), copies(F.col("p.rate"), F.col("d.doc_id"), options.get("seed", 17)).cast("int"))
     return taken.select("d.*", F.explode(times).alias("copy of a row")).drop("copy of a row")

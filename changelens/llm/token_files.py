@@ -30,8 +30,8 @@ from changelens.workspace import fresh_dir
 
 END = 2
 SHARD_TOKENS = 1 << 22
-#: Spellings remembered at a time, about 200 MB.
-KNOWN_WORDS = 1_000_000
+#: Spellings remembered at a time, about 120 MB: half of them since the last change of generations, half from before.
+KNOWN_WORDS = 600_000
 #: Texts or spellings encoded at once; the tokenizer's own results take much more room than ids.
 _ENCODED = 5000
 _BLOCK = 512  # bits between two running counts
@@ -157,19 +157,24 @@ def encoder(tokenizer_json: str) -> Callable[[pa.Array], tuple[np.ndarray, np.nd
 
     tokenizer = Tokenizer.from_str(tokenizer_json)
     known: dict[bytes, bytes] = {}
+    older: dict[bytes, bytes] = {}
 
     def encode_all(texts: list[str]) -> list[bytes]:
         parts = (texts[at : at + _ENCODED] for at in range(0, len(texts), _ENCODED))
         return [array("I", e.ids).tobytes() for part in parts for e in tokenizer.encode_batch_fast(part, add_special_tokens=False)]
 
     def encode_parts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        nonlocal known, older
         words = words_of(texts).cut_at_marks()
         chosen, spelling = words.distinct() if len(words.starts) else (np.zeros(0, int), np.zeros(0, int))
         raw = words.data.tobytes()
         spelt = [raw[a:b] for a, b in zip(words.starts[chosen].tolist(), words.ends[chosen].tolist(), strict=True)]
-        if len(known) > KNOWN_WORDS:
-            known.clear()
+        if len(known) > KNOWN_WORDS // 2:
+            known, older = {}, known
         ids = [*map(known.get, spelt), array("I", [END]).tobytes()]
+        for k in [k for k, x in enumerate(ids) if x is None]:
+            if (x := older.get(spelt[k])) is not None:  # a word that is still in use lives on
+                ids[k] = known[spelt[k]] = x
         new = [k for k, x in enumerate(ids) if x is None]
         for k, x in zip(new, encode_all([spelt[k].decode() for k in new]), strict=True):
             ids[k] = known[spelt[k]] = x

@@ -23,10 +23,12 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row for each group of near duplicates: that with the smallest id, or one of those that share it."""
     groups = near_duplicates.near_duplicates(docs, shingle_words=4, max_bits=4)
-    first = groups.filter(F.col("doc_id").eqNullSafe(F.col("component_id"))).groupBy(F.col("doc_id").alias("id")).count()
-    first = written(first, "first_of_groups")
-    single, repeated = (docs.join(ids, docs["doc_id"].eqNullSafe(ids["id"]), "left_semi") for ids in (first.filter("count = 1"), first.filter("count > 1")))
-    return single.unionByName(repeated.dropDuplicates(["doc_id"]))  # texts of single rows aren't shuffled
+    first = F.count_if(F.col("doc_id").eqNullSafe(F.col("component_id"))).alias("first")
+    # Most ids stand for one row that stays. Only the others are listed, so that texts needn't move to be compared with a long list.
+    others = written(groups.groupBy(F.col("doc_id").alias("id")).agg(first).filter("first != 1"), "other_ids")
+    repeated = written(others.filter("first > 1"), "repeated_ids")
+    single = docs.join(others, docs["doc_id"].eqNullSafe(others["id"]), "left_anti")
+    return single.unionByName(docs.join(repeated, docs["doc_id"].eqNullSafe(repeated["id"]), "left_semi").dropDuplicates(["doc_id"]))
 
 
 def drop_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

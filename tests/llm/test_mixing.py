@@ -57,3 +57,8 @@ def test_mixed_repeats_rows(spark, docs):
 def test_empty_and_wordless_tables(spark, docs):
     assert mixing.mixture(docs.limit(0)).count() == 0
     assert [r.copies for r in mixing.mixture(docs.filter("text is null")).collect()] == [0] * docs.filter("text is null").count()
+
+
+def test_texts_stay_where_they_are(docs):
+    plan = mixing.mixed(docs)._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan

@@ -45,3 +45,19 @@ def test_mixing_and_token_files_cover_every_row(spark, docs):
     extents = pipeline.write_token_files(spark, docs, "").orderBy("start").collect()
     assert [r.doc_id for r in extents] == sorted(r[0] for r in ROWS)
     assert pipeline.write_token_files(spark, docs.limit(0), "").collect() == []
+
+
+def test_kept_documents_need_no_long_list(spark):
+    # Made-up texts in which one copy has to go; the ids of all that stay take more room than may be sent to every task.
+    rows = [(k * 7919, " ".join(f"w{k * j % 9973}" for j in range(1, 12))) for k in range(1, 9000)]
+    docs = spark.createDataFrame([*rows, (10**9, rows[0][1])], "doc_id long, text string")
+    usual = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "20000")
+    try:
+        kept = pipeline.drop_near_duplicates(spark, docs, "")
+        plan = kept._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" not in plan
+        ids = {r.doc_id for r in kept.collect()}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", usual)
+    assert rows[0][0] in ids and 10**9 not in ids

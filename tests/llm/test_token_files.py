@@ -1,6 +1,8 @@
 import zlib
+from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -75,3 +77,12 @@ def test_empty_table_and_repeated_rows(docs):
     twice = tf.tokenized(docs.union(docs), tf.default_tokenizer())
     assert twice.count() == 2 * len(TEXTS)
     assert twice.select("start").distinct().count() == 2 * len(TEXTS)
+
+
+def test_ids_stay_the_same_when_spellings_are_forgotten(monkeypatch):
+    texts = [pa.array([" ".join(f"word{k % 7} new{k}" for k in range(a, a + 9))]) for a in range(0, 90, 9)]
+    source = Path(tf.default_tokenizer()).read_text(encoding="utf-8")
+    want = [tf.encoder(source)(t)[0].tolist() for t in texts]
+    tf.encoder.cache_clear()
+    monkeypatch.setattr(tf, "KNOWN_WORDS", 8)
+    assert [tf.encoder(source)(t)[0].tolist() for t in texts] == want

@@ -1,3 +1,5 @@
+import os
+
 import numpy as np
 import pytest
 
@@ -43,3 +45,11 @@ def test_one_class_or_no_labels(spark):
     for labels in ([], [(1, 0)]):
         model = tx.fit(df, spark.createDataFrame(labels, "doc_id long, toxic int"))
         assert 0 <= tx.toxicity(df, model).first().toxicity <= 1
+
+
+def test_a_task_trains_on_the_sample(spark, monkeypatch):
+    monkeypatch.setattr(tx, "train", lambda texts, toxic: tx.Model(np.zeros(tx.BUCKETS, np.float32), float(os.getpid())))
+    rows = list(made_up_corpus(50, 3))
+    docs = spark.createDataFrame([(i, t) for i, t, _ in rows], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, y) for i, _, y in rows], "doc_id long, toxic int")
+    assert tx.fit(docs, labels).bias != os.getpid()
