@@ -86,23 +86,9 @@ def log_probabilities(model: Model, tables: dict[str, np.ndarray], seen: np.ndar
     return out
 
 
-def train(texts: list[np.ndarray], size: int, steps: int = 240, batch: int = 320, rate: float = 0.02, seed: int = 0) -> Model:
-    """Fit a model of ids below ``size - 1`` to token arrays; the last id marks the ends of texts."""
+def start(size: int, seed: int = 0) -> Model:
+    """An untrained model of ids below ``size - 1``; the last id marks the ends of texts."""
     rng = np.random.default_rng(seed)
-    every = np.concatenate([*texts, [size - 1]]).astype(np.int64)
-    used = np.unique(every)
-    small = _fitted([np.searchsorted(used, t) for t in texts], len(used), rng, steps, batch, rate)
-    # Ids that never occurred say nothing about what follows, and have a tenth of an occurrence's probability.
-    embed = np.zeros((size, DIM), dtype=np.float32)
-    embed[used] = small.weights["embed"]
-    other = 0.1 / (len(every) + 0.1 * size)
-    mixed = np.full((size, MIXED), other, dtype=np.float32)
-    mixed[used] = small.mixed * (1 - other * (size - len(used)))
-    return Model(size - 1, small.weights | {"embed": embed}, mixed)
-
-
-def _fitted(texts: list[np.ndarray], size: int, rng: np.random.Generator, steps: int, batch: int, rate: float) -> Model:
-    end = size - 1
 
     def normal(*shape: int, scale: float = 0.3) -> np.ndarray:
         return rng.normal(0, scale, shape).astype(np.float32)
@@ -111,33 +97,85 @@ def _fitted(texts: list[np.ndarray], size: int, rng: np.random.Generator, steps:
         "embed": normal(size, DIM), "query": normal(DIM, DIM), "key": normal(DIM, DIM), "value": normal(DIM, DIM), "own": normal(DIM, DIM),
         "near": np.zeros(WINDOW, np.float32), "shift": np.zeros(DIM, np.float32), "choose": normal(DIM, MIXED), "usual": np.zeros(MIXED, np.float32),
     }
-    texts = texts or [np.zeros(0, dtype=np.int64)]
-    seen = np.concatenate([np.append(end, t) for t in texts])
-    due = np.concatenate([np.append(t, end) for t in texts])
-    first = np.cumsum([0, *(len(t) + 1 for t in texts)])
-    usual = np.bincount(due, minlength=size).astype(float)
-    usual /= usual.sum()
-    mixed = usual[:, None] * np.exp(rng.normal(0, 0.5, (size, MIXED)))
-    model = Model(end, w, (mixed / mixed.sum(axis=0)).astype(np.float32))
-    at, before = windows(first)
-    moments = {name: (np.zeros_like(x), np.zeros_like(x)) for name, x in w.items()}
-    held = np.zeros((size, MIXED))  # what each distribution was responsible for, older steps fading
-    for step in range(1, steps + 1):
-        chosen = rng.integers(0, len(at), batch)
-        here = at[chosen]
-        x, y = seen[here], due[here[:, -STEP:]].ravel()
-        real = np.append(True, np.diff(here[:, -STEP:].ravel()) != 0)
-        slope, share = _slopes(model, x, y, real, before[chosen])
-        held *= 1 - 1 / (10 + step / 4)
-        np.add.at(held, y[real], share[real])
-        if step % 5 == 0:
-            model.mixed = ((held + 20 * usual[:, None]) / (held.sum(axis=0) + 20)).astype(np.float32)
+    mixed = np.exp(normal(size, MIXED, scale=0.5))
+    return Model(size - 1, w, mixed / mixed.sum(axis=0))
+
+
+def estimated(held: np.ndarray, uses: np.ndarray, varied: np.ndarray | float = 1.0) -> np.ndarray:
+    """Distributions from what each was responsible for. Ids that never occurred get a tenth of an occurrence."""
+    usual = ((uses + 0.1) / (uses.sum() + 0.1 * len(uses))).astype(np.float32)
+    mixed = held + 20 * usual[:, None] * varied
+    return (mixed / mixed.sum(axis=0)).astype(np.float32)
+
+
+class Learner:
+    """Trains a model on texts that arrive bit by bit. ``uses`` counts the tokens learnt from, by id."""
+
+    def __init__(self, model: Model, rate: float = 0.02, seed: int = 0):
+        size = model.end + 1
+        self.model = Model(model.end, {name: x.copy() for name, x in model.weights.items()}, model.mixed)
+        self.rate, self.steps, self.rng = rate, 0, np.random.default_rng(seed)
+        self.uses = np.zeros(size)
+        self.held = np.zeros((size, MIXED), dtype=np.float32)  # divided by ``fade``, so that older steps fade by one number
+        self.fade = 1.0
+        self.varied = model.mixed / model.mixed.mean(axis=1, keepdims=True)
+        self.moments = {name: (np.zeros_like(x), np.zeros_like(x)) for name, x in model.weights.items()}
+
+    def responsible(self) -> np.ndarray:
+        """Every use of an id, the first as much as the last, shared out among the distributions."""
+        total = self.held.sum(axis=1, keepdims=True)
+        return self.uses[:, None] * np.where(total > 0, self.held / np.maximum(total, 1e-30), 1 / MIXED)
+
+    def learn(self, due: np.ndarray, first: np.ndarray, again: bool = False, batch: int = 320) -> None:
+        """Go once through all windows of some texts, whose ids include their ends, in random order."""
+        if not again:
+            self.uses += np.bincount(due, minlength=len(self.uses))
+        if not self.steps:
+            self.model.mixed = estimated(self.held, self.uses, self.varied)
+        seen = np.append(self.model.end, due[:-1])
+        at, before = windows(first)
+        order = self.rng.permutation(len(at))
+        for chosen in np.array_split(order, -(-len(order) // batch)):
+            here = at[chosen]
+            self._step(seen[here], due[here[:, -STEP:]].ravel(), np.append(True, np.diff(here[:, -STEP:].ravel()) != 0), before[chosen])
+        self.model.mixed = estimated(self.held * self.fade, self.uses, self.varied)
+
+    def _step(self, x: np.ndarray, y: np.ndarray, real: np.ndarray, before: np.ndarray) -> None:
+        self.steps += 1
+        slope, share = _slopes(self.model, x, y, real, before)
+        self.fade *= 1 - 1 / (10 + self.steps / 4)
+        if self.fade < 1e-6:
+            self.held *= self.fade
+            self.fade = 1.0
+        ids, sums = _summed(y[real], share[real])
+        self.held[ids] += sums / self.fade
+        if self.steps % (5 if self.steps < 100 else 20) == 0:
+            self.model.mixed = estimated(self.held * self.fade, self.uses, self.varied)
+        met = np.unique(x)  # the vectors of all other ids stay
         for name, g in slope.items():
-            mean, square = moments[name]
-            mean += 0.1 * (g - mean)
-            square += 0.01 * (g * g - square)
-            w[name] -= rate * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-6)
-    return model
+            rows = met if name == "embed" else slice(None)
+            mean, square = self.moments[name]
+            mean[rows] += 0.1 * (g[rows] - mean[rows])
+            square[rows] += 0.01 * (g[rows] ** 2 - square[rows])
+            self.model.weights[name][rows] -= self.rate * (mean[rows] / (1 - 0.9**self.steps)) / (np.sqrt(square[rows] / (1 - 0.99**self.steps)) + 1e-6)
+
+
+def train(texts: list[np.ndarray], size: int, steps: int = 240) -> Model:
+    """Fit a model to a few token arrays without ends, going through them until ``steps`` are done."""
+    learner = Learner(start(size))
+    due = np.concatenate([np.append(t, size - 1) for t in texts])
+    first = np.cumsum([0, *(len(t) + 1 for t in texts)])
+    while learner.steps < steps:
+        learner.learn(due, first, again=learner.steps > 0)
+    return learner.model
+
+
+def _summed(ids: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each distinct id, and the sum of its rows."""
+    order = np.argsort(ids, kind="stable")
+    ids = ids[order]
+    begins = np.flatnonzero(np.diff(ids, prepend=-1))
+    return ids[begins], np.add.reduceat(rows[order], begins, axis=0)
 
 
 def _slopes(model: Model, x: np.ndarray, y: np.ndarray, real: np.ndarray, before: np.ndarray) -> tuple[dict[str, np.ndarray], np.ndarray]:
@@ -163,7 +201,8 @@ def _slopes(model: Model, x: np.ndarray, y: np.ndarray, real: np.ndarray, before
     d_e = d_key @ w["key"].T + d_value @ w["value"].T
     d_e[:, -STEP:] += d_query @ w["query"].T + d_hidden @ w["own"].T
     embed = np.zeros_like(w["embed"])
-    np.add.at(embed, x.ravel(), d_e.reshape(-1, DIM))
+    ids, sums = _summed(x.ravel(), d_e.reshape(-1, DIM))
+    embed[ids] = sums
 
     def outer(a: np.ndarray, b: np.ndarray) -> np.ndarray:
         return a.reshape(-1, a.shape[-1]).T @ b.reshape(-1, b.shape[-1])

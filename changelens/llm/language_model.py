@@ -3,8 +3,7 @@
 Texts are lower-cased and read as words, then an end. Each word can be drawn
 whole, as often as it occurs in the training texts, or be spelt out in subword
 ids, each predicted from those before it by a causal self-attention model. Both
-ways count, each with a fixed share. What is counted covers all training texts;
-only the attention model learns from a sample.
+ways count, each with a fixed share. Both learn from all training texts.
 
 Frequent words are looked up where the texts are read. All others travel to
 their counts together with what spelling them out would cost.
@@ -14,20 +13,20 @@ from __future__ import annotations
 
 import base64
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changelens.llm import attention_model
 from changelens.llm.lookup import frequent
-from changelens.llm.tables import read, sampled_texts
+from changelens.llm.tables import read
 from changelens.llm.words import pieces, words_of
 from changelens.workspace import written
 
@@ -35,6 +34,7 @@ from changelens.workspace import written
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _END_WORD = 0  # stands for the end of a text among the hashes of words
 _PIECE = 1 << 19
+_BLOCK = 1024  # ids whose vectors travel together
 
 SCORED = (
     "row long, doc_id long, n_tokens long, n_known double, counted double, score double, "
@@ -108,15 +108,79 @@ def word_counts(docs: DataFrame) -> DataFrame:
     return docs.select("text").mapInArrow(run, "key long, uses long").groupBy("key").agg(F.sum("uses").alias("uses"))
 
 
-def fit(docs: DataFrame, ranks: bytes, sample: int = 400, max_chars: int = 5_000) -> attention_model.Model:
-    """Train the attention model on at most ``sample`` texts of up to ``max_chars`` characters, chosen by a hash of their ids."""
-    order = F.xxhash64("doc_id")
-    ids = [r[0] for r in docs.filter(F.length("text") <= max_chars).select("doc_id").orderBy(order, "doc_id").limit(sample).collect()]
-    found = sampled_texts(docs.filter(F.length("text") <= max_chars), ids)
-    texts = pa.array([found[i] for i in sorted(found)], pa.string())
-    tokenizer = _tokenizer(ranks)
-    found = Subwords.of(texts, tokenizer)
-    return attention_model.train([found.ids[a : b - 1] for a, b in zip(found.first, found.first[1:], strict=False)], tokenizer.n_vocab + 1)
+def fit(docs: DataFrame, ranks: bytes, parts: Sequence[int] = (1, 8, 64), least: int = 60, passes: int = 10) -> attention_model.Model:
+    """Train the attention model on every text of ``docs``.
+
+    The texts are dealt by a hash of their ids into rounds, which end at
+    ``parts`` out of the last of them. In a round, each task goes on from the
+    shared model through all its texts, and the models of all tasks are then
+    averaged. Tasks with few texts repeat them, up to ``passes`` times, until
+    they have made ``least`` steps.
+    """
+    spark = docs.sparkSession
+    model = attention_model.start(_tokenizer(ranks).n_vocab + 1)
+    held = np.zeros_like(model.mixed, dtype=float)  # uses of each id in all rounds
+    part = F.pmod(F.xxhash64("doc_id"), F.lit(parts[-1]))
+    for begin, end in zip((0, *parts), parts, strict=False):
+        shared = spark.sparkContext.broadcast((ranks, model))
+        texts = docs.filter((part >= begin) & (part < end)).select("text")
+        sums = texts.mapInArrow(_learner(shared, least, passes), "block int, sums binary").groupBy("block").applyInArrow(_added, "block int, sums binary")
+        model = _averaged(model, {r.block: np.frombuffer(r.sums) for r in sums.collect()}, held)
+    return model
+
+
+def _learner(shared: Broadcast, least: int, passes: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ranks, model = shared.value
+        learner, tokenizer = attention_model.Learner(model), _tokenizer(ranks)
+        few: list[tuple[np.ndarray, np.ndarray]] = []
+        for batch in batches:
+            for a, b in pieces(batch.column("text"), _PIECE):
+                found = Subwords.of(batch.column("text").slice(a, b - a), tokenizer)
+                learner.learn(found.ids, found.first)
+                if learner.steps < least:
+                    few.append((found.ids, found.first))
+        for _ in range(passes - 1):
+            for ids, first in few if learner.steps < least else ():
+                learner.learn(ids, first, again=True)
+        # Sums over tasks give averages: an id's vector counts as often as the task met it, all else by the task's tokens.
+        uses, w = learner.uses, learner.model.weights
+        if total := uses.sum():
+            table = np.column_stack([uses, uses[:, None] * w["embed"], learner.responsible()])
+            blocks = [(at // _BLOCK, table[at : at + _BLOCK]) for at in range(0, len(table), _BLOCK) if uses[at : at + _BLOCK].any()]
+            blocks.append((-1, np.concatenate([[total], *(total * w[name].ravel() for name in sorted(w) if name != "embed")])))
+            for block, sums in blocks:
+                yield pa.RecordBatch.from_arrays([pa.array([block], pa.int32()), pa.array([sums.tobytes()], pa.binary())], ["block", "sums"])
+
+    return run
+
+
+def _added(rows: pa.Table) -> pa.Table:
+    total = sum(np.frombuffer(x.as_buffer()) for x in rows.column("sums"))
+    return pa.table({"block": rows.column("block").slice(0, 1), "sums": pa.array([total.tobytes()], pa.binary())})
+
+
+def _averaged(model: attention_model.Model, sums: dict[int, np.ndarray], held: np.ndarray) -> attention_model.Model:
+    """The mean of the models that tasks made of ``model``, which stays as it is if none had a text.
+
+    Adds to ``held`` what each distribution was responsible for.
+    """
+    if not sums:
+        return model
+    total, rest = sums[-1][0], sums[-1][1:]
+    weights = {"embed": model.weights["embed"].copy()}
+    for name in sorted(model.weights.keys() - {"embed"}):
+        old = model.weights[name]
+        weights[name], rest = (rest[: old.size] / total).reshape(old.shape).astype(np.float32), rest[old.size :]
+    table = np.zeros((model.end + 1, 1 + attention_model.DIM + attention_model.MIXED))
+    for block in sums.keys() - {-1}:
+        part = table[block * _BLOCK : (block + 1) * _BLOCK]
+        part[:] = sums[block].reshape(part.shape)
+    uses, embed, more = np.split(table, [1, 1 + attention_model.DIM], axis=1)
+    held += more
+    met = uses[:, 0] > 0
+    weights["embed"][met] = embed[met] / uses[met]
+    return attention_model.Model(model.end, weights, attention_model.estimated(held, held.sum(axis=1)))
 
 
 def likelihoods(docs: DataFrame, learn: Column, ranks_path: str, spelling: float = 0.5) -> DataFrame:

@@ -2,13 +2,14 @@ import os
 import re
 from collections import Counter
 from math import log10
+from pathlib import Path
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from changelens.llm import attention_model, lookup
-from changelens.llm.language_model import likelihoods
+from changelens.llm.language_model import _tokenizer, fit, likelihoods
 
 RANKS = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 WORDS = {"en": "the cat sat on a mat and saw one dog".split(), "fr": "le chat est sur un tapis et voit deux chiens".split()}
@@ -53,6 +54,17 @@ def test_an_empty_table_and_nothing_to_learn_from(spark):
     assert [(r.n_tokens, r.n_known, r.train_tokens, r.base_score) for r in rows] == [(3, 0, 0, 0.0)] * 2
 
 
+def test_the_attention_model_learns_from_every_text(spark):
+    ranks = Path(RANKS).read_bytes()
+    tokenizer = _tokenizer(ranks)
+    words = {i: tokenizer.decode_single_token_bytes(i) for i in range(1000, 9000)}
+    ids = [i for i, w in words.items() if re.fullmatch(rb" [a-z]{3,}", w)][:901]
+    short = [(k, words[i].decode()) for k, i in enumerate(ids[:600])]  # one word each, and one text of many
+    docs = spark.createDataFrame([*short, (600, words[ids[600]].decode() * 2000)], "doc_id long, text string").repartition(2)
+    chance = fit(docs, ranks).mixed.mean(axis=1)
+    assert len(ids) == 901 and chance[ids[:601]].min() > 3 * chance[ids[601:]].max()
+
+
 def test_every_token_is_scored_once_and_sees_only_what_precedes_it():
     rng = np.random.default_rng(0)
     texts = [rng.integers(0, 30, n) for n in (0, 1, 15, 16, 17, 100)]
