@@ -18,10 +18,11 @@ import numpy as np
 
 WINDOW, STEP = 48, 16
 DIM, MIXED = 16, 32
-_BATCH = 1024  # windows worked off at once
+_BATCH = 64  # runs of windows scored at once
+_RUN = 8  # windows that follow each other and share what is computed of their tokens
+_LARGE = 60  # powers of e up to this one, and sums of their products, fit a 32-bit float
 
 _DISTANCE = np.arange(WINDOW - STEP, WINDOW)[:, None] - np.arange(WINDOW)
-_HIDDEN = np.where(_DISTANCE < 0, np.float32(-1e9), np.float32(0))
 
 
 @dataclass
@@ -35,54 +36,94 @@ class Model:
     def tables(self) -> dict[str, np.ndarray]:
         """What the first layer makes of each id, computed once instead of for each token."""
         w = self.weights
-        return {name: w["embed"] @ w[name] for name in ("query", "key", "value", "own")}
+        return {name: w["embed"] @ w[name] + (w["shift"] if name == "own" else 0) for name in ("query", "key", "value", "own")}
 
 
-def windows(first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Positions that each window covers, and how many of them lie before the text begins (to be hidden).
+def windows(first: np.ndarray, run: int = 1) -> tuple[np.ndarray, np.ndarray]:
+    """Positions that each run of windows covers, and how many of each window's lie before its text (to be hidden).
 
-    Text t has its tokens at ``first[t]:first[t + 1]``; positions past its end repeat the last one.
+    Text t has its tokens at ``first[t]:first[t + 1]``; positions past its end
+    repeat the last one. The windows of a run follow each other at a distance
+    of STEP, also from one text to the next.
     """
     counts = -(-np.diff(first) // STEP)
     text = np.repeat(np.arange(len(counts)), counts)
-    to = first[text] + STEP * (np.arange(len(text)) - np.repeat(np.cumsum(counts) - counts, counts) + 1)
-    at = to[:, None] + np.arange(-WINDOW, 0)
-    return np.clip(at, first[text][:, None], first[text + 1][:, None] - 1), np.maximum(first[text] - to + WINDOW, 0)
+    begin = STEP * (np.arange(len(text)) - np.repeat(np.cumsum(counts) - counts, counts))
+    scored = np.minimum((first[text] + begin)[:, None] + np.arange(STEP), first[text + 1][:, None] - 1)
+    before = np.maximum(WINDOW - STEP - begin, 0)
+    if more := -len(scored) % run:  # the last run is filled up with repeats of the last position
+        scored = np.concatenate([scored, np.full((more, STEP), scored[-1, -1])])
+        before = np.append(before, np.zeros(more, dtype=before.dtype))
+    blocks = np.arange(0, len(scored), run)[:, None] + np.arange(1 - WINDOW // STEP, run)
+    return scored[np.maximum(blocks, 0)].reshape(len(blocks), -1), before.reshape(-1, run)
 
 
-def _softmax(x: np.ndarray) -> np.ndarray:
-    x -= x.max(axis=-1, keepdims=True)
-    np.exp(x, out=x)
-    x /= x.sum(axis=-1, keepdims=True)
+def _fresh(scored: np.ndarray) -> np.ndarray:
+    """Which positions are not repeats past the end of a text; those come first in their right place."""
+    return np.append(True, np.diff(scored.ravel()) != 0)
+
+
+def _in_windows(x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The vectors of each window of each run, as rows and as columns. Small products are fastest if both lie ready."""
+
+    def cut(x: np.ndarray, axis: int) -> np.ndarray:
+        return np.lib.stride_tricks.sliding_window_view(x, WINDOW, axis=axis)
+
+    return cut(x, 1)[:, ::STEP].swapaxes(2, 3), cut(np.ascontiguousarray(x.swapaxes(1, 2)), 2)[:, :, ::STEP].swapaxes(1, 2)
+
+
+def _total(x: np.ndarray, width: int) -> np.ndarray:
+    """Sums over the last axis, each repeated ``width`` times: arrays of one shape are combined faster than rows with numbers."""
+    return (x.reshape(-1, x.shape[-1]) @ np.ones((x.shape[-1], width), dtype=x.dtype)).reshape(*x.shape[:-1], width)
+
+
+def _plus(x: np.ndarray, row: np.ndarray) -> np.ndarray:
+    """Add ``row`` to each row of ``x``, in place and STEP rows at a time."""
+    wide = x.reshape(-1, STEP * len(row))
+    wide += np.tile(row, STEP)
     return x
 
 
+def _powers(x: np.ndarray) -> np.ndarray:
+    """e to each number, in place; rows with large numbers are first shifted, as only proportions within a row matter."""
+    if max(x.max(), -x.min()) > _LARGE:
+        x -= x.max(axis=-1, keepdims=True)
+    return np.exp(x, out=x)
+
+
 def _attention(query: np.ndarray, key: np.ndarray, near: np.ndarray, before: np.ndarray) -> np.ndarray:
     """What each scored position makes of each position of its window; not yet divided by the sum."""
-    scores = query @ key.transpose(0, 2, 1)
-    scores += near[np.maximum(_DISTANCE, 0)] + _HIDDEN
-    early = np.flatnonzero(before)
-    scores[early] += np.where(np.arange(WINDOW) < before[early, None], np.float32(-1e9), np.float32(0))[:, None]
-    scores -= scores.max(axis=2, keepdims=True)
-    return np.exp(scores, out=scores)
+    scores = query @ key
+    early = np.nonzero(before)
+    shown = np.arange(WINDOW) >= before[early][:, None, None]
+    if max(scores.max(), -scores.min()) + np.abs(near).max() > _LARGE:
+        scores += np.where(_DISTANCE < 0, np.float32(-1e9), near[np.maximum(_DISTANCE, 0)])
+        scores[early] = np.where(shown, scores[early], np.float32(-1e9))
+        scores -= scores.max(axis=-1, keepdims=True)
+        return np.exp(scores, out=scores)
+    np.exp(scores, out=scores)
+    scores *= np.where(_DISTANCE < 0, np.float32(0), np.exp(near)[np.maximum(_DISTANCE, 0)])
+    scores[early] *= shown
+    return scores
 
 
 def log_probabilities(model: Model, tables: dict[str, np.ndarray], seen: np.ndarray, due: np.ndarray, first: np.ndarray) -> np.ndarray:
     """Natural logarithm of the probability of each token in ``due``, after those in ``seen`` up to its position."""
     out = np.empty(len(due))
     w = model.weights
-    at, before = windows(first)
+    at, before = windows(first, _RUN)
     for a in range(0, len(at), _BATCH):
         here = at[a : a + _BATCH]
-        x, scored = seen[here], here[:, -STEP:]
-        weight = _attention(tables["query"][x[:, -STEP:]], tables["key"][x], w["near"], before[a : a + _BATCH])
-        hidden = np.tanh((weight @ tables["value"][x]) / weight.sum(axis=2, keepdims=True) + tables["own"][x[:, -STEP:]] + w["shift"])
-        share = _softmax(hidden.reshape(-1, DIM) @ w["choose"] + w["usual"])
-        # A position that is repeated past the end of a text comes first in its right place.
-        flat = scored.ravel()
-        fresh = np.append(True, flat[1:] != flat[:-1])
-        flat = flat[fresh]
-        out[flat] = np.log(np.einsum("nk,nk->n", share[fresh], model.mixed[due[flat]]))
+        scored = here[:, WINDOW - STEP :]
+        x, last = seen[here], seen[scored].reshape(len(here), -1, STEP)
+        weight = _attention(tables["query"].take(last, axis=0), _in_windows(tables["key"].take(x, axis=0))[1], w["near"], before[a : a + _BATCH])
+        hidden = weight @ _in_windows(tables["value"].take(x, axis=0))[0]
+        hidden /= _total(weight, DIM)
+        hidden += tables["own"].take(last, axis=0)
+        share = _powers(_plus(np.tanh(hidden, out=hidden).reshape(-1, DIM) @ w["choose"], w["usual"]))
+        flat, fresh = scored.ravel(), _fresh(scored)
+        chance = np.einsum("nk,nk->n", share, model.mixed.take(due[flat], axis=0)) / _total(share, 1)[:, 0]
+        out[flat[fresh]] = np.log(chance[fresh])
     return out
 
 
@@ -103,9 +144,18 @@ def start(size: int, seed: int = 0) -> Model:
 
 def estimated(held: np.ndarray, uses: np.ndarray, varied: np.ndarray | float = 1.0) -> np.ndarray:
     """Distributions from what each was responsible for. Ids that never occurred get a tenth of an occurrence."""
-    usual = ((uses + 0.1) / (uses.sum() + 0.1 * len(uses))).astype(np.float32)
-    mixed = held + 20 * usual[:, None] * varied
-    return (mixed / mixed.sum(axis=0)).astype(np.float32)
+    return _distributions(held, _expected(uses, varied))
+
+
+def _expected(uses: np.ndarray, varied: np.ndarray | float) -> np.ndarray:
+    """What each distribution is taken to be responsible for beforehand."""
+    return (20 * (uses + 0.1) / (uses.sum() + 0.1 * len(uses))).astype(np.float32)[:, None] * varied
+
+
+def _distributions(held: np.ndarray, expected: np.ndarray) -> np.ndarray:
+    mixed = held + expected
+    mixed /= np.ones(len(mixed), dtype=mixed.dtype) @ mixed
+    return mixed.astype(np.float32, copy=False)
 
 
 class Learner:
@@ -119,6 +169,8 @@ class Learner:
         self.held = np.zeros((size, MIXED), dtype=np.float32)  # divided by ``fade``, so that older steps fade by one number
         self.fade = 1.0
         self.varied = model.mixed / model.mixed.mean(axis=1, keepdims=True)
+        self.expected = self.varied
+        self.slope = np.zeros_like(model.weights["embed"])  # of vectors, used again in each step
         self.moments = {name: (np.zeros_like(x), np.zeros_like(x)) for name, x in model.weights.items()}
 
     def responsible(self) -> np.ndarray:
@@ -127,37 +179,42 @@ class Learner:
         return self.uses[:, None] * np.where(total > 0, self.held / np.maximum(total, 1e-30), 1 / MIXED)
 
     def learn(self, due: np.ndarray, first: np.ndarray, again: bool = False, batch: int = 320) -> None:
-        """Go once through all windows of some texts, whose ids include their ends, in random order."""
+        """Go once through all windows of some texts, whose ids include their ends, in random order of their runs."""
         if not again:
             self.uses += np.bincount(due, minlength=len(self.uses))
+        self.expected = _expected(self.uses, self.varied)
         if not self.steps:
-            self.model.mixed = estimated(self.held, self.uses, self.varied)
-        seen = np.append(self.model.end, due[:-1])
-        at, before = windows(first)
+            self._estimate()
+        due = due.astype(np.min_scalar_type(self.model.end))  # narrow ids are sorted faster
+        seen = np.append(due.dtype.type(self.model.end), due[:-1])
+        at, before = windows(first, _RUN)
+        x, y = seen.take(at), due.take(at[:, WINDOW - STEP :])
+        real = _fresh(at[:, WINDOW - STEP :]).reshape(y.shape)
         order = self.rng.permutation(len(at))
-        for chosen in np.array_split(order, -(-len(order) // batch)):
-            here = at[chosen]
-            self._step(seen[here], due[here[:, -STEP:]].ravel(), np.append(True, np.diff(here[:, -STEP:].ravel()) != 0), before[chosen])
-        self.model.mixed = estimated(self.held * self.fade, self.uses, self.varied)
+        for chosen in np.array_split(order, -(-len(order) * _RUN // batch)):
+            self._step(x[chosen], y[chosen].ravel(), real[chosen].ravel(), before[chosen])
+        self._estimate()
+
+    def _estimate(self) -> None:
+        self.model.mixed = _distributions(self.held * np.float32(self.fade), self.expected)
 
     def _step(self, x: np.ndarray, y: np.ndarray, real: np.ndarray, before: np.ndarray) -> None:
         self.steps += 1
-        slope, share = _slopes(self.model, x, y, real, before)
+        slope, (met, share) = _slopes(self.model, x, y, real, before, self.slope)
         self.fade *= 1 - 1 / (10 + self.steps / 4)
         if self.fade < 1e-6:
             self.held *= self.fade
             self.fade = 1.0
-        ids, sums = _summed(y[real], share[real])
-        self.held[ids] += sums / self.fade
+        ids, sums = _summed(y, share)
+        self.held[ids] += sums * np.float32(real.sum() / self.fade)
         if self.steps % (5 if self.steps < 100 else 20) == 0:
-            self.model.mixed = estimated(self.held * self.fade, self.uses, self.varied)
-        met = np.unique(x)  # the vectors of all other ids stay
+            self._estimate()
         for name, g in slope.items():
-            rows = met if name == "embed" else slice(None)
-            mean, square = self.moments[name]
-            mean[rows] += 0.1 * (g[rows] - mean[rows])
-            square[rows] += 0.01 * (g[rows] ** 2 - square[rows])
-            self.model.weights[name][rows] -= self.rate * (mean[rows] / (1 - 0.9**self.steps)) / (np.sqrt(square[rows] / (1 - 0.99**self.steps)) + 1e-6)
+            rows = met if name == "embed" else slice(None)  # the vectors of all other ids stay
+            g, (mean, square) = g[rows], self.moments[name]
+            mean[rows] = m = 0.9 * mean[rows] + 0.1 * g
+            square[rows] = v = 0.99 * square[rows] + 0.01 * g * g
+            self.model.weights[name][rows] -= self.rate / (1 - 0.9**self.steps) * m / (np.sqrt(v / (1 - 0.99**self.steps)) + 1e-6)
 
 
 def train(texts: list[np.ndarray], size: int, steps: int = 240) -> Model:
@@ -174,41 +231,70 @@ def _summed(ids: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each distinct id, and the sum of its rows."""
     order = np.argsort(ids, kind="stable")
     ids = ids[order]
-    begins = np.flatnonzero(np.diff(ids, prepend=-1))
-    return ids[begins], np.add.reduceat(rows[order], begins, axis=0)
+    begins = np.flatnonzero(np.append(True, ids[1:] != ids[:-1]))
+    return ids[begins], np.add.reduceat(rows.take(order, axis=0), begins, axis=0)
 
 
-def _slopes(model: Model, x: np.ndarray, y: np.ndarray, real: np.ndarray, before: np.ndarray) -> tuple[dict[str, np.ndarray], np.ndarray]:
-    """Gradient of the mean loss for every weight, and each distribution's responsibility for each token."""
+def _slopes(model: Model, x: np.ndarray, y: np.ndarray, real: np.ndarray, before: np.ndarray, embed: np.ndarray | None = None) -> tuple[dict[str, np.ndarray], tuple[np.ndarray, np.ndarray]]:
+    """Gradient of the mean loss for every weight, the ids met, and what each distribution did for each token, as shares of one.
+
+    The slopes of vectors are written to ``embed``, if it is given, at the ids met only.
+    """
     w = model.weights
-    e = w["embed"][x]
-    last = e[:, -STEP:]
-    query, key, value = last @ w["query"], e @ w["key"], e @ w["value"]
-    weight = _attention(query, key, w["near"], before)
-    weight /= weight.sum(axis=2, keepdims=True)
-    hidden = np.tanh(weight @ value + last @ w["own"] + w["shift"])
-    flat = hidden.reshape(-1, DIM)
-    prior = _softmax(flat @ w["choose"] + w["usual"])
-    share = prior * model.mixed[y]
-    share /= share.sum(axis=1, keepdims=True)
-
-    d_choice = (prior - share) * (real / real.sum())[:, None].astype(np.float32)
-    d_hidden = ((d_choice @ w["choose"].T) * (1 - flat**2)).reshape(hidden.shape)
-    d_weight = d_hidden @ value.transpose(0, 2, 1)
-    d_value = weight.transpose(0, 2, 1) @ d_hidden
-    d_score = weight * (d_weight - (weight * d_weight).sum(axis=2, keepdims=True))
-    d_query, d_key = d_score @ key, d_score.transpose(0, 2, 1) @ query
-    d_e = d_key @ w["key"].T + d_value @ w["value"].T
-    d_e[:, -STEP:] += d_query @ w["query"].T + d_hidden @ w["own"].T
-    embed = np.zeros_like(w["embed"])
+    e = w["embed"].take(x, axis=0)
+    every, last = e.reshape(-1, DIM), e[:, WINDOW - STEP :].reshape(-1, DIM)
+    shape = (len(x), -1, STEP, DIM)
+    query = (last @ w["query"]).reshape(shape)
+    both, columns = _in_windows((every @ np.hstack([w["key"], w["value"]])).reshape(*x.shape, -1))
+    weight = _attention(query, columns[:, :, :DIM], w["near"], before)
+    total = _total(weight, DIM)
+    found = weight @ both[..., DIM:]
+    found /= total
+    flat = last @ w["own"]
+    flat += found.reshape(-1, DIM)
+    np.tanh(_plus(flat, w["shift"]), out=flat)
+    # Tokens that aren't real weigh nothing from here on.
+    real = (real / real.sum()).astype(np.float32)[:, None]
+    prior = _powers(_plus(flat @ w["choose"], w["usual"]))
+    share = prior * model.mixed.take(y, axis=0)
+    prior *= real / _total(prior, 1)
+    share *= real / _total(share, 1)
+
+    d_choice = np.subtract(prior, share, out=prior)
+    d_hidden = d_choice @ w["choose"].T
+    d_hidden -= d_hidden * flat * flat
+    d_found = d_hidden.reshape(shape) / total
+    d_score = d_found @ columns[:, :, DIM:]
+    d_score -= _total(d_found * found, 1)
+    d_score *= weight
+    d_query = (d_score @ both[..., :DIM]).reshape(-1, DIM)
+    d_key, d_value = _overlaid(d_score.swapaxes(2, 3) @ query), _overlaid(weight.swapaxes(2, 3) @ d_found)
+    d_e = d_key @ w["key"].T
+    d_e += d_value @ w["value"].T
+    d_e = d_e.reshape(e.shape)
+    d_last = d_query @ w["query"].T
+    d_last += d_hidden @ w["own"].T
+    d_e[:, WINDOW - STEP :] += d_last.reshape(len(x), -1, DIM)
+    embed = np.zeros_like(w["embed"]) if embed is None else embed
     ids, sums = _summed(x.ravel(), d_e.reshape(-1, DIM))
     embed[ids] = sums
+    near = np.bincount(np.maximum(_DISTANCE, 0).ravel(), d_score.sum(axis=(0, 1)).ravel(), WINDOW).astype(np.float32)
 
-    def outer(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-        return a.reshape(-1, a.shape[-1]).T @ b.reshape(-1, b.shape[-1])
+    def outer(a: np.ndarray, b: np.ndarray) -> np.ndarray:  # run by run, as long products are slower
+        return (a.reshape(len(x), -1, a.shape[1]).swapaxes(1, 2) @ b.reshape(len(x), -1, b.shape[1])).sum(axis=0)
 
-    near = np.bincount(np.maximum(_DISTANCE, 0).ravel(), d_score.sum(axis=0).ravel(), WINDOW).astype(np.float32)
+    one = np.ones(len(flat), dtype=flat.dtype)
     return {
-        "embed": embed, "query": outer(last, d_query), "key": outer(e, d_key), "value": outer(e, d_value), "own": outer(last, d_hidden),
-        "near": near, "shift": d_hidden.sum(axis=(0, 1)), "choose": flat.T @ d_choice, "usual": d_choice.sum(axis=0),
-    }, share
+        "embed": embed, "query": outer(last, d_query), "key": outer(every, d_key), "value": outer(every, d_value), "own": outer(last, d_hidden),
+        "near": near, "shift": one @ d_hidden, "choose": outer(flat, d_choice), "usual": one @ d_choice,
+    }, (ids, share)
+
+
+def _overlaid(x: np.ndarray) -> np.ndarray:
+    """What all windows of a run add up to for each of its positions."""
+    runs, count = x.shape[:2]
+    parts = x.reshape(runs, count, WINDOW // STEP, -1)
+    out = np.zeros((runs, count + WINDOW // STEP - 1, STEP * DIM), dtype=x.dtype)
+    for k in range(WINDOW // STEP):
+        out[:, k : k + count] += parts[:, :, k]
+    return out.reshape(-1, DIM)

@@ -5,8 +5,10 @@ whole, as often as it occurs in the training texts, or be spelt out in subword
 ids, each predicted from those before it by a causal self-attention model. Both
 ways count, each with a fixed share. Both learn from all training texts.
 
-Frequent words are looked up where the texts are read. All others travel to
-their counts together with what spelling them out would cost.
+Texts are spelt in subword ids once, and these are stored; counting, learning
+and scoring read them alone. Frequent words are looked up where the ids are
+read. All others travel to their counts together with what spelling them out
+would cost.
 """
 
 from __future__ import annotations
@@ -27,15 +29,16 @@ from pyspark.sql import functions as F
 from changelens.llm import attention_model
 from changelens.llm.lookup import frequent
 from changelens.llm.tables import read
-from changelens.llm.words import pieces, words_of
+from changelens.llm.words import mix, pieces, span_hashes, words_of
 from changelens.workspace import written
 
 #: How the byte-level vocabulary expects texts to be split.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-_END_WORD = 0  # stands for the end of a text among the hashes of words
-_PIECE = 1 << 19
+_PIECE = 400_000  # bytes of stored ids worked off at once
 _BLOCK = 1024  # ids whose vectors travel together
+_KNOWN_WORDS = 400_000  # spellings a Python worker remembers, at most about 80 MB
 
+SPELT = "doc_id long, taught boolean, ids binary"
 SCORED = (
     "row long, doc_id long, n_tokens long, n_known double, counted double, score double, "
     "rest array<struct<key: long, spelt: double>>"
@@ -55,61 +58,118 @@ class Subwords:
     """Words of many texts, each text followed by an end, and the subword ids that spell them.
 
     Text t has the ids ``ids[first[t]:first[t + 1]]``, the last of them its
-    end. ``word`` numbers the word of each id, ``keys`` has each word's hash.
+    end. Word w begins at ``starts[w]``.
     """
 
     ids: np.ndarray
     first: np.ndarray
-    word: np.ndarray
-    keys: np.ndarray
-    counts: np.ndarray
+    starts: np.ndarray
 
     @classmethod
-    def of(cls, texts: pa.Array, tokenizer) -> Subwords:
-        words = words_of(texts, lower=True).joined()
-        raw = words.data.tobytes()
-        some = words.counts > 0
-        begin, to = np.zeros(len(some), int), np.zeros(len(some), int)
-        begin[some], to[some] = words.starts[words.first[:-1][some]], words.ends[words.first[1:][some] - 1]
-        end = np.array([tokenizer.n_vocab])
-        spelt = [np.append(tokenizer.encode_to_numpy(" " + raw[a:b].decode(), disallowed_special=()), end) if b else end for a, b in zip(begin, to, strict=True)]
-        ids = np.concatenate(spelt).astype(np.int64) if spelt else end[:0]
-        # Written one after the other, each word has a space before it, and each end takes one byte.
-        size = _sizes(tokenizer)[ids]
-        starts = np.zeros(int(size.sum()) + 1, dtype=np.int64)
-        where = np.arange(len(some))[words.text_of_word()]
-        starts[words.starts + where] = 1
-        last = np.cumsum([len(x) for x in spelt]).astype(np.int64)
-        at = np.cumsum(size) - size
-        starts[at[last - 1]] = 1
-        return cls(ids, np.append(0, last), np.cumsum(starts)[at] - 1, _keys(words), words.counts + 1)
-
-
-def _keys(words) -> np.ndarray:
-    return np.insert(words.hashes().view(np.int64), words.first[1:], _END_WORD)
+    def read(cls, column: pa.Array, tokenizer) -> Iterator[tuple[int, int, Subwords]]:
+        """Ranges of rows, and what is stored for them."""
+        column = column.cast(pa.large_binary())
+        opens, kind = _opens(tokenizer), _kind(tokenizer)
+        for a, b in pieces(column.view(pa.large_string()), _PIECE):
+            part = column.slice(a, b - a)
+            first = np.frombuffer(part.buffers()[1], np.int64)[part.offset : part.offset + b - a + 1] // kind.itemsize
+            ids = np.frombuffer(part.buffers()[2], kind)[first[0] : first[-1]]
+            yield a, b, cls(ids, first - first[0], np.flatnonzero(opens.take(ids)))
+
+    def keys(self) -> np.ndarray:
+        """A 64-bit hash of each word."""
+        return span_hashes(mix(self.ids + np.uint64(1)), self.starts, np.append(self.starts[1:], len(self.ids)))
+
+
+def _kind(tokenizer) -> np.dtype:
+    """How ids are stored; the end is the one after the last of the vocabulary."""
+    return np.min_scalar_type(tokenizer.n_vocab)
 
 
 @lru_cache(maxsize=1)
-def _sizes(tokenizer) -> np.ndarray:
-    """Bytes of each id; the end counts as one."""
-    return np.array([*(len(tokenizer.decode_single_token_bytes(i)) for i in range(tokenizer.n_vocab)), 1])
+def _opens(tokenizer) -> np.ndarray:
+    """Which ids begin a word: those with a space in front, and the end."""
+    return np.array([*(tokenizer.decode_single_token_bytes(i)[:1] == b" " for i in range(tokenizer.n_vocab)), True])
+
+
+@lru_cache(maxsize=1)  # kept by a Python worker from task to task
+def _speller(ranks: bytes) -> Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]:
+    """A function from texts to their subword ids, ends included, and where each text begins.
+
+    Each word is spelt by itself, with a space before it, and then remembered.
+    """
+    tokenizer = _tokenizer(ranks)
+    opens, kind = _opens(tokenizer), _kind(tokenizer)
+    known: dict[bytes, bytes] = {}
+
+    def learn(new: list[bytes]) -> None:
+        ids = tokenizer.encode_to_numpy((b" " + b" ".join(new)).decode(), disallowed_special=()).astype(kind)
+        starts = np.flatnonzero(opens[ids])
+        if len(starts) == len(new):
+            raw, cuts = ids.tobytes(), [*(starts * kind.itemsize).tolist(), ids.nbytes]
+            known.update(zip(new, map(raw.__getitem__, map(slice, cuts, cuts[1:])), strict=True))
+        else:  # other white space than that between words can join two of them
+            known.update((w, tokenizer.encode_to_numpy(" " + w.decode(), disallowed_special=()).astype(kind).tobytes()) for w in new)
+
+    def spell(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        words = words_of(texts, lower=True)
+        chosen, spelling = words.distinct() if len(words.starts) else (np.zeros(0, int), np.zeros(0, int))
+        raw = words.data.tobytes()
+        spelt = [raw[a:b] for a, b in zip(words.starts[chosen].tolist(), words.ends[chosen].tolist(), strict=True)]
+        if len(known) > _KNOWN_WORDS:
+            known.clear()
+        if new := [w for w in spelt if w not in known]:
+            learn(new)
+        ids = [*map(known.__getitem__, spelt), kind.type(tokenizer.n_vocab).tobytes()]
+        size = np.fromiter(map(len, ids), dtype=np.int64, count=len(ids)) // kind.itemsize
+        order = np.insert(spelling, words.first[1:], len(spelt))  # the end follows each text like a word
+        per_word = size[order]
+        to = np.append(0, np.cumsum(per_word))
+        shift = (np.cumsum(size) - size)[order] - to[:-1]
+        flat = np.frombuffer(b"".join(ids), dtype=kind)
+        return flat.take(np.repeat(shift, per_word) + np.arange(to[-1])), to[words.first + np.arange(len(texts) + 1)]
+
+    return spell
+
+
+def spelt_out(docs: DataFrame, ranks: bytes) -> DataFrame:
+    """(doc_id, taught, ids): the subword ids of each text of ``docs`` (doc_id, taught, text), its end included."""
+    shared = docs.sparkSession.sparkContext.broadcast(ranks)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        spell = _speller(shared.value)
+        for batch in batches:
+            for a, b in pieces(batch.column("text")):
+                part = batch.slice(a, b - a)
+                ids, first = spell(part.column("text"))
+                offsets = pa.array(first * ids.itemsize, pa.int32())
+                column = pa.Array.from_buffers(pa.binary(), b - a, [None, offsets.buffers()[1], pa.py_buffer(ids)])
+                yield pa.RecordBatch.from_arrays([part.column("doc_id"), part.column("taught"), column], ["doc_id", "taught", "ids"])
+
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "taught", "text").mapInArrow(run, SPELT)
 
 
-def word_counts(docs: DataFrame) -> DataFrame:
-    """(key, uses): how often each word, and the end of a text, occurs in ``docs``, words told apart by 64-bit hashes."""
+def word_counts(spelt: DataFrame, ranks: bytes) -> DataFrame:
+    """(key, uses): how often each word, and the end of a text, occurs in ``spelt``, words told apart by 64-bit hashes."""
+    shared = spelt.sparkSession.sparkContext.broadcast(ranks)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tokenizer = _tokenizer(shared.value)
         for batch in batches:
-            texts = batch.column("text")
-            for a, b in pieces(texts):
-                keys, uses = np.unique(_keys(words_of(texts.slice(a, b - a), lower=True)), return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(uses)], ["key", "uses"])
+            for _, _, found in Subwords.read(batch.column("ids"), tokenizer):
+                keys, uses = np.unique(found.keys(), return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(uses)], ["key", "uses"])
 
-    return docs.select("text").mapInArrow(run, "key long, uses long").groupBy("key").agg(F.sum("uses").alias("uses"))
+    return spelt.select("ids").mapInArrow(run, "key long, uses long").groupBy("key").agg(F.sum("uses").alias("uses"))
 
 
 def fit(docs: DataFrame, ranks: bytes, parts: Sequence[int] = (1, 8, 64), least: int = 60, passes: int = 10) -> attention_model.Model:
-    """Train the attention model on every text of ``docs``.
+    """Train the attention model on every text of ``docs`` (doc_id, text)."""
+    return _fitted(spelt_out(docs.withColumn("taught", F.lit(True)), ranks), ranks, parts, least, passes)
+
+
+def _fitted(spelt: DataFrame, ranks: bytes, parts: Sequence[int] = (1, 8, 64), least: int = 60, passes: int = 10) -> attention_model.Model:
+    """Train the attention model on every text that ``spelt`` has the ids of.
 
     The texts are dealt by a hash of their ids into rounds, which end at
     ``parts`` out of the last of them. In a round, each task goes on from the
@@ -117,13 +177,13 @@ def fit(docs: DataFrame, ranks: bytes, parts: Sequence[int] = (1, 8, 64), least:
     averaged. Tasks with few texts repeat them, up to ``passes`` times, until
     they have made ``least`` steps.
     """
-    spark = docs.sparkSession
+    spark = spelt.sparkSession
     model = attention_model.start(_tokenizer(ranks).n_vocab + 1)
     held = np.zeros_like(model.mixed, dtype=float)  # uses of each id in all rounds
     part = F.pmod(F.xxhash64("doc_id"), F.lit(parts[-1]))
     for begin, end in zip((0, *parts), parts, strict=False):
         shared = spark.sparkContext.broadcast((ranks, model))
-        texts = docs.filter((part >= begin) & (part < end)).select("text")
+        texts = spelt.filter((part >= begin) & (part < end)).select("ids")
         sums = texts.mapInArrow(_learner(shared, least, passes), "block int, sums binary").groupBy("block").applyInArrow(_added, "block int, sums binary")
         model = _averaged(model, {r.block: np.frombuffer(r.sums) for r in sums.collect()}, held)
     return model
@@ -135,8 +195,7 @@ def _learner(shared: Broadcast, least: int, passes: int) -> Callable[[Iterator[p
         learner, tokenizer = attention_model.Learner(model), _tokenizer(ranks)
         few: list[tuple[np.ndarray, np.ndarray]] = []
         for batch in batches:
-            for a, b in pieces(batch.column("text"), _PIECE):
-                found = Subwords.of(batch.column("text").slice(a, b - a), tokenizer)
+            for _, _, found in Subwords.read(batch.column("ids"), tokenizer):
                 learner.learn(found.ids, found.first)
                 if learner.steps < least:
                     few.append((found.ids, found.first))
@@ -195,36 +254,36 @@ def likelihoods(docs: DataFrame, learn: Column, ranks_path: str, spelling: float
     rows are scored and counted each, and an empty table gives an empty result.
     """
     ranks = Path(ranks_path).read_bytes()
-    taught = docs.filter(learn)
-    counts = written(word_counts(taught), "word_counts")
+    spelt = written(spelt_out(docs.select("doc_id", F.coalesce(learn, F.lit(False)).alias("taught"), "text"), ranks), "spelt")
+    taught = spelt.filter("taught")
+    counts = written(word_counts(taught, ranks), "word_counts")
     total, distinct = counts.agg(F.coalesce(F.sum("uses"), F.lit(0)), F.count("key")).first()
     # What each use of a word adds to the chance of drawing it whole, as a multiple of the share of spelt words.
     whole = (1 - spelling) / spelling / max(total, 1)
     known, others = frequent(counts, ["uses"])
-    shared = docs.sparkSession.sparkContext.broadcast((ranks, known, fit(taught, ranks)))
+    shared = docs.sparkSession.sparkContext.broadcast((ranks, known, _fitted(taught, ranks)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ranks, known, model = shared.value
         tokenizer, tables = _tokenizer(ranks), model.tables()
         row = TaskContext.get().partitionId() << 40
         for batch in batches:
-            texts = batch.column("text")
-            for a, b in pieces(texts, _PIECE):
-                found = Subwords.of(texts.slice(a, b - a), tokenizer)
-                seen = np.append(model.end, found.ids[:-1])
+            for a, b, found in Subwords.read(batch.column("ids"), tokenizer):
+                seen = np.append(found.ids.dtype.type(model.end), found.ids[:-1])
                 log_p = attention_model.log_probabilities(model, tables, seen, found.ids, found.first)
-                spelt = np.bincount(found.word, log_p, len(found.keys)) / np.log(10)
-                uses, rare = known.each(found.keys)
-                first = np.append(0, np.cumsum(found.counts))
+                spelt = np.add.reduceat(log_p, found.starts) / np.log(10)
+                keys = found.keys().view(np.int64)
+                uses, rare = known.each(keys)
+                first = np.searchsorted(found.starts, found.first)
                 score = spelt + np.log10(spelling) + np.logaddexp(0, np.log(np.maximum(uses * whole, 1e-300)) - spelt * np.log(10)) / np.log(10)
                 sums = [np.add.reduceat(x, first[:-1]) for x in ((uses > 0).astype(float), np.log10(uses + 1), score)]
-                rest = pa.StructArray.from_arrays([pa.array(found.keys[rare]), pa.array(spelt[rare])], ["key", "spelt"])
+                rest = pa.StructArray.from_arrays([pa.array(keys[rare]), pa.array(spelt[rare])], ["key", "spelt"])
                 lists = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(rare))[first], pa.int32()), rest)
-                arrays = [pa.array(np.arange(row, row + b - a)), batch.column("doc_id").slice(a, b - a), pa.array(found.counts), *map(pa.array, sums), lists]
+                arrays = [pa.array(np.arange(row, row + b - a)), batch.column("doc_id").slice(a, b - a), pa.array(np.diff(first)), *map(pa.array, sums), lists]
                 yield pa.RecordBatch.from_arrays(arrays, ["row", "doc_id", "n_tokens", "n_known", "counted", "score", "rest"])
                 row += b - a
 
-    rows = written(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(run, SCORED), "scored")
+    rows = written(spelt.select("doc_id", "ids").mapInArrow(run, SCORED), "scored")
     # What a count adds to a score that so far takes the word as unknown.
     gain = F.log10(F.col("uses") * F.lit(whole)) - F.col("spelt")
     gain = F.greatest(gain, F.lit(0.0)) + F.log1p(F.pow(F.lit(10.0), -F.abs(gain))) / F.lit(float(np.log(10)))

@@ -5,10 +5,11 @@ from math import log10
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from changelens.llm import attention_model, lookup
+from changelens.llm import attention_model, language_model, lookup
 from changelens.llm.language_model import _tokenizer, fit, likelihoods
 
 RANKS = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
@@ -103,3 +104,56 @@ def test_gradients_match_differences():
         w[k] = usual - 1e-4
         assert (up - loss()) / 2e-4 == pytest.approx(slopes[name][k], rel=0.02, abs=1e-5), name
         w[k] = usual
+
+
+def test_each_word_is_spelt_once_and_as_in_its_text(monkeypatch):
+    ranks = Path(RANKS).read_bytes()
+    real, asked = _tokenizer(ranks), []
+
+    class Counting:
+        n_vocab, decode_single_token_bytes = real.n_vocab, real.decode_single_token_bytes
+
+        def encode_to_numpy(self, text: str, **more) -> np.ndarray:
+            asked.append(text)
+            return real.encode_to_numpy(text, **more)
+
+    monkeypatch.setattr(language_model, "_tokenizer", lambda _: Counting())
+    spell = language_model._speller.__wrapped__(ranks)
+    texts = ["The cat's  mat, 12.5", None, " \n", "x\u00a0 \u3000y \u00e9t\u00e9 <|endoftext|>", "the CAT'S mat,"]
+    for _ in range(2):
+        ids, first = spell(pa.array(texts, pa.string()))
+        want = [real.encode(" " + " ".join(t.split(" ")), disallowed_special=()) for t in ("the cat's mat, 12.5", "x\u00a0 \u3000y \u00e9t\u00e9 <|endoftext|>", "the cat's mat,")]
+        end = [real.n_vocab]
+        assert ids.tolist() == want[0] + end + end + end + want[1] + end + want[2] + end
+        assert first[-1] == len(ids) and len(first) == len(texts) + 1
+    words = " ".join(asked).split(" ")
+    assert sum(w == "cat's" for w in words) == sum(w == "mat," for w in words) == 1
+
+
+def test_windows_of_a_run_add_up_to_the_same_slopes():
+    rng = np.random.default_rng(2)
+    first = np.cumsum([0, 1, 70, 16, 200, 5])
+    due = rng.integers(0, 9, first[-1])
+    due[first[1:] - 1] = 9
+    seen = np.append(9, due[:-1])
+    model = attention_model.start(10)
+    found = []
+    for run in (1, 4):
+        at, before = attention_model.windows(first, run)
+        scored = at[:, attention_model.WINDOW - attention_model.STEP :]
+        real = attention_model._fresh(scored)
+        assert sorted(scored.ravel()[real]) == list(range(len(due)))
+        found.append(attention_model._slopes(model, seen[at], due[scored].ravel(), real, before)[0])
+    for name, slope in found[0].items():
+        assert found[1][name] == pytest.approx(slope, rel=1e-3, abs=1e-6), name
+
+
+def test_large_attention_scores_stay_finite():
+    rng = np.random.default_rng(4)
+    due = np.append(rng.integers(0, 9, 100), 9)
+    model = attention_model.start(10)
+    model.weights["query"] *= 3000
+    seen, first = np.append(9, due[:-1]), np.array([0, len(due)])
+    together = attention_model.log_probabilities(model, model.tables(), seen, due, first)
+    alone = attention_model.log_probabilities(model, model.tables(), seen[:20], due[:20], np.array([0, 20]))
+    assert np.isfinite(together).all() and together[:20] == pytest.approx(alone, abs=1e-4)
